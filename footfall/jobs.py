@@ -343,3 +343,50 @@ def label_capped_subset(spark: SparkSession, folder: str) -> DataFrame:
     boxes = read_image_boxes(spark, table_path(folder, "image_boxes"))
     return sampling.limit_per_label(boxes, "label", IMAGE_LABELS, IMAGE_LABEL_CAP, ["box_id"]) \
         .select("label", "box_id", "image_id")
+
+
+# Exports ---------------------------------------------------------------------------
+
+def report_folder_export(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    """Write the integer report as nine category folders and read them back.
+
+    Without ``prefix`` the folders go to a new path under the shared
+    checkpoint folder.
+    """
+    from footfall.plans.extract import export_report_folders
+    from footfall.session import scratch_path
+
+    out = prefix or scratch_path(spark, "report-folders")
+    return export_report_folders(visit_report_population_int(spark, folder), out)
+
+
+# Archives and catalogs ------------------------------------------------------------------
+
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    from footfall.sources.tables import read_pattern_archives
+    return read_pattern_archives(spark, table_path(folder, "pattern_archives"))
+
+
+def archive_member_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file member of the zipped deliveries with its size and MD5."""
+    from footfall.sources.archives import member_scan
+    return member_scan(_archives(spark, folder))
+
+
+def archive_pattern_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly pattern fields of the CSV members of the zipped deliveries."""
+    from footfall.sources.archives import archive_pattern_rows as rows
+    return rows(_archives(spark, folder))
+
+
+def visit_report_from_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The integer report computed from the zipped deliveries instead of the table."""
+    from footfall.sources.archives import archive_pattern_rows as rows
+    return report.visit_report(_places(spark, folder), rows(_archives(spark, folder)), POPULATION_INT)
+
+
+def link_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and locator rows of the link catalogs, in file order."""
+    from footfall.sources.catalogs import load_catalogs
+    from footfall.sources.tables import read_link_catalogs
+    return load_catalogs(read_link_catalogs(spark, table_path(folder, "link_catalogs")))
