@@ -390,3 +390,20 @@ def link_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     from footfall.sources.catalogs import load_catalogs
     from footfall.sources.tables import read_link_catalogs
     return load_catalogs(read_link_catalogs(spark, table_path(folder, "link_catalogs")))
+
+
+def places_current_merge(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Upsert the registry lines into the current registry table and read it back.
+
+    The lines are merged twice; the second merge finds nothing newer and
+    writes nothing.  Without ``table`` the registry goes to a new path under
+    the shared checkpoint folder.
+    """
+    from footfall.session import scratch_path
+    from footfall.streaming.registry import merge_registry, read_registry
+
+    target = table or scratch_path(spark, "registry")
+    places = _places(spark, folder)
+    merge_registry(spark, places, target)
+    merge_registry(spark, places, target)
+    return read_registry(spark, target)
