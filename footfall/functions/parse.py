@@ -33,29 +33,26 @@ def parse_visit_array(text: Column | str) -> Column:
     The text must be a JSON array whose elements are all integers; ``[]`` is an
     empty array.  Trailing commas, NULL elements, decimals, parentheses, words
     and empty text give NULL, as does a value outside the BIGINT range.
-    """
-    t = _col(text)
-    return checked_visit_array(t, F.from_json(t, "array<bigint>"))
-
-
-def checked_visit_array(text: Column, parsed: Column) -> Column:
-    """Keep ``parsed`` (``from_json`` of ``text``) only for a pure integer list.
 
-    Split from :func:`parse_visit_array` so that a caller can parse once into a
-    column and validate that column.
+    The shape is checked with one regular expression; the numbers are then
+    taken with string functions that stay in generated code (no JSON parser
+    per row), and an element that does not fit BIGINT rejects the list.
     """
-    ok = text.rlike(VISIT_ARRAY_PATTERN) & parsed.isNotNull() & ~F.exists(parsed, lambda x: x.isNull())
-    return F.when(ok, parsed)
+    t = _col(text)
+    body = F.regexp_replace(t, r"[ \t\n\r\[\]]", "")
+    tokens = F.split(body, ",", -1)
+    # Up to 18 digits always fits BIGINT; only longer numbers need a checked cast.
+    checked = tokens.try_cast("array<bigint>")
+    long_ok = checked.isNotNull() & ~F.exists(checked, lambda x: x.isNull())
+    values = (F.when(body == F.lit(""), F.array().cast("array<bigint>"))
+              .when(~body.rlike("[0-9]{19}"), tokens.cast("array<bigint>"))
+              .when(long_ok, checked))
+    return F.when(t.rlike(VISIT_ARRAY_PATTERN), values)
 
 
 def add_visit_array(df, text: str = "visits_by_day", out: str = "visits"):
-    """``df`` with ``out`` = the checked integer list of column ``text``.
-
-    The JSON text is parsed once into a helper column, then validated.
-    """
-    df = df.withColumn("_visits_json", F.from_json(F.col(text), "array<bigint>"))
-    return df.withColumn(out, checked_visit_array(F.col(text), F.col("_visits_json"))) \
-        .drop("_visits_json")
+    """``df`` with ``out`` = the checked integer list of column ``text``."""
+    return df.withColumn(out, parse_visit_array(F.col(text)))
 
 
 def local_start_date(text: Column | str) -> Column:

@@ -80,17 +80,19 @@ def explode_daily(spans: DataFrame, epoch: dt.date | None = EPOCH,
                   keep: tuple[str, ...] = ("place_id", "group_id")) -> DataFrame:
     """One row per used element: ``keep`` columns, ``visit_date``, ``visits``.
 
-    Days before ``epoch`` are dropped (pass ``None`` to keep them).  Weeks
-    that end before the epoch are dropped before the explode, which keeps the
-    generator off most of the pre-epoch rows.
+    Days before ``epoch`` are dropped (pass ``None`` to keep them).  Invalid
+    rows and weeks that end before the epoch get a zero-length slice, so they
+    generate nothing; no filter sits between the parse and the generator,
+    which keeps the optimizer from re-evaluating the parse inside a pushed-down
+    predicate.
     """
-    valid = spans.where(F.col("valid") & (F.col("n_days") > 0))
+    n_days = F.col("n_days")
     if epoch is not None:
-        last_day = F.date_add("start_date", F.col("n_days") - 1)
-        valid = valid.where(last_day >= F.lit(epoch))
-    daily = valid.select(
+        ends_in_range = F.date_add("start_date", F.col("n_days") - 1) >= F.lit(epoch)
+        n_days = F.when(F.col("valid") & ends_in_range, F.col("n_days")).otherwise(F.lit(0))
+    daily = spans.select(
         *keep, "start_date",
-        F.posexplode(F.slice("visits", 1, F.col("n_days"))).alias("pos", "visits"))
+        F.posexplode(F.slice("visits", 1, F.greatest(n_days, F.lit(0)))).alias("pos", "visits"))
     daily = daily.select(*keep, F.date_add("start_date", F.col("pos")).alias("visit_date"), "visits")
     if epoch is not None:
         daily = daily.where(F.col("visit_date") >= F.lit(epoch))
