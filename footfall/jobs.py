@@ -269,10 +269,15 @@ def median_band_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reporting_places_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct places reporting per category and day (HyperLogLog++)."""
+    """Approximate distinct places reporting per category and day.
+
+    A mergeable HyperLogLog sketch per group-day (``lgConfigK`` 12, about 1.6%
+    relative standard error) is combined map-side, so the hub place's many
+    rows count once without a shuffle of distinct ids.
+    """
     daily = _daily(spark, folder)
     return (daily.groupBy("group_id", "visit_date")
-            .agg(F.approx_count_distinct("place_id", rsd=0.01).alias("places"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("place_id", 12)).alias("places"))
             .join(F.broadcast(group_names(spark)), "group_id")
             .select("category", "visit_date", "places"))
 

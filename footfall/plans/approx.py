@@ -1,14 +1,17 @@
 """A category-day report with an approximate median and exact deviation.
 
 One aggregation per group-day over the raw daily observations replaces the
-histogram and its second shuffle: exact count and moments, plus a quantile
-sketch (``percentile_approx``) evaluated on a fixed grid of fractions.  The
-silent stores are added analytically: with ``z`` zeros in front of the ``n``
-sorted observations, the padded median at rank ``ceil(N / 2)`` is 0 when that
-rank falls among the zeros, and otherwise the observation quantile
-``(rank − z) / n`` rounded down to the grid.  Grid spacing 0.001 and sketch
-accuracy 10,000 keep the chosen value within 1% of ``N`` ranks of the true
-median; the deviation is exact because zeros add nothing to the sums.
+histogram and its second shuffle: exact count and moments, plus a KLL quantile
+sketch of the observed values (mergeable, so it is combined map-side and the
+hub place's rows never meet in one buffer).  The silent stores are added
+analytically: with ``z`` zeros in front of the ``n`` sorted observations, the
+padded median at rank ``ceil(N / 2)`` is 0 when that rank falls among the
+zeros, and otherwise the sketch's quantile at observation rank
+``(rank − z) / n``, rounded down to a grid of step 0.001 (quantile ranks must be
+constants, so the sketch is read once at every grid point).  With ``k = 2000``
+the sketch's rank error plus the grid step stay inside the 1% of ``N`` ranks
+allowed, and groups smaller than ``k`` are kept exactly.  The deviation is exact
+because zeros add nothing to the sums.
 """
 
 from __future__ import annotations
@@ -26,26 +29,27 @@ from footfall.operators.expand import attach_group, daily_observations
 from footfall.operators.padded import DEC, stddev_from_moments
 from footfall.plans.report import REPORT_COLUMNS, report_from_statistics
 
+SKETCH_K = 2000
 GRID_STEPS = 1000
-SKETCH_ACCURACY = 10000
 
 
 def approximate_statistics(daily: DataFrame, sizes: DataFrame) -> DataFrame:
     """``group_id, visit_date, median, sd`` with a sketch-based median."""
-    grid = [i / GRID_STEPS for i in range(GRID_STEPS + 1)]
     v = F.col("visits").cast(DEC)
     agg = daily.groupBy("group_id", "visit_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(v).alias("s1"),
         F.sum(v * v).alias("s2"),
-        F.percentile_approx("visits", grid, SKETCH_ACCURACY).alias("q"))
+        F.kll_sketch_agg_bigint("visits", SKETCH_K).alias("sketch"))
     agg = agg.join(F.broadcast(sizes), "group_id")
     z = F.greatest(F.col("group_size") - F.col("n"), F.lit(0))
     n_values = F.col("n") + z
     rank = F.greatest(F.ceil(n_values / F.lit(2.0)), F.lit(1))
     fraction = (rank - z) / F.col("n")
     index = F.floor(fraction * F.lit(GRID_STEPS)).cast("int")
-    median = F.when(rank <= z, F.lit(0.0)).otherwise(F.get(F.col("q"), index).cast("double"))
+    grid = F.array(*[F.lit(i / GRID_STEPS) for i in range(GRID_STEPS + 1)])
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", grid)
+    median = F.when(rank <= z, F.lit(0.0)).otherwise(F.get(quantiles, index).cast("double"))
     return agg.select(
         "group_id", "visit_date", median.alias("median"),
         stddev_from_moments(n_values, F.col("s1"), F.col("s2")).alias("sd"))
