@@ -6,7 +6,9 @@
     by year and date).  Inputs are read with declared schemas, one header per
     file.  Weekly rows of grouped places whose visit list or dates do not
     parse are counted; the job stops unless ``--skip-invalid`` is given.
-    Refuses to overwrite an existing output prefix.
+    Refuses to overwrite an existing output prefix.  ``--format zip`` reads
+    the weekly rows from the CSV members of zip deliveries; archives that do
+    not open are skipped and counted.
 
 ``python -m footfall sample INPUT_GLOB OUTPUT --fraction 0.01 --seed 42``
     Cuts a reproducible sample of weekly pattern CSVs into one CSV file with
@@ -35,8 +37,12 @@ class InvalidRowsError(RuntimeError):
 
 
 def load_inputs(spark: SparkSession, places: str, patterns: str, fmt: str) -> tuple[DataFrame, DataFrame]:
+    """Registry and weekly rows; ``zip`` reads CSV members of zip deliveries."""
     if fmt == "csv":
         return read_places_csv(spark, places), read_patterns_csv(spark, patterns)
+    if fmt == "zip":
+        from footfall.sources.archives import archive_pattern_rows, read_binary_files
+        return read_places_csv(spark, places), archive_pattern_rows(read_binary_files(spark, patterns))
     return read_places(spark, places), read_weekly_patterns(spark, patterns)
 
 
@@ -72,7 +78,8 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--places", required=True, help="place registry file or folder")
     rep.add_argument("--patterns", required=True, help="weekly pattern files (glob or folder)")
     rep.add_argument("--profile", choices=PROFILES, default=POPULATION_INT)
-    rep.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    rep.add_argument("--format", choices=("csv", "parquet", "zip"), default="csv",
+                     help="csv files, parquet tables, or zip archives of CSV files (registry as CSV)")
     rep.add_argument("--skip-invalid", action="store_true")
 
     smp = sub.add_parser("sample", help="cut a reproducible sample into one CSV file")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators.categories import POPULATION_INT, category_names
 from footfall.operators.sampling import keyed_sample
 from footfall.sinks.files import read_report_folders, write_report_folders, write_single_csv
-from footfall.sources.csv_files import PATTERN_FIELDS, read_patterns_csv
+from footfall.sources.csv_files import read_patterns_csv
 
 
 def sample_extract(spark: SparkSession, input_path: str, output_path: str,
@@ -35,5 +35,3 @@ def export_report_folders(report: DataFrame, prefix: str, profile: str = POPULAT
     value_type = "bigint" if profile == POPULATION_INT else "double"
     return read_report_folders(report.sparkSession, prefix, value_type)
 
-
-__all__ = ["sample_extract", "read_sample_extract", "export_report_folders", "PATTERN_FIELDS"]
