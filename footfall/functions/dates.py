@@ -72,3 +72,12 @@ def aligned_date(date: Column | str, display_year: int = DISPLAY_YEAR) -> Column
         raise ValueError("the display year must be a leap year so every date has an image")
     d = _col(date)
     return F.make_date(F.lit(display_year), F.month(d), F.dayofmonth(d))
+
+
+def zip_dates_visits(dates: Column | str, visits: Column | str) -> Column:
+    """Pairs ``(dates[i], visits[i])``, stopping at the shorter array.
+
+    ``arrays_zip`` alone pads the shorter side with NULLs.
+    """
+    d, v = _col(dates), _col(visits)
+    return F.slice(F.arrays_zip(d.alias("date"), v.alias("visits")), 1, F.least(F.size(d), F.size(v)))
