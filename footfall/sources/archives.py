@@ -9,7 +9,8 @@ text is handed back to Spark line by line and parsed there with the
 quote-aware CSV expression.
 
 Memory per task is bounded by the largest single archive (one is held at a
-time) and by the Arrow batch size of the emitted rows.
+time, with its lines until the whole archive has been read, so an archive that
+breaks part-way contributes nothing) and by the Arrow batch size.
 """
 
 from __future__ import annotations
@@ -100,30 +101,33 @@ def archive_status_counts(archives: DataFrame) -> DataFrame:
 
 def _csv_lines(suffix: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["archive", "member", "line_no", "line"]
         for batch in batches:
             out = []
             for path, content in zip(batch["path"], batch["content"]):
                 archive = _open(content)
                 if archive is None:
                     continue
+                rows = []
                 try:
                     for info in archive.infolist():
-                        if info.is_dir() or not info.filename.lower().endswith(suffix):
+                        if info.is_dir() or not info.filename.endswith(suffix):
                             continue
                         text = archive.read(info).decode("utf-8", errors="replace")
                         for i, line in enumerate(text.split("\n")):
                             line = line[:-1] if line.endswith("\r") else line
                             if line:
-                                out.append((path, info.filename, i, line))
-                        if len(out) >= ROWS_PER_BATCH:
-                            yield pd.DataFrame(out, columns=["archive", "member", "line_no", "line"])
-                            out = []
+                                rows.append((path, info.filename, i, line))
                 except (zipfile.BadZipFile, OSError, EOFError, RuntimeError, ValueError):
-                    continue
+                    rows = []  # an archive that breaks part-way gives nothing
                 finally:
                     archive.close()
+                out.extend(rows)
+                if len(out) >= ROWS_PER_BATCH:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
             if out:
-                yield pd.DataFrame(out, columns=["archive", "member", "line_no", "line"])
+                yield pd.DataFrame(out, columns=columns)
     return run
 
 
