@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for DuckDB over the same tables.
+"""Independent SQL for the jobs, for DuckDB over the same tables.
 
 Each ``<job>.sql`` states what the job of that name returns, written
 independently of the Spark plan (zeros are materialized, medians and

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL as multisets of rows."""
+"""Comparing Spark results with DuckDB SQL results as multisets of rows."""
 
 from __future__ import annotations
 

@@ -35,6 +35,7 @@ def week(start):
     return f"{d}T00:00:00-05:00", f"{e}T00:00:00-05:00"
 
 
+# Made-up registry and weekly rows small enough to check by hand.
 PLACES = [("p1", "452210"), ("p2", "452311"), ("p3", "452210"), ("p4", "452311"),
           ("p5", "445120"), ("p6", "445120"), ("p7", "445120"), ("x1", "999999")]
 PATTERNS = [

@@ -13,6 +13,7 @@ from tests.test_golden import make_patterns, make_places, week
 
 
 def write_inputs(base, patterns):
+    """Made-up registry and weekly CSV deliveries for the job."""
     places_csv = os.path.join(base, "places.csv")
     with open(places_csv, "w") as fh:
         fh.write(",".join(PLACE_COLUMNS) + "\n")

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB."""
+"""Every job that has independent SQL returns the same rows as DuckDB."""
 
 import pytest
 
@@ -21,7 +21,7 @@ def folders():
 
 @pytest.mark.parametrize("folder", folders(), ids=lambda p: p.name)
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_sql(spark, name, folder):
     actual = spark_rows(job_for(name)(spark, str(folder)))
     expected = duck_rows(duck(folder), sql.load(name))
     assert_same(actual, expected, f"{name} on {folder.name}")

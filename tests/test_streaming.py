@@ -8,6 +8,7 @@ from footfall.plans.report import visit_report
 from footfall.streaming import incremental, ingest
 from tests.test_golden import make_patterns, make_places, week
 
+# Made-up registry and two waves of weekly rows.
 PLACES = [("a", "722410"), ("b", "722410"), ("c", "445120"), ("d", "445120"), ("e", "999999")]
 WAVE_1 = [("a", *week("2019-03-04"), "[1,2,3,4,5,6,7]"), ("b", *week("2019-03-04"), "[7,6,5,4,3,2,1]"),
           ("c", *week("2019-03-04"), "[1,2,]"), ("e", *week("2019-03-04"), "[9,9,9]")]

@@ -13,6 +13,7 @@ LINES = "place_id string, industry_code string, location_name string, parent_pla
 
 
 def test_merge_is_order_independent_and_idempotent(spark):
+    # Made-up registry lines, including a reclassification and malformed codes.
     a = spark.createDataFrame([("p1", "445110", "A", None, 1), ("p2", None, "B", None, 2)], LINES)
     b = spark.createDataFrame([("p1", " 722511", "A2", "m", 5), ("p3", "722511.0", "C", None, 3)], LINES)
     t1 = tempfile.mkdtemp(prefix="registry-")
@@ -40,6 +41,7 @@ REPORT = "category string, year int, date date, median bigint, low bigint, high
 
 
 def test_report_folders_have_headers_even_when_empty(spark):
+    # Made-up report rows.
     import datetime as dt
     rows = [("a", 2020, dt.date(2020, 1, 2), 3, 1, 5), ("a", 2019, dt.date(2020, 1, 3), 2, 0, 4)]
     report = spark.createDataFrame(rows, REPORT)
