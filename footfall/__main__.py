@@ -90,7 +90,8 @@ def main(argv: list[str] | None = None) -> int:
 
     for p in (rep, smp):
         p.add_argument("--master", default=None, help="Spark master; default: spark-submit's")
-        p.add_argument("--shuffle-partitions", type=int, default=200)
+        p.add_argument("--shuffle-partitions", type=int, default=2000,
+                       help="initial shuffle partitions; adaptive execution coalesces small ones")
 
     args = parser.parse_args(argv)
     spark = build_session(args.master, args.shuffle_partitions)

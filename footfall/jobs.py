@@ -304,8 +304,15 @@ def _report_with_groups(spark: SparkSession, folder: str, profile: str = POPULAT
 
 
 def report_one_category(spark: SparkSession, folder: str, category: str = ONE_CATEGORY) -> DataFrame:
-    """Report rows of one category without the category column."""
-    return report.select_category(_report_with_groups(spark, folder), category)
+    """Report rows of one category without the category column.
+
+    Only the category's own weekly rows are expanded: the lookup is cut to
+    its group before the join.
+    """
+    groups = report.category_group_ids(category)
+    rows = report.visit_report_with_groups(_places(spark, folder), _patterns(spark, folder),
+                                           POPULATION_INT, groups=groups)
+    return report.select_category(rows, category)
 
 
 def report_sorted_positions(spark: SparkSession, folder: str) -> DataFrame:

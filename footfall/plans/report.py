@@ -57,12 +57,22 @@ def report_from_statistics(stats: DataFrame, names: DataFrame, profile: str,
 
 def visit_report_with_groups(places: DataFrame, patterns: DataFrame,
                              profile: str = POPULATION_INT, epoch: dt.date = EPOCH,
-                             display_year: int = DISPLAY_YEAR) -> DataFrame:
-    """The report with its ``group_id`` column kept."""
+                             display_year: int = DISPLAY_YEAR,
+                             groups: list[int] | None = None) -> DataFrame:
+    """The report with its ``group_id`` column kept.
+
+    ``groups`` restricts the work to some store groups.  The restriction is
+    applied to the place lookup, after each place has taken the group of its
+    latest matching line, so only those groups' weekly rows are joined,
+    expanded and shuffled, and their results equal those of the full report.
+    """
     spark = places.sparkSession
     classified = classify_places(places)
     lookup = place_group_lookup(classified)
     sizes = group_sizes(classified)
+    if groups is not None:
+        lookup = lookup.where(F.col("group_id").isin(groups))
+        sizes = sizes.where(F.col("group_id").isin(groups))
     daily = daily_observations(attach_group(patterns.select(
         "place_id", "range_start", "range_end", "visits_by_day"), lookup), profile, epoch)
     stats = padded_statistics(daily, sizes, sample=(profile == SAMPLE_FLOAT))
@@ -76,6 +86,11 @@ def visit_report(places: DataFrame, patterns: DataFrame, profile: str = POPULATI
         .select(*REPORT_COLUMNS)
 
 
+def category_group_ids(category: str, profile: str = POPULATION_INT) -> list[int]:
+    """Group ids named ``category`` (none for an unknown name)."""
+    return [gid for gid, name in category_names(profile) if name == category]
+
+
 def select_category(report: DataFrame, category: str) -> DataFrame:
     """Rows of one category, without the category column; unknown names give none."""
     return report.where(F.col("category") == F.lit(category)).drop("category", "group_id")
