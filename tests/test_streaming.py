@@ -58,3 +58,42 @@ def test_ingest_and_daily_store_keep_every_row_once(spark):
     days = incremental.read_daily_store(spark, store)
     assert days.count() == 7 * 4
     assert {r.visit_date for r in days.collect()} >= {dt.date(2019, 3, 4), dt.date(2019, 3, 17)}
+
+
+def forget_last_commit(checkpoint):
+    """Make the last micro-batch look unfinished, as after a crash before its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_replayed_batches_count_once(spark):
+    places = make_places(spark, PLACES)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="state-")
+    typed, bad = tempfile.mkdtemp(prefix="typed-"), tempfile.mkdtemp(prefix="bad-")
+    store = tempfile.mkdtemp(prefix="store-")
+    ck_report, ck_ingest, ck_store = (tempfile.mkdtemp(prefix=p) for p in ("r-", "i-", "s-"))
+    land(spark, WAVE_1, landing, "w1")
+    land(spark, WAVE_2, landing, "w2")
+    runs = [
+        lambda: incremental.incremental_report(spark, places, landing, state, ck_report, max_files_per_batch=1),
+        lambda: ingest.ingest_patterns(spark, landing, typed, bad, ck_ingest, max_files_per_batch=1),
+        lambda: incremental.daily_store(spark, places, landing, store, ck_store, max_files_per_batch=1),
+    ]
+    for run in runs:
+        run()
+    for ck in (ck_report, ck_ingest, ck_store):
+        assert forget_last_commit(ck) >= 1
+    for run in runs:
+        run()
+    got = sorted(tuple(r) for r in incremental.read_incremental_report(spark, state).collect())
+    want = sorted(tuple(r) for r in visit_report(places, make_patterns(spark, WAVE_1 + WAVE_2)).collect())
+    assert got == want
+    assert ingest.read_batches(spark, typed).count() == 5
+    assert ingest.read_batches(spark, bad).count() == 2
+    assert incremental.read_daily_store(spark, store).count() == 7 * 4
