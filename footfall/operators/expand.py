@@ -36,15 +36,19 @@ def known_place_patterns(patterns: DataFrame, lookup: DataFrame) -> DataFrame:
     return patterns.join(lookup.select("place_id"), "place_id", "left_semi")
 
 
-def attach_group(patterns: DataFrame, lookup: DataFrame) -> DataFrame:
+def attach_group(patterns: DataFrame, lookup: DataFrame,
+                 broadcast_budget: int | None = None) -> DataFrame:
     """Weekly rows of grouped places with their ``group_id`` (inner equi-join).
 
     The lookup is unique on ``place_id``, so the join never multiplies rows.
-    Spark broadcasts it when its estimated size is under the broadcast
-    threshold and otherwise shuffles; adaptive execution splits the hub place's
-    oversized partition in that case.
+    With ``broadcast_budget`` the lookup is measured first and broadcast only
+    if it fits; otherwise (or without a budget) Spark decides from its own size
+    estimate, and a shuffle join has the hub place's oversized partition split
+    by adaptive execution.
     """
-    return patterns.join(lookup, "place_id", "inner")
+    from footfall.operators.joins import sized_broadcast
+
+    return patterns.join(sized_broadcast(lookup, "place_id", broadcast_budget), "place_id", "inner")
 
 
 def grouped_patterns(places: DataFrame, patterns: DataFrame) -> DataFrame:

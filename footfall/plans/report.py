@@ -32,6 +32,7 @@ from footfall.operators.categories import (
     place_group_lookup,
 )
 from footfall.operators.expand import attach_group, daily_observations
+from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET
 from footfall.operators.padded import median_band, padded_statistics, truncate
 
 REPORT_COLUMNS = ("category", "year", "date", "median", "low", "high")
@@ -58,10 +59,14 @@ def report_from_statistics(stats: DataFrame, names: DataFrame, profile: str,
 def visit_report_with_groups(places: DataFrame, patterns: DataFrame,
                              profile: str = POPULATION_INT, epoch: dt.date = EPOCH,
                              display_year: int = DISPLAY_YEAR,
-                             groups: list[int] | None = None) -> DataFrame:
+                             groups: list[int] | None = None,
+                             broadcast_budget: int | None = DEFAULT_BROADCAST_BUDGET) -> DataFrame:
     """The report with its ``group_id`` column kept.
 
-    ``groups`` restricts the work to some store groups.  The restriction is
+    The place lookup is broadcast to the weekly rows when its measured size
+    fits ``broadcast_budget``; beyond it the weekly rows are shuffled on
+    ``place_id`` with skew splitting.  ``groups`` restricts the work to some
+    store groups.  The restriction is
     applied to the place lookup, after each place has taken the group of its
     latest matching line, so only those groups' weekly rows are joined,
     expanded and shuffled, and their results equal those of the full report.
@@ -74,7 +79,8 @@ def visit_report_with_groups(places: DataFrame, patterns: DataFrame,
         lookup = lookup.where(F.col("group_id").isin(groups))
         sizes = sizes.where(F.col("group_id").isin(groups))
     daily = daily_observations(attach_group(patterns.select(
-        "place_id", "range_start", "range_end", "visits_by_day"), lookup), profile, epoch)
+        "place_id", "range_start", "range_end", "visits_by_day"), lookup, broadcast_budget),
+        profile, epoch)
     stats = padded_statistics(daily, sizes, sample=(profile == SAMPLE_FLOAT))
     return report_from_statistics(stats, group_names(spark, profile), profile, display_year)
 
