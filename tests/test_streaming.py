@@ -97,3 +97,26 @@ def test_replayed_batches_count_once(spark):
     assert ingest.read_batches(spark, typed).count() == 5
     assert ingest.read_batches(spark, bad).count() == 2
     assert incremental.read_daily_store(spark, store).count() == 7 * 4
+
+
+def test_csv_deliveries_stream(spark):
+    from footfall.sources.csv_files import PATTERN_HEADER
+
+    landing = tempfile.mkdtemp(prefix="csv-landing-")
+    typed, bad = tempfile.mkdtemp(prefix="typed-"), tempfile.mkdtemp(prefix="bad-")
+    ckpt = tempfile.mkdtemp(prefix="progress-")
+    # Made-up CSV deliveries: one good row, one row with a broken list, per file.
+    for j in range(2):
+        good = [""] * 23
+        good[0], good[11], good[12], good[13] = f"p{j}", "P00", "2019-03-04T00:00:00-05:00", "2019-03-11T00:00:00-05:00"
+        good[16], good[21], good[22] = '"[1,2,3]"', f"weekly/{j}.csv", "2019-03-13T10:00:00Z"
+        broken = list(good)
+        broken[16] = '"[1,2,]"'
+        with open(os.path.join(landing, f"delivery-{j}.csv"), "w") as fh:
+            fh.write("\n".join([PATTERN_HEADER, ",".join(good), ",".join(broken)]) + "\n")
+    ingest.ingest_patterns(spark, landing, typed, bad, ckpt, fmt="csv")
+    rows = ingest.read_batches(spark, typed).collect()
+    assert sorted(r.place_id for r in rows) == ["p0", "p1"]
+    assert all(r.visits == [1, 2, 3] and r.week_start == dt.date(2019, 3, 4) for r in rows)
+    assert rows[0].delivered_at is not None
+    assert [r.reason for r in ingest.read_batches(spark, bad).collect()] == ["visits", "visits"]
