@@ -419,3 +419,20 @@ def places_current_merge(spark: SparkSession, folder: str, table: str | None = N
     merge_registry(spark, places, target)
     merge_registry(spark, places, target)
     return read_registry(spark, target)
+
+
+def report_silent_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and report day: stores, observations, and the share padded as zeros.
+
+    A median over a group-day where most stores were silent is mostly zeros;
+    this view lets a reader see how much of each report row rests on padding.
+    Keys and dates follow the integer report (true year, 2020 calendar date).
+    """
+    sizes = day_sizes(_daily(spark, folder), _sizes(spark, folder))
+    silent = F.greatest(F.col("group_size") - F.col("n"), F.lit(0))
+    padded = F.greatest(F.col("group_size"), F.col("n"))
+    return (sizes.join(F.broadcast(group_names(spark)), "group_id")
+            .select("category", D.true_year("visit_date").alias("year"),
+                    D.aligned_date("visit_date").alias("date"),
+                    F.col("group_size").alias("stores"), F.col("n").alias("observations"),
+                    silent.alias("silent"), (silent / padded).alias("silent_share")))
