@@ -59,8 +59,9 @@ def restatements(patterns: DataFrame) -> DataFrame:
     """Place-panel-weeks delivered in two or more feed files.
 
     ``counts_differ`` is true when the ``visits_by_day`` texts of the group are
-    not all equal, NULL counting as a value.  Per group the distinct texts and
-    files are bounded by the number of deliveries of one week.
+    not all equal, NULL counting as a value.  "Not all equal" is taken as
+    ``min <> max`` of the texts, so only the file count needs a distinct
+    aggregate and the rows are not duplicated for a second one.
     """
     rows = patterns.select(
         "place_id", "panel", local_start_date("range_start").alias("week_start"),
@@ -71,7 +72,7 @@ def restatements(patterns: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.min("delivered_at").alias("first_delivered"),
         F.max("delivered_at").alias("last_delivered"),
-        (F.count_distinct(text_key) > 1).alias("counts_differ"))
+        (F.min(text_key) != F.max(text_key)).alias("counts_differ"))
         .where(F.col("deliveries") >= 2))
 
 
