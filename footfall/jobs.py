@@ -20,6 +20,7 @@ from footfall.operators.categories import (
     group_names, group_sizes, place_group_lookup,
 )
 from footfall.operators.expand import attach_group, daily_observations, known_place_patterns
+from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET
 from footfall.operators.padded import (
     day_sizes, median_band, observed_histogram, padded_entries, padded_histogram, padded_moments,
     stddev_from_moments, truncate,
@@ -57,7 +58,8 @@ def _sizes(spark: SparkSession, folder: str) -> DataFrame:
 def _daily(spark: SparkSession, folder: str, profile: str = POPULATION_INT,
            epoch=D.EPOCH) -> DataFrame:
     grouped = attach_group(_patterns(spark, folder).select(
-        "place_id", "range_start", "range_end", "visits_by_day"), _lookup(spark, folder))
+        "place_id", "range_start", "range_end", "visits_by_day"), _lookup(spark, folder),
+        DEFAULT_BROADCAST_BUDGET)
     return daily_observations(grouped, profile, epoch)
 
 
@@ -98,13 +100,13 @@ def place_registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def patterns_known_places(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly rows of places that have a store group."""
-    return known_place_patterns(_patterns(spark, folder), _lookup(spark, folder)) \
+    return known_place_patterns(_patterns(spark, folder), _lookup(spark, folder), DEFAULT_BROADCAST_BUDGET) \
         .select("place_id", "range_start", "visits_by_day", "feed_file", "delivered_at")
 
 
 def patterns_with_group(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly rows of grouped places with their one group."""
-    return attach_group(_patterns(spark, folder), _lookup(spark, folder)) \
+    return attach_group(_patterns(spark, folder), _lookup(spark, folder), DEFAULT_BROADCAST_BUDGET) \
         .select("place_id", "range_start", "feed_file", "delivered_at", "group_id")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.parse import add_visit_array, local_start_date, parse_instant
+from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET, sized_broadcast
 
 PATTERN_KEY = ("place_id", "panel")
 
@@ -102,11 +103,13 @@ def quarantine(patterns: DataFrame) -> DataFrame:
             .select("place_id", "feed_file", "delivered_at", "reason", "raw_value"))
 
 
-def feed_file_quality(patterns: DataFrame, places: DataFrame, lookup: DataFrame) -> DataFrame:
+def feed_file_quality(patterns: DataFrame, places: DataFrame, lookup: DataFrame,
+                      broadcast_budget: int | None = DEFAULT_BROADCAST_BUDGET) -> DataFrame:
     """Per feed file: rows, invalid rows, rows of unknown places, grouped rows.
 
-    The registry is reduced to one row per place id with a ``grouped`` flag and
-    joined once; the per-file counts are then combined map-side.
+    The registry is reduced to one row per place id with a ``grouped`` flag,
+    measured, broadcast when it fits the budget and joined once; the per-file
+    counts are then combined map-side.
     """
     ids = (places.select("place_id").distinct()
            .join(lookup.select("place_id", F.lit(True).alias("grouped")), "place_id", "left")
@@ -114,7 +117,7 @@ def feed_file_quality(patterns: DataFrame, places: DataFrame, lookup: DataFrame)
                    F.coalesce("grouped", F.lit(False)).alias("grouped")))
     rows = with_rejection(patterns.select(
         "place_id", "feed_file", "delivered_at", "visits_by_day", "range_start", "range_end"))
-    joined = rows.join(ids, "place_id", "left")
+    joined = rows.join(sized_broadcast(ids, "place_id", broadcast_budget), "place_id", "left")
     as_int = lambda c: F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
     return joined.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("rows"),

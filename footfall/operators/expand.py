@@ -28,12 +28,17 @@ from footfall.operators.categories import POPULATION_INT, SAMPLE_FLOAT, place_gr
 DAYS_PER_WEEK = 7
 
 
-def known_place_patterns(patterns: DataFrame, lookup: DataFrame) -> DataFrame:
+def known_place_patterns(patterns: DataFrame, lookup: DataFrame,
+                         broadcast_budget: int | None = None) -> DataFrame:
     """Weekly rows whose place id has a store group (left semi join).
 
-    The lookup has one row per place id, so each weekly row is kept once.
+    The lookup has one row per place id, so each weekly row is kept once; it is
+    broadcast when its measured size fits ``broadcast_budget``.
     """
-    return patterns.join(lookup.select("place_id"), "place_id", "left_semi")
+    from footfall.operators.joins import sized_broadcast
+
+    ids = sized_broadcast(lookup.select("place_id"), "place_id", broadcast_budget)
+    return patterns.join(ids, "place_id", "left_semi")
 
 
 def attach_group(patterns: DataFrame, lookup: DataFrame,
