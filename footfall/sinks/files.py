@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.plans.report import REPORT_HEADER
+from footfall.session import ensure_checkpoint_dir
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -46,6 +47,7 @@ def write_report_folders(report: DataFrame, prefix: str, categories: list[str])
     spark = report.sparkSession
     if path_exists(spark, prefix):
         raise FileExistsError(f"output path already exists: {prefix}")
+    ensure_checkpoint_dir(spark)
     stable = report.select("category", "year", "date", "median", "low", "high").checkpoint(eager=True)
     written = []
     for category in categories:
