@@ -6,10 +6,13 @@ Both jobs read the delivery stream of :mod:`footfall.streaming.ingest`.
 daily observations, appended to a table partitioned by ``visit_date`` (and by
 the batch, so a replayed batch replaces only its own output).
 
-``incremental report``: each micro-batch adds its histogram of
-``(group_id, visit_date, visits) → freq`` to a histogram store; the group-days
-it touches are recomputed from the whole store (only their date partitions
-are read) and upserted into a snapshot of the report, replacing their rows.
+``incremental report``: each micro-batch turns its rows into a histogram of
+``(group_id, visit_date, visits) → freq``.  For every month the batch touches,
+the month's newest consolidated histogram is read, the batch's counts are
+added, and the result is written as that month's histogram for this batch; the
+touched group-days are recomputed from it and upserted into a snapshot of the
+report, replacing their rows.  Reads per batch are bounded by the touched
+months' histograms, not by the number of earlier batches.
 A restatement delivered weeks later simply adds observations to old days,
 which are then recomputed, so nothing is dropped for arriving late.  Invalid
 rows of grouped places go to a quarantine table instead of stopping the stream.
@@ -47,8 +50,8 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-# The histogram store is partitioned by month and batch: a month directory per
-# batch keeps files few, and a recomputation reads only the touched months.
+# The histogram store is partitioned by month and batch; the newest batch folder
+# of a month holds that month's complete histogram.
 HIST_SCHEMA = T.StructType([
     T.StructField("group_id", T.IntegerType()), T.StructField("visit_date", T.DateType()),
     T.StructField("visits", T.LongType()), T.StructField("freq", T.LongType()),
@@ -100,10 +103,12 @@ def incremental_report(spark: SparkSession, places: DataFrame, landing: str, sta
                        available_now: bool = True) -> StreamingQuery:
     """Keep ``<state>/report`` current; the histogram and quarantine live beside it.
 
-    Per batch: histogram delta → histogram store (batch-idempotent), affected
-    group-days recomputed from the store's matching date partitions, report
-    snapshot upserted as version ``batch_id``.  Group sizes come from the fixed
-    registry, so a group-day changes only when its own observations change.
+    Per batch: histogram delta added to the newest histogram of each touched
+    month and written under ``batch_id`` (a replay reads the same earlier
+    months and writes the same result), affected group-days recomputed from
+    those months, report snapshot upserted as version ``batch_id``.  Group
+    sizes come from the fixed registry, so a group-day changes only when its
+    own observations change.
     """
     lookup, sizes = (df.persist() for df in _registry(places))
     names = group_names(spark)
@@ -115,27 +120,38 @@ def incremental_report(spark: SparkSession, places: DataFrame, landing: str, sta
         grouped = attach_group(batch, lookup).persist()
         bad = with_rejection(grouped).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
         write_batch_partition(bad, quarantine_table, batch_id)
-        delta = observed_histogram(daily_observations(grouped, POPULATION_INT, epoch)) \
-            .withColumn("visit_month", F.trunc("visit_date", "month").cast("date"))
-        write_batch_partition(delta, hist_table, batch_id, partition_by=("visit_month",))
-        grouped.unpersist()
-
-        touched = (spark.read.schema(HIST_SCHEMA).parquet(hist_table).where(F.col(BATCH_COL) == batch_id)
-                   .select("group_id", "visit_date").distinct())
+        delta = (observed_histogram(daily_observations(grouped, POPULATION_INT, epoch))
+                 .withColumn("visit_month", F.trunc("visit_date", "month").cast("date"))
+                 .persist())
         # The months this batch touched: bounded by the calendar, not the data.
-        months = [r.m for r in touched.select(F.trunc("visit_date", "month").cast("date").alias("m"))
-                  .distinct().collect()]
+        months = sorted(r.visit_month for r in delta.select("visit_month").distinct().collect())
         base = snapshots.read_latest(spark, report_table, REPORT_SCHEMA, below=batch_id)
         if not months:
             snapshots.write_version(base, report_table, batch_id)
+            delta.unpersist()
+            grouped.unpersist()
             return
-        hist = (spark.read.schema(HIST_SCHEMA).parquet(hist_table)
-                .where(F.col("visit_month").isin(months))
+        newest = snapshots.latest_partitions(spark, hist_table, "visit_month", BATCH_COL, below=batch_id)
+        prior_paths = [newest[m.isoformat()] for m in months if m.isoformat() in newest]
+        merged = delta
+        if prior_paths:
+            prior = (spark.read.schema(HIST_SCHEMA).option("basePath", hist_table)
+                     .parquet(*prior_paths).drop(BATCH_COL))
+            merged = delta.unionByName(prior)
+        merged = merged.groupBy("group_id", "visit_date", "visits", "visit_month") \
+            .agg(F.sum("freq").alias("freq"))
+        write_batch_partition(merged, hist_table, batch_id, partition_by=("visit_month",))
+        touched = delta.select("group_id", "visit_date").distinct()
+        written = [f"{hist_table.rstrip('/')}/visit_month={m.isoformat()}/{BATCH_COL}={batch_id}"
+                   for m in months]
+        hist = (spark.read.schema(HIST_SCHEMA).option("basePath", hist_table).parquet(*written)
                 .join(touched, ["group_id", "visit_date"], "left_semi")
-                .groupBy("group_id", "visit_date", "visits").agg(F.sum("freq").alias("freq")))
+                .select("group_id", "visit_date", "visits", "freq"))
         fresh = report_rows(hist, sizes, names)
         kept = base.join(touched, ["group_id", "visit_date"], "left_anti")
         snapshots.write_version(kept.unionByName(fresh).repartition(1), report_table, batch_id)
+        delta.unpersist()
+        grouped.unpersist()
 
     stream = read_pattern_stream(spark, landing, fmt, max_files_per_batch)
     return run_stream(stream, handle, checkpoint, available_now=available_now)

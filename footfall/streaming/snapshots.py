@@ -63,3 +63,28 @@ def write_version(df: DataFrame, table: str, version: int) -> str:
     path = version_path(table, version)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def latest_partitions(spark: SparkSession, table: str, key: str, version_key: str,
+                      below: int | None = None) -> dict[str, str]:
+    """For each ``key=<value>`` folder, the path of its newest ``version_key=<n>``
+    sub-folder (below ``below``), by listing the table's folders."""
+    fs, root, jvm = _fs(spark, table)
+    if not fs.exists(root):
+        return {}
+    newest: dict[str, tuple[int, str]] = {}
+    for outer in fs.listStatus(root):
+        name = outer.getPath().getName()
+        if not (outer.isDirectory() and name.startswith(f"{key}=")):
+            continue
+        value = name[len(key) + 1:]
+        for inner in fs.listStatus(outer.getPath()):
+            inner_name = inner.getPath().getName()
+            if not (inner.isDirectory() and inner_name.startswith(f"{version_key}=")):
+                continue
+            version = int(inner_name[len(version_key) + 1:])
+            if below is not None and version >= below:
+                continue
+            if value not in newest or version > newest[value][0]:
+                newest[value] = (version, inner.getPath().toString())
+    return {value: path for value, (_, path) in newest.items()}
