@@ -108,12 +108,18 @@ def group_sizes(classified: DataFrame) -> DataFrame:
     return classified.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
 
 
-def group_members(classified: DataFrame) -> DataFrame:
+def group_members(classified: DataFrame, prefix_chars: int = 2) -> DataFrame:
     """Sorted place ids of each group's matching lines, repeats kept, and their count.
 
-    The member list grows with the registry; it is a report over a bounded
-    registry, not a building block of the visit report.
+    The ids are first sorted within buckets of equal leading characters, in
+    parallel; the buckets are then concatenated in bucket order, which is the
+    full sort order because ids compare by code point.  Only the final
+    concatenation sees a whole group, whose list is the result itself.
     """
-    return (classified.groupBy("group_id")
-            .agg(F.sort_array(F.collect_list("place_id")).alias("members"))
+    bucket = F.substring("place_id", 1, prefix_chars)
+    parts = (classified.groupBy("group_id", bucket.alias("bucket"))
+             .agg(F.sort_array(F.collect_list("place_id")).alias("part")))
+    members = F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("bucket", "part"))),
+                                    lambda p: p["part"]))
+    return (parts.groupBy("group_id").agg(members.alias("members"))
             .select("group_id", "members", F.size("members").cast("bigint").alias("group_size")))
