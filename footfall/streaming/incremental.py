@@ -78,8 +78,17 @@ def daily_store(spark: SparkSession, places: DataFrame, landing: str, store: str
     return run_stream(stream, handle, checkpoint, available_now=available_now)
 
 
+DAILY_SCHEMA = T.StructType([
+    T.StructField("place_id", T.StringType()), T.StructField("group_id", T.IntegerType()),
+    T.StructField("visits", T.LongType()), T.StructField("visit_date", T.DateType()),
+    T.StructField(BATCH_COL, T.LongType()),
+])
+
+
 def read_daily_store(spark: SparkSession, store: str) -> DataFrame:
-    return read_batches(spark, store).select("place_id", "group_id", "visit_date", "visits")
+    """The stored observations with declared types (partition values included)."""
+    return (spark.read.schema(DAILY_SCHEMA).parquet(store)
+            .select("place_id", "group_id", "visit_date", "visits"))
 
 
 def report_rows(hist: DataFrame, sizes: DataFrame, names: DataFrame,
