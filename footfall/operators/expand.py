@@ -85,6 +85,25 @@ def invalid_rows(rows: DataFrame, profile: str = POPULATION_INT) -> DataFrame:
     return with_spans(rows, profile).where(~F.col("valid"))
 
 
+def rejected_rows(rows: DataFrame, profile: str = POPULATION_INT) -> DataFrame:
+    """Rows the report of ``profile`` cannot use, with ``reason`` and ``raw_value``.
+
+    The first failing field wins: ``visits``, then ``range_start`` (then
+    ``range_end`` for the float profile, which needs both instants).
+    """
+    spans = with_spans(rows, profile)
+    bad_visits = F.col("visits").isNull()
+    bad_start = F.col("start_date").isNull()
+    reason = F.when(bad_visits, F.lit("visits")).when(bad_start, F.lit("range_start"))
+    raw = F.when(bad_visits, F.col("visits_by_day")).when(bad_start, F.col("range_start"))
+    if profile == SAMPLE_FLOAT:
+        bad_start_instant = parse_instant("range_start").isNull()
+        reason = reason.when(bad_start_instant, F.lit("range_start")).otherwise(F.lit("range_end"))
+        raw = raw.when(bad_start_instant, F.col("range_start")).otherwise(F.col("range_end"))
+    return (spans.where(~F.col("valid"))
+            .withColumn("reason", reason).withColumn("raw_value", raw))
+
+
 def explode_daily(spans: DataFrame, epoch: dt.date | None = EPOCH,
                   keep: tuple[str, ...] = ("place_id", "group_id")) -> DataFrame:
     """One row per used element: ``keep`` columns, ``visit_date``, ``visits``.

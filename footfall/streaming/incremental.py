@@ -14,8 +14,9 @@ touched group-days are recomputed from it and upserted into a snapshot of the
 report, replacing their rows.  Reads per batch are bounded by the touched
 months' histograms, not by the number of earlier batches.
 A restatement delivered weeks later simply adds observations to old days,
-which are then recomputed, so nothing is dropped for arriving late.  Invalid
-rows of grouped places go to a quarantine table instead of stopping the stream.
+which are then recomputed, so nothing is dropped for arriving late.  Rows of
+grouped places that the report cannot use (visit list or start date do not
+parse) go to a quarantine table with the reason instead of stopping the stream.
 """
 
 from __future__ import annotations
@@ -31,8 +32,7 @@ from footfall.functions.dates import DISPLAY_YEAR, EPOCH
 from footfall.operators.categories import (
     POPULATION_INT, classify_places, group_names, group_sizes, place_group_lookup,
 )
-from footfall.operators.audit import with_rejection
-from footfall.operators.expand import attach_group, daily_observations
+from footfall.operators.expand import attach_group, daily_observations, rejected_rows
 from footfall.operators.padded import (
     median_band, observed_histogram, padded_entries, padded_moments, stddev_from_moments, truncate,
 )
@@ -127,7 +127,7 @@ def incremental_report(spark: SparkSession, places: DataFrame, landing: str, sta
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         grouped = attach_group(batch, lookup).persist()
-        bad = with_rejection(grouped).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        bad = rejected_rows(grouped, POPULATION_INT).select(*QUARANTINE_COLUMNS)
         write_batch_partition(bad, quarantine_table, batch_id)
         delta = (observed_histogram(daily_observations(grouped, POPULATION_INT, epoch))
                  .withColumn("visit_month", F.trunc("visit_date", "month").cast("date"))

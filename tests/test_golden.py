@@ -140,3 +140,18 @@ def test_days_in_2021_keep_their_year(spark):
     patterns = make_patterns(spark, [("a", *week("2020-12-28"), "[1,1,1,1,1,1,1]")])
     rows = visit_report(places, patterns, "population_int").collect()
     assert sum(1 for r in rows if r.year == 2021) == 3
+
+
+def test_rejected_rows_name_the_first_failing_field(spark):
+    from footfall.operators.expand import rejected_rows
+    # Made-up weekly rows, one failure each.
+    patterns = make_patterns(spark, [
+        ("a", *week("2019-03-04"), "[1,2,]"),
+        ("b", "03/04/2019", "2019-03-11T00:00:00-04:00", "[1]"),
+        ("c", "2019-03-04T00:00:00-05:00", "2019-03-11", "[1]"),
+        ("d", *week("2019-03-04"), "[1]")])
+    pop = {r.place_id: (r.reason, r.raw_value) for r in rejected_rows(patterns, "population_int").collect()}
+    samp = {r.place_id: (r.reason, r.raw_value) for r in rejected_rows(patterns, "sample_float").collect()}
+    assert pop == {"a": ("visits", "[1,2,]"), "b": ("range_start", "03/04/2019")}
+    assert samp == {"a": ("visits", "[1,2,]"), "b": ("range_start", "03/04/2019"),
+                    "c": ("range_end", "2019-03-11")}
