@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from footfall.functions.dates import zip_dates_visits
 from footfall.plans.extract import read_sample_extract, sample_extract
