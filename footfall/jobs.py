@@ -51,6 +51,11 @@ def _lookup(spark: SparkSession, folder: str) -> DataFrame:
     return place_group_lookup(classify_places(_places(spark, folder)))
 
 
+def _lookup_bound(spark: SparkSession, folder: str) -> DataFrame:
+    """The matching registry lines: at least as large as the lookup, measured without a shuffle."""
+    return classify_places(_places(spark, folder))
+
+
 def _sizes(spark: SparkSession, folder: str) -> DataFrame:
     return group_sizes(classify_places(_places(spark, folder)))
 
@@ -59,7 +64,7 @@ def _daily(spark: SparkSession, folder: str, profile: str = POPULATION_INT,
            epoch=D.EPOCH) -> DataFrame:
     grouped = attach_group(_patterns(spark, folder).select(
         "place_id", "range_start", "range_end", "visits_by_day"), _lookup(spark, folder),
-        DEFAULT_BROADCAST_BUDGET)
+        DEFAULT_BROADCAST_BUDGET, _lookup_bound(spark, folder))
     return daily_observations(grouped, profile, epoch)
 
 
@@ -100,13 +105,15 @@ def place_registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def patterns_known_places(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly rows of places that have a store group."""
-    return known_place_patterns(_patterns(spark, folder), _lookup(spark, folder), DEFAULT_BROADCAST_BUDGET) \
+    return known_place_patterns(_patterns(spark, folder), _lookup(spark, folder), DEFAULT_BROADCAST_BUDGET,
+                                _lookup_bound(spark, folder)) \
         .select("place_id", "range_start", "visits_by_day", "feed_file", "delivered_at")
 
 
 def patterns_with_group(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly rows of grouped places with their one group."""
-    return attach_group(_patterns(spark, folder), _lookup(spark, folder), DEFAULT_BROADCAST_BUDGET) \
+    return attach_group(_patterns(spark, folder), _lookup(spark, folder), DEFAULT_BROADCAST_BUDGET,
+                        _lookup_bound(spark, folder)) \
         .select("place_id", "range_start", "feed_file", "delivered_at", "group_id")
 
 

@@ -117,7 +117,8 @@ def feed_file_quality(patterns: DataFrame, places: DataFrame, lookup: DataFrame,
                    F.coalesce("grouped", F.lit(False)).alias("grouped")))
     rows = with_rejection(patterns.select(
         "place_id", "feed_file", "delivered_at", "visits_by_day", "range_start", "range_end"))
-    joined = rows.join(sized_broadcast(ids, "place_id", broadcast_budget), "place_id", "left")
+    side = sized_broadcast(ids, "place_id", broadcast_budget, bound=places.select("place_id"))
+    joined = rows.join(side, "place_id", "left")
     as_int = lambda c: F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
     return joined.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -108,6 +108,30 @@ def group_sizes(classified: DataFrame) -> DataFrame:
     return classified.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
 
 
+def registry_summary(classified: DataFrame) -> tuple[DataFrame, int]:
+    """Group sizes as a literal table, and a size bound for the place lookup.
+
+    One aggregate over the matching lines gives, per group, the line count
+    (the padding population) and the characters of their place ids.  The
+    result has at most one row per group, so it is collected and the sizes
+    travel as a nine-row literal table; the lookup has no more rows or key
+    characters than the matching lines, so their totals bound its broadcast
+    size.
+    """
+    from footfall.operators.joins import bytes_for
+
+    rows = (classified.groupBy("group_id")
+            .agg(F.count(F.lit(1)).alias("group_size"),
+                 F.coalesce(F.sum(F.length("place_id")), F.lit(0)).alias("chars"))
+            .collect())
+    schema = T.StructType([T.StructField("group_id", T.IntegerType(), False),
+                           T.StructField("group_size", T.LongType(), False)])
+    sizes = classified.sparkSession.createDataFrame(
+        [(int(r.group_id), int(r.group_size)) for r in rows], schema)
+    bound = bytes_for(sum(int(r.group_size) for r in rows), sum(int(r.chars) for r in rows))
+    return sizes, bound
+
+
 def group_members(classified: DataFrame, prefix_chars: int = 2) -> DataFrame:
     """Sorted place ids of each group's matching lines, repeats kept, and their count.
 

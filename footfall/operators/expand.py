@@ -29,7 +29,8 @@ DAYS_PER_WEEK = 7
 
 
 def known_place_patterns(patterns: DataFrame, lookup: DataFrame,
-                         broadcast_budget: int | None = None) -> DataFrame:
+                         broadcast_budget: int | None = None,
+                         bound: DataFrame | None = None) -> DataFrame:
     """Weekly rows whose place id has a store group (left semi join).
 
     The lookup has one row per place id, so each weekly row is kept once; it is
@@ -37,23 +38,26 @@ def known_place_patterns(patterns: DataFrame, lookup: DataFrame,
     """
     from footfall.operators.joins import sized_broadcast
 
-    ids = sized_broadcast(lookup.select("place_id"), "place_id", broadcast_budget)
+    ids = sized_broadcast(lookup.select("place_id"), "place_id", broadcast_budget, bound)
     return patterns.join(ids, "place_id", "left_semi")
 
 
 def attach_group(patterns: DataFrame, lookup: DataFrame,
-                 broadcast_budget: int | None = None) -> DataFrame:
+                 broadcast_budget: int | None = None, bound: DataFrame | None = None,
+                 known_bytes: int | None = None) -> DataFrame:
     """Weekly rows of grouped places with their ``group_id`` (inner equi-join).
 
     The lookup is unique on ``place_id``, so the join never multiplies rows.
-    With ``broadcast_budget`` the lookup is measured first and broadcast only
-    if it fits; otherwise (or without a budget) Spark decides from its own size
+    With ``broadcast_budget`` the lookup (or ``bound``, a cheaper table at
+    least as large) is measured first and the lookup broadcast only if it
+    fits; otherwise (or without a budget) Spark decides from its own size
     estimate, and a shuffle join has the hub place's oversized partition split
     by adaptive execution.
     """
     from footfall.operators.joins import sized_broadcast
 
-    return patterns.join(sized_broadcast(lookup, "place_id", broadcast_budget), "place_id", "inner")
+    side = sized_broadcast(lookup, "place_id", broadcast_budget, bound, known_bytes)
+    return patterns.join(side, "place_id", "inner")
 
 
 def grouped_patterns(places: DataFrame, patterns: DataFrame) -> DataFrame:

@@ -14,21 +14,33 @@ DEFAULT_BROADCAST_BUDGET = 256 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
 
 
+def bytes_for(rows: int, key_chars: int) -> int:
+    """Upper estimate of a broadcast hash table of ``rows`` rows and key text."""
+    # Four bytes per character covers any UTF-8 text.
+    return rows * ROW_OVERHEAD_BYTES + 4 * key_chars
+
+
 def measured_bytes(lookup: DataFrame, key: str) -> int:
     """Upper estimate of ``lookup`` as a broadcast hash table, from one aggregate."""
     row = lookup.agg(F.count(F.lit(1)).alias("n"),
                      F.coalesce(F.sum(F.length(key)), F.lit(0)).alias("chars")).first()
-    # Four bytes per character covers any UTF-8 text.
-    return int(row.n) * ROW_OVERHEAD_BYTES + 4 * int(row.chars)
+    return bytes_for(int(row.n), int(row.chars))
 
 
 def sized_broadcast(lookup: DataFrame, key: str,
-                    budget: int | None = DEFAULT_BROADCAST_BUDGET) -> DataFrame:
+                    budget: int | None = DEFAULT_BROADCAST_BUDGET,
+                    bound: DataFrame | None = None, known_bytes: int | None = None) -> DataFrame:
     """``lookup`` hinted for broadcast when its measured size fits ``budget``.
 
-    ``budget=None`` skips the measurement and leaves the choice to Spark's own
-    size estimate and adaptive execution.
+    ``bound`` is a cheaper table with at least as many rows and key characters
+    as the lookup (for example the registry lines a lookup is aggregated
+    from); measuring it needs no shuffle and still proves the size.
+    ``known_bytes`` is such a measurement taken already.  ``budget=None``
+    skips the measurement and leaves the choice to Spark's own size estimate
+    and adaptive execution.
     """
     if budget is None:
         return lookup
-    return F.broadcast(lookup) if measured_bytes(lookup, key) <= budget else lookup
+    size = known_bytes if known_bytes is not None else measured_bytes(
+        bound if bound is not None else lookup, key)
+    return F.broadcast(lookup) if size <= budget else lookup

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import DISPLAY_YEAR, EPOCH
 from footfall.operators.categories import (
-    POPULATION_INT, classify_places, group_names, group_sizes, place_group_lookup,
+    POPULATION_INT, classify_places, group_names, place_group_lookup, registry_summary,
 )
 from footfall.operators.expand import attach_group, daily_observations
+from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET
 from footfall.operators.padded import DEC, stddev_from_moments
 from footfall.plans.report import REPORT_COLUMNS, report_from_statistics
 
@@ -60,8 +61,10 @@ def visit_report_approx(places: DataFrame, patterns: DataFrame, epoch: dt.date =
     """The integer report with an approximate median (same rows and keys)."""
     classified = classify_places(places)
     lookup = place_group_lookup(classified)
+    sizes, lookup_bytes = registry_summary(classified)
     daily = daily_observations(attach_group(patterns.select(
-        "place_id", "range_start", "range_end", "visits_by_day"), lookup), POPULATION_INT, epoch)
-    stats = approximate_statistics(daily, group_sizes(classified))
+        "place_id", "range_start", "range_end", "visits_by_day"), lookup, DEFAULT_BROADCAST_BUDGET,
+        known_bytes=lookup_bytes), POPULATION_INT, epoch)
+    stats = approximate_statistics(daily, sizes)
     return report_from_statistics(stats, group_names(places.sparkSession), POPULATION_INT,
                                   display_year).select(*REPORT_COLUMNS)

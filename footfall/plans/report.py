@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import DISPLAY_YEAR, EPOCH, aligned_date, true_year
 from footfall.operators.categories import (
-    POPULATION_INT, SAMPLE_FLOAT, category_names, classify_places, group_names, group_sizes,
-    place_group_lookup,
+    POPULATION_INT, SAMPLE_FLOAT, category_names, classify_places, group_names,
+    place_group_lookup, registry_summary,
 )
 from footfall.operators.expand import attach_group, daily_observations
 from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET
@@ -74,13 +74,13 @@ def visit_report_with_groups(places: DataFrame, patterns: DataFrame,
     spark = places.sparkSession
     classified = classify_places(places)
     lookup = place_group_lookup(classified)
-    sizes = group_sizes(classified)
+    sizes, lookup_bytes = registry_summary(classified)
     if groups is not None:
         lookup = lookup.where(F.col("group_id").isin(groups))
         sizes = sizes.where(F.col("group_id").isin(groups))
     daily = daily_observations(attach_group(patterns.select(
-        "place_id", "range_start", "range_end", "visits_by_day"), lookup, broadcast_budget),
-        profile, epoch)
+        "place_id", "range_start", "range_end", "visits_by_day"), lookup, broadcast_budget,
+        known_bytes=lookup_bytes), profile, epoch)
     stats = padded_statistics(daily, sizes, sample=(profile == SAMPLE_FLOAT))
     return report_from_statistics(stats, group_names(spark, profile), profile, display_year)
 

@@ -33,6 +33,7 @@ from footfall.operators.categories import (
     POPULATION_INT, classify_places, group_names, group_sizes, place_group_lookup,
 )
 from footfall.operators.expand import attach_group, daily_observations, rejected_rows
+from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET, sized_broadcast
 from footfall.operators.padded import (
     median_band, observed_histogram, padded_entries, padded_moments, stddev_from_moments, truncate,
 )
@@ -60,15 +61,18 @@ HIST_SCHEMA = T.StructType([
 
 
 def _registry(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The place lookup (measured once, broadcast to every batch if it fits) and group sizes."""
     classified = classify_places(places)
-    return place_group_lookup(classified), group_sizes(classified)
+    lookup = sized_broadcast(place_group_lookup(classified).persist(), "place_id",
+                             DEFAULT_BROADCAST_BUDGET, bound=classified)
+    return lookup, group_sizes(classified).persist()
 
 
 def daily_store(spark: SparkSession, places: DataFrame, landing: str, store: str,
                 checkpoint: str, fmt: str = "parquet", max_files_per_batch: int | None = 1000,
                 available_now: bool = True) -> StreamingQuery:
     """Append each batch's daily observations to a ``visit_date``-partitioned table."""
-    lookup = _registry(places)[0].persist()
+    lookup = _registry(places)[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         daily = daily_observations(attach_group(batch, lookup), POPULATION_INT, EPOCH)
@@ -119,7 +123,7 @@ def incremental_report(spark: SparkSession, places: DataFrame, landing: str, sta
     sizes come from the fixed registry, so a group-day changes only when its
     own observations change.
     """
-    lookup, sizes = (df.persist() for df in _registry(places))
+    lookup, sizes = _registry(places)
     names = group_names(spark)
     hist_table = f"{state.rstrip('/')}/histogram"
     quarantine_table = f"{state.rstrip('/')}/quarantine"
