@@ -335,9 +335,17 @@ def report_year_overlay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_profile_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Integer and float reports side by side per group, year and date."""
-    return report.profile_comparison(_report_with_groups(spark, folder, POPULATION_INT),
-                                     _report_with_groups(spark, folder, SAMPLE_FLOAT))
+    """Integer and float reports side by side per group, year and date.
+
+    Both reports share one registry summary (group sizes and lookup bound).
+    """
+    from footfall.operators.categories import registry_summary
+
+    places, patterns = _places(spark, folder), _patterns(spark, folder)
+    summary = registry_summary(classify_places(places))
+    return report.profile_comparison(
+        report.visit_report_with_groups(places, patterns, POPULATION_INT, summary=summary),
+        report.visit_report_with_groups(places, patterns, SAMPLE_FLOAT, summary=summary))
 
 
 def report_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

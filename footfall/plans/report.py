@@ -60,21 +60,26 @@ def visit_report_with_groups(places: DataFrame, patterns: DataFrame,
                              profile: str = POPULATION_INT, epoch: dt.date = EPOCH,
                              display_year: int = DISPLAY_YEAR,
                              groups: list[int] | None = None,
-                             broadcast_budget: int | None = DEFAULT_BROADCAST_BUDGET) -> DataFrame:
+                             broadcast_budget: int | None = DEFAULT_BROADCAST_BUDGET,
+                             summary: tuple[DataFrame, int] | None = None) -> DataFrame:
     """The report with its ``group_id`` column kept.
 
     The place lookup is broadcast to the weekly rows when its measured size
     fits ``broadcast_budget``; beyond it the weekly rows are shuffled on
-    ``place_id`` with skew splitting.  ``groups`` restricts the work to some
-    store groups.  The restriction is
+    ``place_id`` with skew splitting.
+
+    ``groups`` restricts the work to some store groups.  The restriction is
     applied to the place lookup, after each place has taken the group of its
     latest matching line, so only those groups' weekly rows are joined,
     expanded and shuffled, and their results equal those of the full report.
+
+    ``summary`` is a :func:`registry_summary` computed already, for callers
+    that build several reports from one registry.
     """
     spark = places.sparkSession
     classified = classify_places(places)
     lookup = place_group_lookup(classified)
-    sizes, lookup_bytes = registry_summary(classified)
+    sizes, lookup_bytes = summary if summary is not None else registry_summary(classified)
     if groups is not None:
         lookup = lookup.where(F.col("group_id").isin(groups))
         sizes = sizes.where(F.col("group_id").isin(groups))
