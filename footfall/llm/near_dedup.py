@@ -8,7 +8,8 @@ sketch, whose exclusive-or with another counts how many samples differ.
 Every node is compared with one earlier member of its buckets, the one whose
 sketch is nearest.  That joins nearly all of a large group at linear cost.
 Where a bucket still holds several components, their members are compared
-across components, so no link between candidates is lost.  A link always rests
+across components, unless shingles that only one of them has rule a link out.
+So no link between candidates is lost.  A link always rests
 on the full sets of both documents.
 """
 
@@ -152,7 +153,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             kept = []
             for a, b in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), _U) for s in (a, b))
+                x, y = a.values.to_numpy(), b.values.to_numpy()
                 if 100 * min(len(x), len(y)) < PERCENT * max(len(x), len(y)):
                     kept.append(False)
                     continue
@@ -170,11 +171,30 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The full sets of the ``wanted`` nodes, from their texts."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text.as_py()).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"])
+            # As signed numbers, and sorted as such.
+            sets = [np.sort(shingles(text.as_py()).view(np.int64)) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
+                                             names=["node", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    return texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(collect, "node long, shingles binary")
+    # The list of nodes grows with the corpus, so it is not for broadcasting.
+    return texts.join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]).mapInArrow(collect, "node long, shingles array<long>")
+
+
+def _reachable(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members that can still have a link to another one, with two counts.
+
+    ``size`` is a node's number of shingles, ``own`` how many of them no other
+    member has.  Those are in no intersection and in every union, which bounds
+    the similarity of two nodes before they are compared.
+    """
+    held = sets.join(members.select("node").distinct(), "node").select("node", F.explode("shingles").alias("shingle"))
+    own = (held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+           .groupBy("node").agg(F.count("*").alias("own")))
+    counts = (sets.select("node", F.size("shingles").alias("size")).join(own, "node", "left")
+              .select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
+              .where(f"100 * (size - own) >= {PERCENT} * size"))
+    return stored(members.join(stored(counts, "shared-shingles"), "node"), "open-members")
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -216,11 +236,15 @@ def near_groups(docs: DataFrame) -> DataFrame:
                                                  F.count("*").alias("parts"))
                           .where("parts > 1").select("bucket", F.col("largest.component").alias("largest")),
                           "open-buckets")
-    apart = stored(member.join(open_buckets, "bucket"), "open-members")
-    small = apart.where("component <> largest").select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    other = apart.select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b"), "largest")
-    across = (small.join(other, "bucket").where("of_a <> of_b and (of_b = largest or a < b)")
-              .select("a", "b").distinct())
+    apart = _reachable(member.join(open_buckets, "bucket"), sets)
+    side = ("node", "component", "size", "own")
+    small = apart.where("component <> largest").select("bucket", *[F.col(c).alias(f"{c}_a") for c in side])
+    other = apart.select("bucket", "largest", *[F.col(c).alias(f"{c}_b") for c in side])
+    across = (small.join(other, "bucket")
+              .where("component_a <> component_b and (component_b = largest or node_a < node_b)")
+              .where(f"100 * least(size_a - own_a, size_b - own_b)"
+                     f" >= {PERCENT} * greatest(size_a + own_b, size_b + own_a)")
+              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     more = stored(_linked(_differing_bits(across, nodes).select("a", "b"), sets), "links-across")
     if not more.isEmpty():
         found = components(links.union(more))
