@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,17 @@ def exact_groups(docs: DataFrame) -> DataFrame:
         (single | (F.col("row") == F.col("last_row"))).alias("kept"), "text_sha256")
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, without all but one of equal texts."""
+    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    keys = ["text_sha256", "id_key"]
+    id_key = F.coalesce("doc_id", F.lit(-2**63)).alias("id_key")
+    kept = exact_groups(docs).where("kept").select("text_sha256", id_key)
+    rows = docs.select("*", F.sha2(lowered, 256).alias("text_sha256"), id_key)
+    # The second step only matters where a row is repeated with its id.
+    return rows.join(kept.hint("merge"), keys, "left_semi").dropDuplicates(keys).select(docs.columns)
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact-duplicate group of every document of the corpus."""
     return exact_groups(documents(spark, sf_dir))

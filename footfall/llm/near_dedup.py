@@ -255,6 +255,12 @@ def near_groups(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == label, F.lit(True)).alias("kept")))
 
 
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, with one document of each component."""
+    kept = near_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate component of every document of the corpus."""
     return near_groups(documents(spark, sf_dir))

@@ -31,7 +31,7 @@ WORDS_AT_ONCE = 1 << 19
 
 # ASCII other than letters and digits ends a word.
 _BREAKS = bytes(32 if i < 48 or 57 < i < 65 or 90 < i < 97 or 122 < i < 128 else i for i in range(256))
-_WORD = re.compile(r"[^\x00-/:-@\[-`{-\x7f]+")
+WORD = re.compile(r"[^\x00-/:-@\[-`{-\x7f]+")
 SCORED_DDL = "doc_id long, score double, spans array<struct<begin: int, end: int>>"
 
 
@@ -195,7 +195,7 @@ def tag(texts: Iterable[str], scores: _WordScores, moves: np.ndarray) -> list[tu
         here = chance[begin:begin + length]
         score, spans = float(here.max(initial=0.0)), []
         if score >= 0.5:
-            found = list(_WORD.finditer(text))
+            found = list(WORD.finditer(text))
             for at in np.flatnonzero(here >= 0.5).tolist() if len(found) == length else []:
                 if spans and at == last + 1:
                     spans[-1]["end"] = found[at].end()
@@ -230,6 +230,31 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCUMENTS) -> di
     return fit(texts, toxic)
 
 
+def tag_batch(texts: pa.Array, scores: _WordScores, moves: np.ndarray) -> list[tuple[float, list[dict]]]:
+    """Score and spans of each text of an Arrow column, a bounded amount of text at a time."""
+    found, held, size = [], [], 0
+    for text in texts:
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size > 4 * WORDS_AT_ONCE:
+            found += tag(held, scores, moves)
+            held, size = [], 0
+    return found + tag(held, scores, moves)
+
+
+def without_toxic(docs: DataFrame, model: dict) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores below one half."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = _WordScores(shared.value)
+        for batch in batches:
+            found = tag_batch(batch.column(at), scores, shared.value["moves"])
+            yield batch.filter(pa.array([score < 0.5 for score, _ in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_documents(docs: DataFrame, model: dict) -> DataFrame:
     """One row per document: doc_id, score (0 to 1) and spans of character offsets.
 
@@ -242,14 +267,7 @@ def score_documents(docs: DataFrame, model: dict) -> DataFrame:
         model = shared.value
         scores = _WordScores(model)
         for batch in batches:
-            found, held, size = [], [], 0
-            for text in batch.column(1):
-                held.append(text.as_py() or "")
-                size += len(held[-1])
-                if size > 4 * WORDS_AT_ONCE:
-                    found += tag(held, scores, model["moves"])
-                    held, size = [], 0
-            found += tag(held, scores, model["moves"])
+            found = tag_batch(batch.column(1), scores, model["moves"])
             span = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x[0] for x in found], pa.float64()), pa.array([x[1] for x in found], span)],
