@@ -29,7 +29,7 @@ from footfall.session import scratch_path
 
 BLOCK_IDS = 1 << 16
 END_ID = b"\0\0\0\0"
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1024
 
 BLOCKS = pa.schema([
     ("shard", pa.int32()), ("block", pa.int64()), ("n_ids", pa.int32()),

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Sequence
+from itertools import accumulate, chain
 
 import numpy as np
 from pyspark import Broadcast
@@ -29,7 +30,7 @@ class WordEncoder:
     ``keep`` words are remembered between calls; later ones are encoded again.
     """
 
-    def __init__(self, encode_words: Callable[[Sequence[str]], list[bytes]], keep: int = 900_000):
+    def __init__(self, encode_words: Callable[[Sequence[str]], list[bytes]], keep: int = 1_500_000):
         self._encode_words = encode_words
         self._keep = keep
         self._known: dict[str, bytes | None] = {}
@@ -108,8 +109,10 @@ def library_encoder(definition: str) -> WordEncoder:
         tokenizer.no_padding()
 
         def encode_words(words: Sequence[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
-            return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+            found = [x.ids for x in tokenizer.encode_batch_fast(list(words), add_special_tokens=False)]
+            flat = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+            ends = [ID_BYTES * n for n in accumulate(map(len, found))]
+            return [flat[begin:end] for begin, end in zip([0, *ends], ends)]
 
         _ENCODERS[key] = WordEncoder(encode_words)
     return _ENCODERS[key]
