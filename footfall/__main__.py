@@ -21,6 +21,7 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.categories import POPULATION_INT, PROFILES, category_names
 from footfall.operators.expand import grouped_patterns, invalid_rows
@@ -28,6 +29,7 @@ from footfall.plans.extract import sample_extract
 from footfall.plans.report import visit_report
 from footfall.session import build_session
 from footfall.sinks.files import path_exists, write_report_folders
+from footfall.sources.archives import archive_pattern_rows, archive_status_counts, read_binary_files
 from footfall.sources.csv_files import read_patterns_csv, read_places_csv
 from footfall.sources.tables import read_places, read_weekly_patterns
 
@@ -36,13 +38,17 @@ class InvalidRowsError(RuntimeError):
     """Weekly rows of grouped places that give no observation."""
 
 
+def _numbered(places: DataFrame) -> DataFrame:
+    """A registry read as text, with its line numbers as numbers: 10 comes after 9."""
+    return places.withColumn("record_no", F.col("record_no").try_cast("bigint"))
+
+
 def load_inputs(spark: SparkSession, places: str, patterns: str, fmt: str) -> tuple[DataFrame, DataFrame]:
     """Registry and weekly rows; ``zip`` reads CSV members of zip deliveries."""
     if fmt == "csv":
-        return read_places_csv(spark, places), read_patterns_csv(spark, patterns)
+        return _numbered(read_places_csv(spark, places)), read_patterns_csv(spark, patterns)
     if fmt == "zip":
-        from footfall.sources.archives import archive_pattern_rows, read_binary_files
-        return read_places_csv(spark, places), archive_pattern_rows(read_binary_files(spark, patterns))
+        return _numbered(read_places_csv(spark, places)), archive_pattern_rows(read_binary_files(spark, patterns))
     return read_places(spark, places), read_weekly_patterns(spark, patterns)
 
 
@@ -98,6 +104,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         skipped = run_report(spark, args.output, args.places, args.patterns, args.profile,
                              args.format, args.skip_invalid)
+        if args.format == "zip":
+            for row in archive_status_counts(read_binary_files(spark, args.patterns)).orderBy("status").collect():
+                print(f"archives {row.status}: {row.archives}", file=sys.stderr)
         if skipped:
             print(f"skipped {skipped} invalid weekly rows of grouped places", file=sys.stderr)
     else:

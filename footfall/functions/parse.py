@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON array of integers: optional white space, no trailing comma, no
-# decimals, exponents or leading zeros.
+# A JSON array of integers: brackets around digits, signs, commas and white space,
+# and nowhere a leading zero, a stray sign, two numbers without a comma or an
+# empty element.  No group repeats, so lists of any length are matched in place.
 _WS = r"[ \t\n\r]*"
-_INT = r"-?(0|[1-9][0-9]*)"
-VISIT_ARRAY_PATTERN = rf"^{_WS}\[{_WS}({_INT}({_WS},{_WS}{_INT})*)?{_WS}\]{_WS}$"
+VISIT_ARRAY_PATTERN = rf"^{_WS}\[[-0-9, \t\n\r]*\]{_WS}$"
+VISIT_ARRAY_FAULT = (rf"(?<![0-9])0[0-9]|-(?![0-9])|[0-9]-|[0-9][ \t\n\r]+[-0-9]"
+                     rf"|,{_WS}[,\]]|\[{_WS},")
 
 # yyyy-MM-ddTHH:mm:ss followed by an offset ±HH:MM or Z.
 ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2}:[0-9]{2}|Z)$"
@@ -34,7 +36,7 @@ def parse_visit_array(text: Column | str) -> Column:
     empty array.  Trailing commas, NULL elements, decimals, parentheses, words
     and empty text give NULL, as does a value outside the BIGINT range.
 
-    The shape is checked with one regular expression; the numbers are then
+    The shape is checked with two regular expressions; the numbers are then
     taken with string functions that stay in generated code (no JSON parser
     per row), and an element that does not fit BIGINT rejects the list.
     """
@@ -47,7 +49,7 @@ def parse_visit_array(text: Column | str) -> Column:
     values = (F.when(body == F.lit(""), F.array().cast("array<bigint>"))
               .when(~body.rlike("[0-9]{19}"), tokens.cast("array<bigint>"))
               .when(long_ok, checked))
-    return F.when(t.rlike(VISIT_ARRAY_PATTERN), values)
+    return F.when(t.rlike(VISIT_ARRAY_PATTERN) & ~t.rlike(VISIT_ARRAY_FAULT), values)
 
 
 def add_visit_array(df, text: str = "visits_by_day", out: str = "visits"):

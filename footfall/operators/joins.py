@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.session import scratch_path
+
 # Budget for a broadcast lookup (bytes as measured below).  Beyond it the join
 # shuffles both sides and adaptive execution splits oversized partitions.
 DEFAULT_BROADCAST_BUDGET = 256 * 1024 * 1024
@@ -38,9 +40,17 @@ def sized_broadcast(lookup: DataFrame, key: str,
     ``known_bytes`` is such a measurement taken already.  ``budget=None``
     skips the measurement and leaves the choice to Spark's own size estimate
     and adaptive execution.
+
+    A lookup beyond the budget is written to the shared scratch folder and read
+    back.  Adaptive execution splits a hot key only where both sides of a join
+    are shuffled for that join, which an aggregate on the same key is not.
     """
     if budget is None:
         return lookup
     size = known_bytes if known_bytes is not None else measured_bytes(
         bound if bound is not None else lookup, key)
-    return F.broadcast(lookup) if size <= budget else lookup
+    if size <= budget:
+        return F.broadcast(lookup)
+    path = scratch_path(lookup.sparkSession, "lookup")
+    lookup.write.parquet(path)
+    return lookup.sparkSession.read.schema(lookup.schema).parquet(path)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 KEYS = ("group_id", "visit_date")
 DEC = "decimal(38,0)"
+SPLIT = 10**9
 
 
 def observed_histogram(daily: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
@@ -67,25 +68,38 @@ def padded_moments(entries: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFram
 
     ``median`` is the exact middle value or mean of the two middle values.
     """
-    v = F.col("visits").cast(DEC)
-    f = F.col("freq").cast(DEC)
     return entries.groupBy(*keys).agg(
         F.sum("freq").alias("n_values"),
         F.percentile(F.col("visits"), F.lit(0.5), F.col("freq")).alias("median"),
-        F.sum(f * v).alias("s1"),
-        F.sum(f * v * v).alias("s2"),
-    )
+        *weighted_sums(F.col("visits"), F.col("freq")))
+
+
+def weighted_sums(value: Column, freq: Column) -> tuple[Column, Column]:
+    """Aggregates ``s1`` and ``s2``: exact sums of the values and of their squares.
+
+    Each value is split into billions and rest, and the parts are summed
+    apart, so that no sum overflows for any BIGINT.
+    """
+    f, low = freq.cast(DEC), (value % F.lit(SPLIT)).cast(DEC)
+    high = ((value - value % F.lit(SPLIT)) / F.lit(SPLIT)).cast(DEC)
+    s1 = F.struct(F.sum(f * high).alias("high"), F.sum(f * low).alias("low"))
+    s2 = F.struct(F.sum(f * high * high).alias("high_high"), F.sum(f * high * low).alias("high_low"),
+                  F.sum(f * low * low).alias("low_low"))
+    return s1.alias("s1"), s2.alias("s2")
 
 
 def stddev_from_moments(n: Column, s1: Column, s2: Column, sample: bool = False) -> Column:
     """Population (÷N) or sample (÷(N−1), NULL when N = 1) deviation.
 
-    ``N·Σx² − (Σx)²`` is formed exactly in DECIMAL before the division.
+    ``N·Σx² − (Σx)²`` is formed exactly in DECIMAL for each pair of parts (see
+    :func:`weighted_sums`); values under a billion have only the last one.
     """
     nd = n.cast(DEC)
-    numerator = (nd * s2 - s1 * s1).cast("double")
+    part = lambda both, a, b: (nd * s2[both] - s1[a] * s1[b]).cast("double")
+    numerator = (part("high_high", "high", "high") * F.lit(float(SPLIT) ** 2)
+                 + part("high_low", "high", "low") * F.lit(2.0 * SPLIT) + part("low_low", "low", "low"))
     denominator = (nd * (nd - 1) if sample else nd * nd).cast("double")
-    return F.sqrt(F.try_divide(numerator, denominator))
+    return F.sqrt(F.try_divide(F.greatest(numerator, F.lit(0.0)), denominator))
 
 
 def median_band(median: Column, sd: Column) -> tuple[Column, Column]:

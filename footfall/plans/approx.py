@@ -27,7 +27,7 @@ from footfall.operators.categories import (
 )
 from footfall.operators.expand import attach_group, daily_observations
 from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET
-from footfall.operators.padded import DEC, stddev_from_moments
+from footfall.operators.padded import stddev_from_moments, weighted_sums
 from footfall.plans.report import REPORT_COLUMNS, report_from_statistics
 
 SKETCH_K = 2000
@@ -36,11 +36,9 @@ GRID_STEPS = 1000
 
 def approximate_statistics(daily: DataFrame, sizes: DataFrame) -> DataFrame:
     """``group_id, visit_date, median, sd`` with a sketch-based median."""
-    v = F.col("visits").cast(DEC)
     agg = daily.groupBy("group_id", "visit_date").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(v).alias("s1"),
-        F.sum(v * v).alias("s2"),
+        *weighted_sums(F.col("visits"), F.lit(1)),
         F.kll_sketch_agg_bigint("visits", SKETCH_K).alias("sketch"))
     agg = agg.join(F.broadcast(sizes), "group_id")
     z = F.greatest(F.col("group_size") - F.col("n"), F.lit(0))

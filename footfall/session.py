@@ -53,7 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     The cluster's ``spark.checkpoint.dir`` wins; then a folder set earlier
     with ``setCheckpointDir``; a fresh local folder is made only when neither
-    exists, which is the case for tests and single-machine runs.
+    exists and the session runs in one process.  On a cluster every executor
+    would write to its own disk, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get(CHECKPOINT_CONF, None)
@@ -62,6 +63,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(configured)
         return configured
     chosen = spark.conf.get(SCRATCH_CONF, None)
+    if not chosen and not sc.getCheckpointDir() and not sc.master.split("[")[0] == "local":
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     if not chosen:
         chosen = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="footfall-ckpt-")
         spark.conf.set(SCRATCH_CONF, chosen)

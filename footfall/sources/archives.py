@@ -4,13 +4,13 @@ Archives arrive as binary files (``path, content``, as the ``binaryFile``
 source or a table of them gives).  Each task opens its archives with the
 standard ``zipfile`` module inside ``mapInPandas`` and emits one row per
 member, or one status row for an archive that is empty or does not open, so
-that unreadable deliveries are counted rather than lost or fatal.  Member
+that unreadable deliveries are counted rather than lost or fatal.  A damaged
+member gives a status row too; the other members of its archive are used.  Member
 text is handed back to Spark line by line and parsed there with the
 quote-aware CSV expression.
 
-Memory per task is bounded by the largest single archive (one is held at a
-time, with its lines until the whole archive has been read, so an archive that
-breaks part-way contributes nothing) and by the Arrow batch size.
+Memory per task is bounded by the largest single archive with its largest
+member (one of each is held at a time) and by the Arrow batch size.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,7 +28,10 @@ from pyspark.sql import functions as F
 from footfall.sources.csv_files import DELIVERED_AT_FIELD, PATTERN_FIELDS, parse_csv_fields
 from footfall.sources.tables import PATTERN_COLUMNS
 
-OK, EMPTY, UNREADABLE = "ok", "empty", "unreadable"
+OK, EMPTY, UNREADABLE, DAMAGED = "ok", "empty", "unreadable", "damaged"
+
+# What opening an archive or reading one of its members can raise.
+ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError, ValueError, LookupError)
 
 MEMBER_SCHEMA = ("archive string, member string, is_dir boolean, size bigint, "
                  "md5 string, status string")
@@ -45,7 +49,15 @@ def _open(content) -> zipfile.ZipFile | None:
         return None
     try:
         return zipfile.ZipFile(io.BytesIO(bytes(content)))
-    except (zipfile.BadZipFile, OSError, ValueError):
+    except ZIP_ERRORS:  # NotImplementedError, for newer formats, is a RuntimeError
+        return None
+
+
+def _read(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bytes | None:
+    """The bytes of a member, or None if just this member is damaged."""
+    try:
+        return archive.read(info)
+    except ZIP_ERRORS:
         return None
 
 
@@ -60,20 +72,14 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if archive is None:
                 out.append((path, None, None, None, None, UNREADABLE))
                 continue
-            try:
-                rows = []
+            with archive:
                 for info in archive.infolist():
-                    if info.is_dir():
-                        rows.append((path, info.filename, True, 0, None, OK))
-                        continue
-                    data = archive.read(info)
-                    rows.append((path, info.filename, False, len(data),
-                                 hashlib.md5(data).hexdigest(), OK))
-                out.extend(rows)
-            except (zipfile.BadZipFile, OSError, EOFError, RuntimeError, ValueError):
-                out.append((path, None, None, None, None, UNREADABLE))
-            finally:
-                archive.close()
+                    data = b"" if info.is_dir() else _read(archive, info)
+                    if data is None:
+                        out.append((path, info.filename, False, None, None, DAMAGED))
+                    else:
+                        digest = None if info.is_dir() else hashlib.md5(data).hexdigest()
+                        out.append((path, info.filename, info.is_dir(), len(data), digest, OK))
             if len(out) >= ROWS_PER_BATCH:
                 yield pd.DataFrame(out, columns=["archive", "member", "is_dir", "size", "md5", "status"])
                 out = []
@@ -94,8 +100,9 @@ def member_scan(archives: DataFrame) -> DataFrame:
 
 
 def archive_status_counts(archives: DataFrame) -> DataFrame:
-    """``status, archives``: how many archives opened, were empty or unreadable."""
-    per_archive = unzip_members(archives).groupBy("archive").agg(F.first("status").alias("status"))
+    """``status, archives``: how many archives opened, hold a damaged member, were empty or unreadable."""
+    worst = F.coalesce(F.max(F.when(F.col("status") != OK, F.col("status"))), F.lit(OK))
+    per_archive = unzip_members(archives).groupBy("archive").agg(worst.alias("status"))
     return per_archive.groupBy("status").agg(F.count(F.lit(1)).alias("archives"))
 
 
@@ -108,24 +115,18 @@ def _csv_lines(suffix: str):
                 archive = _open(content)
                 if archive is None:
                     continue
-                rows = []
-                try:
+                with archive:
                     for info in archive.infolist():
                         if info.is_dir() or not info.filename.endswith(suffix):
                             continue
-                        text = archive.read(info).decode("utf-8", errors="replace")
+                        text = (_read(archive, info) or b"").decode("utf-8", errors="replace")
                         for i, line in enumerate(text.split("\n")):
                             line = line[:-1] if line.endswith("\r") else line
                             if line:
-                                rows.append((path, info.filename, i, line))
-                except (zipfile.BadZipFile, OSError, EOFError, RuntimeError, ValueError):
-                    rows = []  # an archive that breaks part-way gives nothing
-                finally:
-                    archive.close()
-                out.extend(rows)
-                if len(out) >= ROWS_PER_BATCH:
-                    yield pd.DataFrame(out, columns=columns)
-                    out = []
+                                out.append((path, info.filename, i, line))
+                            if len(out) >= ROWS_PER_BATCH:
+                                yield pd.DataFrame(out, columns=columns)
+                                out = []
             if out:
                 yield pd.DataFrame(out, columns=columns)
     return run

@@ -68,6 +68,11 @@ def parse_catalog(text: str | None) -> list[tuple[str, str | None]] | None:
     return [(title, _locator(value)) for title, value in doc]
 
 
+def _valid_text(value: str | None) -> str | None:
+    """``value`` with unpaired surrogates, which no text column can hold, replaced."""
+    return value if value is None else value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
@@ -76,7 +81,7 @@ def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if members is None:
                 out.append((path, None, None, None, False))
                 continue
-            out.extend((path, i, title, locator, True) for i, (title, locator) in enumerate(members))
+            out.extend((path, i, _valid_text(title), _valid_text(locator), True) for i, (title, locator) in enumerate(members))
         yield pd.DataFrame(out, columns=COLUMNS)
 
 

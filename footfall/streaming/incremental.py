@@ -39,7 +39,7 @@ from footfall.operators.padded import (
 )
 from footfall.streaming import snapshots
 from footfall.streaming.ingest import (
-    BATCH_COL, QUARANTINE_COLUMNS, read_batches, read_pattern_stream, run_stream,
+    BATCH_COL, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, read_batches, read_pattern_stream, run_stream,
     write_batch_partition,
 )
 
@@ -76,7 +76,7 @@ def daily_store(spark: SparkSession, places: DataFrame, landing: str, store: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         daily = daily_observations(attach_group(batch, lookup), POPULATION_INT, EPOCH)
-        write_batch_partition(daily, store, batch_id, partition_by=("visit_date",))
+        write_batch_partition(daily, store, batch_id, partition_by=("visit_date",), spread_by="place_id")
 
     stream = read_pattern_stream(spark, landing, fmt, max_files_per_batch)
     return run_stream(stream, handle, checkpoint, available_now=available_now)
@@ -177,4 +177,4 @@ def read_incremental_report(spark: SparkSession, state: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, state: str) -> DataFrame:
-    return read_batches(spark, f"{state.rstrip('/')}/quarantine")
+    return read_batches(spark, f"{state.rstrip('/')}/quarantine", QUARANTINE_SCHEMA)

@@ -19,14 +19,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.parse import add_visit_array, local_start_date, parse_instant
 from footfall.operators.audit import with_rejection
+from footfall.operators.expand import DAYS_PER_WEEK
 from footfall.sources.csv_files import PATTERNS_TEXT_SCHEMA, CSV_OPTIONS, typed_patterns
 from footfall.sources.tables import WEEKLY_PATTERNS_SCHEMA
 
 BATCH_COL = "batch_id"
+NO_FILE_TOO_OLD = "36500d"
 
 TYPED_COLUMNS = ("place_id", "panel", "week_start", "range_start", "range_end", "visits",
                  "feed_file", "delivered_at")
 QUARANTINE_COLUMNS = ("place_id", "feed_file", "delivered_at", "reason", "raw_value")
+TYPED_SCHEMA = ("place_id string, panel string, week_start date, range_start timestamp, range_end timestamp,"
+                " visits array<bigint>, feed_file string, delivered_at timestamp, batch_id bigint")
+QUARANTINE_SCHEMA = ("place_id string, feed_file string, delivered_at timestamp, reason string,"
+                     " raw_value string, batch_id bigint")
 
 
 def read_pattern_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -34,9 +40,10 @@ def read_pattern_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     """Weekly pattern files arriving in ``landing`` as a stream, oldest file first.
 
     ``fmt`` is ``parquet`` (typed deliveries) or ``csv`` (text deliveries with
-    a header per file; counts and times are typed after reading).
+    a header per file; counts and times are typed after reading).  A file is read
+    however old it is: by default Spark skips files much older than the newest.
     """
-    reader = spark.readStream.option("latestFirst", "false")
+    reader = spark.readStream.option("latestFirst", "false").option("maxFileAge", NO_FILE_TOO_OLD)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     if fmt == "parquet":
@@ -60,14 +67,20 @@ def split_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int,
-                          partition_by: tuple[str, ...] = ()) -> None:
+                          partition_by: tuple[str, ...] = (), spread_by: str | None = None) -> None:
     """Append ``df`` as batch ``batch_id``, replacing what an earlier attempt wrote.
 
-    Rows are first clustered by the partition columns so that each partition
-    value of a batch becomes one file rather than one file per task.
+    Rows are first clustered by the partition columns, so that a partition
+    value of a batch becomes a few files rather than one per task.  With
+    ``spread_by`` each value is dealt into as many pieces as the session's
+    shuffle width allows for a week of values, so a large batch of few values
+    still has all tasks writing.
     """
     if partition_by:
-        df = df.repartition(*partition_by)
+        width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = max(1, width // DAYS_PER_WEEK)
+        spread = [F.pmod(F.hash(spread_by), F.lit(pieces))] if spread_by and pieces > 1 else []
+        df = df.repartition(*partition_by, *spread)
     (df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, BATCH_COL).parquet(path))
@@ -103,6 +116,9 @@ def ingest_patterns(spark: SparkSession, landing: str, typed_table: str, quarant
     return run_stream(stream, handle, checkpoint, available_now=available_now)
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """A batch-partitioned table without its bookkeeping column."""
-    return spark.read.parquet(table).drop(BATCH_COL)
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """A batch-partitioned table without its bookkeeping column.
+
+    The declared ``schema`` makes a table without any row readable as well.
+    """
+    return spark.read.schema(schema).parquet(table).drop(BATCH_COL)

@@ -53,8 +53,8 @@ def test_ingest_and_daily_store_keep_every_row_once(spark):
         land(spark, rows, landing, name)
         ingest.ingest_patterns(spark, landing, typed, bad, ck1, max_files_per_batch=1)
         incremental.daily_store(spark, places, landing, store, ck2, max_files_per_batch=1)
-    assert ingest.read_batches(spark, typed).count() == 5
-    assert ingest.read_batches(spark, bad).count() == 2
+    assert ingest.read_batches(spark, typed, ingest.TYPED_SCHEMA).count() == 5
+    assert ingest.read_batches(spark, bad, ingest.QUARANTINE_SCHEMA).count() == 2
     days = incremental.read_daily_store(spark, store)
     assert days.count() == 7 * 4
     assert {r.visit_date for r in days.collect()} >= {dt.date(2019, 3, 4), dt.date(2019, 3, 17)}
@@ -94,8 +94,8 @@ def test_replayed_batches_count_once(spark):
     got = sorted(tuple(r) for r in incremental.read_incremental_report(spark, state).collect())
     want = sorted(tuple(r) for r in visit_report(places, make_patterns(spark, WAVE_1 + WAVE_2)).collect())
     assert got == want
-    assert ingest.read_batches(spark, typed).count() == 5
-    assert ingest.read_batches(spark, bad).count() == 2
+    assert ingest.read_batches(spark, typed, ingest.TYPED_SCHEMA).count() == 5
+    assert ingest.read_batches(spark, bad, ingest.QUARANTINE_SCHEMA).count() == 2
     assert incremental.read_daily_store(spark, store).count() == 7 * 4
 
 
@@ -115,8 +115,8 @@ def test_csv_deliveries_stream(spark):
         with open(os.path.join(landing, f"delivery-{j}.csv"), "w") as fh:
             fh.write("\n".join([PATTERN_HEADER, ",".join(good), ",".join(broken)]) + "\n")
     ingest.ingest_patterns(spark, landing, typed, bad, ckpt, fmt="csv")
-    rows = ingest.read_batches(spark, typed).collect()
+    rows = ingest.read_batches(spark, typed, ingest.TYPED_SCHEMA).collect()
     assert sorted(r.place_id for r in rows) == ["p0", "p1"]
     assert all(r.visits == [1, 2, 3] and r.week_start == dt.date(2019, 3, 4) for r in rows)
     assert rows[0].delivered_at is not None
-    assert [r.reason for r in ingest.read_batches(spark, bad).collect()] == ["visits", "visits"]
+    assert [r.reason for r in ingest.read_batches(spark, bad, ingest.QUARANTINE_SCHEMA).collect()] == ["visits", "visits"]
