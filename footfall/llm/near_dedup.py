@@ -8,8 +8,8 @@ sketch, whose exclusive-or with another counts how many samples differ.
 Every node is compared with one earlier member of its buckets, the one whose
 sketch is nearest.  That joins nearly all of a large group at linear cost.
 Where a bucket still holds several components, their members are compared
-across components, unless shingles that only one of them has rule a link out.
-So no link between candidates is lost.  A link always rests
+across components by odd sketches of the whole sets, which bound the difference
+of two sets from below.  So no link between candidates is lost.  A link always rests
 on the full sets of both documents.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.components import components
@@ -33,6 +33,7 @@ PERCENT = 85
 BANDS, BAND_ROWS = 22, 6
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
+PARITY_BITS = 1024
 AT_ONCE = 1 << 13
 
 _U = np.uint64
@@ -95,10 +96,12 @@ def samples(found: np.ndarray) -> np.ndarray:
     return least
 
 
-def odd_sketch(least: np.ndarray) -> np.ndarray:
-    """The parity bitmap of the samples, as 64-bit numbers."""
-    bit = mix(least + _SALTS) % _U(SKETCH_BITS)
-    odd = np.bincount(bit.astype(np.int64), minlength=SKETCH_BITS) & 1
+def odd_sketch(members: np.ndarray, bits: int) -> np.ndarray:
+    """The parity bitmap of a set of numbers, as 64-bit numbers.
+
+    Two such bitmaps never differ in more bits than the sets do in members.
+    """
+    odd = np.bincount((mix(members) % _U(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -127,7 +130,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 if len(found):
                     least = samples(found)
                     rows.append((doc_id, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                                 band_keys(least), odd_sketch(least)))
+                                 band_keys(least), odd_sketch(least + _SALTS, SKETCH_BITS)))
                 else:
                     rows.append((doc_id, 0, None, None, None))
             kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
@@ -138,13 +141,16 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, SIGNED_DDL)
 
 
+def differing(x: str, y: str) -> Column:
+    """In how many bits the sketches in two columns differ."""
+    return F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+
+
 def _differing_bits(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sketches allow a link, with the bits that differ."""
     side = nodes.select("node", "sketch")
     both = (pairs.join(side.toDF("a", "sketch_a"), "a").join(side.toDF("b", "sketch_b"), "b"))
-    bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                       F.lit(0), lambda total, n: total + n)
-    return both.select("a", "b", bits.alias("bits")).where(F.col("bits") <= most_differing_bits())
+    return both.select("a", "b", differing("sketch_a", "sketch_b").alias("bits")).where(F.col("bits") <= most_differing_bits())
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -163,38 +169,25 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 kept.append(100 * common >= PERCENT * (len(union) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    side = sets.select("node", "shingles")
+    return (pairs.join(side.toDF("a", "set_a"), "a").join(side.toDF("b", "set_b"), "b")
             .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The full sets of the ``wanted`` nodes, from their texts."""
+    """The full sets of the ``wanted`` nodes, from their texts, and their odd sketches."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # As signed numbers, and sorted as such.
             sets = [np.sort(shingles(text.as_py()).view(np.int64)) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
-                                             names=["node", "shingles"])
+            parity = [odd_sketch(found.view(_U), PARITY_BITS) for found in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(column, pa.list_(pa.int64())) for column in (sets, parity))],
+                names=["node", "shingles", "parity"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
     # The list of nodes grows with the corpus, so it is not for broadcasting.
-    return texts.join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]).mapInArrow(collect, "node long, shingles array<long>")
-
-
-def _reachable(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The members that can still have a link to another one, with two counts.
-
-    ``size`` is a node's number of shingles, ``own`` how many of them no other
-    member has.  Those are in no intersection and in every union, which bounds
-    the similarity of two nodes before they are compared.
-    """
-    held = sets.join(members.select("node").distinct(), "node").select("node", F.explode("shingles").alias("shingle"))
-    own = (held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-           .groupBy("node").agg(F.count("*").alias("own")))
-    counts = (sets.select("node", F.size("shingles").alias("size")).join(own, "node", "left")
-              .select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
-              .where(f"100 * (size - own) >= {PERCENT} * size"))
-    return stored(members.join(stored(counts, "shared-shingles"), "node"), "open-members")
+    return texts.join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]).mapInArrow(collect, "node long, shingles array<long>, parity array<long>")
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -236,16 +229,18 @@ def near_groups(docs: DataFrame) -> DataFrame:
                                                  F.count("*").alias("parts"))
                           .where("parts > 1").select("bucket", F.col("largest.component").alias("largest")),
                           "open-buckets")
-    apart = _reachable(member.join(open_buckets, "bucket"), sets)
-    side = ("node", "component", "size", "own")
+    apart = stored(member.join(open_buckets, "bucket")
+                   .join(sets.select("node", F.size("shingles").alias("size"), "parity"), "node"), "open-members")
+    side = ("node", "component", "size", "parity")
     small = apart.where("component <> largest").select("bucket", *[F.col(c).alias(f"{c}_a") for c in side])
-    other = apart.select("bucket", "largest", *[F.col(c).alias(f"{c}_b") for c in side])
-    across = (small.join(other, "bucket")
-              .where("component_a <> component_b and (component_b = largest or node_a < node_b)")
-              .where(f"100 * least(size_a - own_a, size_b - own_b)"
-                     f" >= {PERCENT} * greatest(size_a + own_b, size_b + own_a)")
+    other = apart.select(F.col("bucket").alias("same"), "largest", *[F.col(c).alias(f"{c}_b") for c in side])
+    # Linked sets differ in at most this share of their joint size, and their
+    # sketches in no more: the test is part of the join and loses no link.
+    near = differing("parity_a", "parity_b") * (100 + PERCENT) <= (F.col("size_a") + F.col("size_b")) * (100 - PERCENT)
+    apart_yet = F.expr("component_a <> component_b and (component_b = largest or node_a < node_b)")
+    across = (small.join(other, (F.col("bucket") == F.col("same")) & apart_yet & near)
               .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    more = stored(_linked(_differing_bits(across, nodes).select("a", "b"), sets), "links-across")
+    more = stored(_linked(across, sets), "links-across")
     if not more.isEmpty():
         found = components(links.union(more))
 
