@@ -24,9 +24,9 @@ from footfall.llm.near_dedup import band_keys, samples, shingles
 from footfall.llm.store import documents
 
 # The fit reads at most this many documents of each class.
-TRAIN_DOCUMENTS = 1000
+TRAIN_DOCUMENTS = 800
 STEPS = 40
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 WORDS_AT_ONCE = 1 << 19
 
 # ASCII other than letters and digits ends a word.

@@ -30,7 +30,7 @@ class WordEncoder:
     ``keep`` words are remembered between calls; later ones are encoded again.
     """
 
-    def __init__(self, encode_words: Callable[[Sequence[str]], list[bytes]], keep: int = 1_500_000):
+    def __init__(self, encode_words: Callable[[Sequence[str]], list[bytes]], keep: int = 800_000):
         self._encode_words = encode_words
         self._keep = keep
         self._known: dict[str, bytes | None] = {}
