@@ -229,17 +229,21 @@ def near_groups(docs: DataFrame) -> DataFrame:
                                                  F.count("*").alias("parts"))
                           .where("parts > 1").select("bucket", F.col("largest.component").alias("largest")),
                           "open-buckets")
-    apart = stored(member.join(open_buckets, "bucket")
+    open_members = member.join(open_buckets, "bucket")
+    meets = open_members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))  # at most one per band
+    apart = stored(open_members.join(meets, "node")
                    .join(sets.select("node", F.size("shingles").alias("size"), "parity"), "node"), "open-members")
-    side = ("node", "component", "size", "parity")
+    side = ("node", "component", "size", "parity", "buckets")
     small = apart.where("component <> largest").select("bucket", *[F.col(c).alias(f"{c}_a") for c in side])
     other = apart.select(F.col("bucket").alias("same"), "largest", *[F.col(c).alias(f"{c}_b") for c in side])
     # Linked sets differ in at most this share of their joint size, and their
     # sketches in no more: the test is part of the join and loses no link.
     near = differing("parity_a", "parity_b") * (100 + PERCENT) <= (F.col("size_a") + F.col("size_b")) * (100 - PERCENT)
     apart_yet = F.expr("component_a <> component_b and (component_b = largest or node_a < node_b)")
-    across = (small.join(other, (F.col("bucket") == F.col("same")) & apart_yet & near)
-              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    # A pair that meets in several buckets is taken in the first of them only.
+    once = F.array_min(F.array_intersect("buckets_a", "buckets_b")) == F.col("bucket")
+    across = (small.join(other, (F.col("bucket") == F.col("same")) & apart_yet & near & once)
+              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
     more = stored(_linked(across, sets), "links-across")
     if not more.isEmpty():
         found = components(links.union(more))
