@@ -29,6 +29,8 @@ CAPACITY = 2048
 GROUP_PIECES = 4000
 ROUNDS = 3
 GROWTH = 4
+# Packing follows other work in the same workers, so it remembers fewer words.
+KEPT_WORDS = 400_000
 
 PIECES_DDL = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED_DDL = PIECES_DDL + ", bin long, offset long, filled boolean, bins long, bound long"
@@ -42,7 +44,7 @@ def piece_table(docs: DataFrame, tokenizer: str | None = None, capacity: int = C
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(definition.value)
+        encoder = library_encoder(definition.value, KEPT_WORDS)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part, rows = batch.slice(at, TEXTS_AT_ONCE), []

@@ -27,7 +27,7 @@ from footfall.llm.store import documents
 TRAIN_DOCUMENTS = 800
 STEPS = 40
 KNOWN_WORDS = 250_000
-WORDS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 17
 
 # ASCII other than letters and digits ends a word.
 _BREAKS = bytes(32 if i < 48 or 57 < i < 65 or 90 < i < 97 or 122 < i < 128 else i for i in range(256))

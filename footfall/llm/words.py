@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_BYTES = 4
+KEPT_WORDS = 800_000
 
 # Before a space that a visible character follows: a cut that is right in any text.
 _SAFE_CUT = re.compile(r"(?= \S)")
@@ -30,7 +31,7 @@ class WordEncoder:
     ``keep`` words are remembered between calls; later ones are encoded again.
     """
 
-    def __init__(self, encode_words: Callable[[Sequence[str]], list[bytes]], keep: int = 800_000):
+    def __init__(self, encode_words: Callable[[Sequence[str]], list[bytes]], keep: int = KEPT_WORDS):
         self._encode_words = encode_words
         self._keep = keep
         self._known: dict[str, bytes | None] = {}
@@ -94,12 +95,12 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
+_ENCODERS: dict[tuple[int, int], WordEncoder] = {}
 
 
-def library_encoder(definition: str) -> WordEncoder:
-    """This worker's encoder on the tokenizers library, made once per definition."""
-    key = hash(definition)
+def library_encoder(definition: str, keep: int = KEPT_WORDS) -> WordEncoder:
+    """This worker's encoder on the tokenizers library, made once per definition and memory size."""
+    key = hash(definition), keep
     if key not in _ENCODERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -114,5 +115,5 @@ def library_encoder(definition: str) -> WordEncoder:
             ends = [ID_BYTES * n for n in accumulate(map(len, found))]
             return [flat[begin:end] for begin, end in zip([0, *ends], ends)]
 
-        _ENCODERS[key] = WordEncoder(encode_words)
+        _ENCODERS[key] = WordEncoder(encode_words, keep)
     return _ENCODERS[key]
