@@ -33,3 +33,19 @@ def quote_csv_field(value: Column | str) -> Column:
 def render_csv_line(*cols: Column | str) -> Column:
     """A quote-aware CSV line of the values, as a CSV writer would produce."""
     return F.concat_ws(",", *[quote_csv_field(c) for c in cols])
+
+
+def plain_decimal(value: Column) -> Column:
+    """A double as text without an exponent that reads back as the same double.
+
+    Spark writes 12345678.0 as ``1.2345678E7``; here the point moves instead.
+    """
+    text = value.cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", "")
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    whole = F.rpad(digits, power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~text.contains("E"), text).when(power > 0, large).otherwise(small)

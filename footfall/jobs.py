@@ -335,17 +335,8 @@ def report_year_overlay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_profile_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Integer and float reports side by side per group, year and date.
-
-    Both reports share one registry summary (group sizes and lookup bound).
-    """
-    from footfall.operators.categories import registry_summary
-
-    places, patterns = _places(spark, folder), _patterns(spark, folder)
-    summary = registry_summary(classify_places(places))
-    return report.profile_comparison(
-        report.visit_report_with_groups(places, patterns, POPULATION_INT, summary=summary),
-        report.visit_report_with_groups(places, patterns, SAMPLE_FLOAT, summary=summary))
+    """Integer and float reports side by side per group, year and date."""
+    return report.profile_comparison(_places(spark, folder), _patterns(spark, folder))
 
 
 def report_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,6 +380,19 @@ def report_folder_export(spark: SparkSession, folder: str, prefix: str | None =
     return export_report_folders(visit_report_population_int(spark, folder), out)
 
 
+def visit_report_sample_float_folders(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    """Write the float report as nine category folders, in plain decimals, and read them back.
+
+    Without ``prefix`` the folders go to a new path under the shared
+    checkpoint folder.
+    """
+    from footfall.plans.extract import export_report_folders
+    from footfall.session import scratch_path
+
+    out = prefix or scratch_path(spark, "report-folders")
+    return export_report_folders(visit_report_sample_float(spark, folder), out, SAMPLE_FLOAT)
+
+
 # Archives and catalogs ------------------------------------------------------------------
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:

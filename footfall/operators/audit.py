@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.parse import add_visit_array, local_start_date, parse_instant
 from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET, sized_broadcast
+from footfall.session import scratch_path
 
 PATTERN_KEY = ("place_id", "panel")
 
@@ -47,11 +48,17 @@ def unmatched_places(patterns: DataFrame, places: DataFrame) -> DataFrame:
 def duplicate_rows(patterns: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (NULL equal to NULL) with 2+ copies.
 
-    Grouping keys treat NULLs as equal, which is the wanted equality.  The
-    group key is all columns, so no single key dominates the shuffle.
+    Only row hashes are counted over the whole table.  Rows whose hash repeats
+    are then compared in full, so the result is exact.  Grouping keys treat
+    NULLs as equal, which is the wanted equality.
     """
-    cols = patterns.columns
-    return (patterns.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    spark, cols = patterns.sparkSession, patterns.columns
+    hashed = patterns.select("*", F.xxhash64(*cols).alias("row_hash"))
+    path = scratch_path(spark, "repeated-rows")
+    hashed.groupBy("row_hash").count().where("count > 1").select("row_hash").write.parquet(path)
+    repeated = sized_broadcast(spark.read.schema("row_hash long").parquet(path), "row_hash")
+    return (hashed.join(repeated, "row_hash", "left_semi")
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("place_id", "panel", "range_start", "feed_file", "delivered_at", "copies"))
 

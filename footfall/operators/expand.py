@@ -84,6 +84,20 @@ def with_spans(rows: DataFrame, profile: str = POPULATION_INT) -> DataFrame:
     return out.drop("_k")
 
 
+def with_both_spans(rows: DataFrame) -> DataFrame:
+    """Spans that cover the days of both profiles, the fields parsed once.
+
+    A day counts for a profile when it lies before ``population_end`` or
+    ``sample_end``.
+    """
+    covered = F.coalesce(inclusive_day_count(parse_instant("range_start"), parse_instant("range_end")), F.lit(0))
+    sample_days = F.when(F.col("valid"), F.greatest(F.least(F.size("visits"), covered), F.lit(0))).otherwise(F.lit(0))
+    spans = with_spans(rows, POPULATION_INT).withColumn("sample_days", sample_days)
+    return (spans.withColumn("population_end", F.date_add("start_date", F.col("n_days")))
+            .withColumn("sample_end", F.date_add("start_date", F.col("sample_days")))
+            .withColumn("n_days", F.greatest("n_days", "sample_days")).drop("sample_days"))
+
+
 def invalid_rows(rows: DataFrame, profile: str = POPULATION_INT) -> DataFrame:
     """Rows that give no observation because a field does not parse."""
     return with_spans(rows, profile).where(~F.col("valid"))

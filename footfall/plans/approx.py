@@ -7,8 +7,8 @@ hub place's rows never meet in one buffer).  The silent stores are added
 analytically: with ``z`` zeros in front of the ``n`` sorted observations, the
 padded median at rank ``ceil(N / 2)`` is 0 when that rank falls among the
 zeros, and otherwise the sketch's quantile at observation rank
-``(rank − z) / n``, rounded down to a grid of step 0.001 (quantile ranks must be
-constants, so the sketch is read once at every grid point).  With ``k = 2000``
+``(rank − z) / n``, rounded down to a grid of step 0.0025 (quantile ranks must be
+constants, so the sketch is read once at every grid point).  With ``k = 1000``
 the sketch's rank error plus the grid step stay inside the 1% of ``N`` ranks
 allowed, and groups smaller than ``k`` are kept exactly.  The deviation is exact
 because zeros add nothing to the sums.
@@ -30,8 +30,8 @@ from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET
 from footfall.operators.padded import stddev_from_moments, weighted_sums
 from footfall.plans.report import REPORT_COLUMNS, report_from_statistics
 
-SKETCH_K = 2000
-GRID_STEPS = 1000
+SKETCH_K = 1000
+GRID_STEPS = 400
 
 
 def approximate_statistics(daily: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DISPLAY_YEAR, EPOCH, aligned_date, true_year
@@ -31,9 +31,11 @@ from footfall.operators.categories import (
     POPULATION_INT, SAMPLE_FLOAT, category_names, classify_places, group_names,
     place_group_lookup, registry_summary,
 )
-from footfall.operators.expand import attach_group, daily_observations
+from footfall.operators.expand import attach_group, daily_observations, explode_daily, with_both_spans
 from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET
-from footfall.operators.padded import median_band, padded_statistics, truncate
+from footfall.operators.padded import (
+    median_band, padded_entries, padded_moments, padded_statistics, stddev_from_moments, truncate,
+)
 
 REPORT_COLUMNS = ("category", "year", "date", "median", "low", "high")
 REPORT_HEADER = "year,date,median,low,high"
@@ -60,8 +62,7 @@ def visit_report_with_groups(places: DataFrame, patterns: DataFrame,
                              profile: str = POPULATION_INT, epoch: dt.date = EPOCH,
                              display_year: int = DISPLAY_YEAR,
                              groups: list[int] | None = None,
-                             broadcast_budget: int | None = DEFAULT_BROADCAST_BUDGET,
-                             summary: tuple[DataFrame, int] | None = None) -> DataFrame:
+                             broadcast_budget: int | None = DEFAULT_BROADCAST_BUDGET) -> DataFrame:
     """The report with its ``group_id`` column kept.
 
     The place lookup is broadcast to the weekly rows when its measured size
@@ -72,14 +73,11 @@ def visit_report_with_groups(places: DataFrame, patterns: DataFrame,
     applied to the place lookup, after each place has taken the group of its
     latest matching line, so only those groups' weekly rows are joined,
     expanded and shuffled, and their results equal those of the full report.
-
-    ``summary`` is a :func:`registry_summary` computed already, for callers
-    that build several reports from one registry.
     """
     spark = places.sparkSession
     classified = classify_places(places)
     lookup = place_group_lookup(classified)
-    sizes, lookup_bytes = summary if summary is not None else registry_summary(classified)
+    sizes, lookup_bytes = registry_summary(classified)
     if groups is not None:
         lookup = lookup.where(F.col("group_id").isin(groups))
         sizes = sizes.where(F.col("group_id").isin(groups))
@@ -128,15 +126,43 @@ def year_overlay(report: DataFrame, years: tuple[int, ...] = (2019, 2020, 2021))
                     *[F.col(str(y)).alias(f"median_{y}") for y in years]))
 
 
-def profile_comparison(pop_report: DataFrame, samp_report: DataFrame) -> DataFrame:
-    """Both profiles side by side per ``group_id, year, date`` (full outer join)."""
-    pop = pop_report.select("group_id", "year", "date",
-                            F.col("median").alias("pop_median"), F.col("low").alias("pop_low"),
-                            F.col("high").alias("pop_high"))
-    samp = samp_report.select("group_id", "year", "date",
-                              F.col("median").alias("samp_median"), F.col("low").alias("samp_low"),
-                              F.col("high").alias("samp_high"))
-    return pop.join(samp, ["group_id", "year", "date"], "full_outer")
+def profile_comparison(places: DataFrame, patterns: DataFrame, epoch: dt.date = EPOCH,
+                       display_year: int = DISPLAY_YEAR) -> DataFrame:
+    """Both profiles side by side per ``group_id, year, date``.
+
+    Weekly rows are joined, parsed and expanded once.  The histogram counts
+    each value for either profile, and the statistics treat the profile as one
+    more key.  A day that only one profile covers has NULLs for the other.
+    """
+    classified = classify_places(places)
+    sizes, lookup_bytes = registry_summary(classified)
+    grouped = attach_group(patterns.select("place_id", "range_start", "range_end", "visits_by_day"),
+                           place_group_lookup(classified), DEFAULT_BROADCAST_BUDGET, known_bytes=lookup_bytes)
+    daily = explode_daily(with_both_spans(grouped), epoch, keep=("group_id", "population_end", "sample_end"))
+    counts = daily.groupBy("group_id", "visit_date", "visits").agg(
+        F.count_if(F.col("visit_date") < F.col("population_end")).alias(POPULATION_INT),
+        F.count_if(F.col("visit_date") < F.col("sample_end")).alias(SAMPLE_FLOAT))
+    by_profile = F.create_map(F.lit(POPULATION_INT), POPULATION_INT, F.lit(SAMPLE_FLOAT), SAMPLE_FLOAT)
+    hist = counts.select("group_id", "visit_date", "visits",
+                         F.explode(by_profile).alias("profile", "freq")).where("freq > 0")
+    keys = ("profile", "group_id", "visit_date")
+    moments = padded_moments(padded_entries(hist, sizes, keys), keys)
+    deviation = [stddev_from_moments(F.col("n_values"), F.col("s1"), F.col("s2"), sample) for sample in (False, True)]
+    stats = moments.select(*keys, "median", F.when(F.col("profile") == POPULATION_INT, deviation[0])
+                           .otherwise(deviation[1]).alias("sd"))
+    low, high = median_band(F.col("median"), F.col("sd"))
+    stats = stats.select(*keys, "median", low.alias("low"), high.alias("high"))
+
+    def of(profile: str, name: str) -> Column:
+        return F.max(F.when(F.col("profile") == profile, F.col(name)))
+
+    names = ("median", "low", "high")
+    both = stats.groupBy("group_id", "visit_date").agg(
+        *[truncate(of(POPULATION_INT, name)).alias(f"pop_{name}") for name in names],
+        *[of(SAMPLE_FLOAT, name).alias(f"samp_{name}") for name in names])
+    return both.select("group_id", true_year("visit_date").alias("year"),
+                       aligned_date("visit_date", display_year).alias("date"),
+                       *[f"{side}_{name}" for side in ("pop", "samp") for name in names])
 
 
 def report_csv_lines(spark: SparkSession, report_with_groups: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.functions.text import plain_decimal
 from footfall.plans.report import REPORT_HEADER
 from footfall.session import ensure_checkpoint_dir
 
@@ -42,18 +43,21 @@ def write_report_folders(report: DataFrame, prefix: str, categories: list[str])
     The report holds at most one row per category and day, so it is
     checkpointed once (to the shared checkpoint folder) and each category is
     written from that small table as one sorted part file.  A category without
-    rows still gets a header-only file.  Fails if ``prefix`` exists.
+    rows still gets a header-only file.  Doubles are written as plain decimals.
+    Fails if ``prefix`` exists.
     """
     spark = report.sparkSession
     if path_exists(spark, prefix):
         raise FileExistsError(f"output path already exists: {prefix}")
     ensure_checkpoint_dir(spark)
     stable = report.select("category", "year", "date", "median", "low", "high").checkpoint(eager=True)
+    columns = [plain_decimal(F.col(name)).alias(name) if kind == "double" else F.col(name)
+               for name, kind in stable.dtypes if name != "category"]
     written = []
     for category in categories:
         out = f"{prefix.rstrip('/')}/{category}"
-        (stable.where(F.col("category") == F.lit(category)).drop("category")
-         .repartition(1).sortWithinPartitions("year", "date")
+        (stable.where(F.col("category") == F.lit(category))
+         .repartition(1).sortWithinPartitions("year", "date").select(*columns)
          .write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(out))
         written.append(out)
     return written
