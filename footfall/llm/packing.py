@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from footfall.llm.store import documents, stored
 from footfall.llm.token_files import END_ID, TEXTS_AT_ONCE
-from footfall.llm.words import ID_BYTES, library_encoder, share_tokenizer
+from footfall.llm.words import ID_BYTES, new_encoder, share_tokenizer
 
 CAPACITY = 2048
 GROUP_PIECES = 4000
 ROUNDS = 3
 GROWTH = 4
-# Packing follows other work in the same workers, so it remembers fewer words.
+# Packing follows other work in the same workers: it remembers fewer words, and only within a task.
 KEPT_WORDS = 400_000
 
 PIECES_DDL = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -44,7 +44,7 @@ def piece_table(docs: DataFrame, tokenizer: str | None = None, capacity: int = C
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(definition.value, KEPT_WORDS)
+        encoder = new_encoder(definition.value, KEPT_WORDS)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part, rows = batch.slice(at, TEXTS_AT_ONCE), []

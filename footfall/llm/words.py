@@ -95,25 +95,30 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-_ENCODERS: dict[tuple[int, int], WordEncoder] = {}
+def new_encoder(definition: str, keep: int = KEPT_WORDS) -> WordEncoder:
+    """An encoder on the tokenizers library; its memory of words goes when it does."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-def library_encoder(definition: str, keep: int = KEPT_WORDS) -> WordEncoder:
-    """This worker's encoder on the tokenizers library, made once per definition and memory size."""
-    key = hash(definition), keep
-    if key not in _ENCODERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    def encode_words(words: Sequence[str]) -> list[bytes]:
+        found = [x.ids for x in tokenizer.encode_batch_fast(list(words), add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        ends = [ID_BYTES * n for n in accumulate(map(len, found))]
+        return [flat[begin:end] for begin, end in zip([0, *ends], ends)]
+
+    return WordEncoder(encode_words, keep)
 
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
 
-        def encode_words(words: Sequence[str]) -> list[bytes]:
-            found = [x.ids for x in tokenizer.encode_batch_fast(list(words), add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-            ends = [ID_BYTES * n for n in accumulate(map(len, found))]
-            return [flat[begin:end] for begin, end in zip([0, *ends], ends)]
+_ENCODERS: dict[int, WordEncoder] = {}
 
-        _ENCODERS[key] = WordEncoder(encode_words, keep)
+
+def library_encoder(definition: str) -> WordEncoder:
+    """This worker's lasting encoder, made once per definition."""
+    key = hash(definition)
+    if key not in _ENCODERS:
+        _ENCODERS[key] = new_encoder(definition)
     return _ENCODERS[key]
