@@ -25,7 +25,7 @@ from footfall.operators.padded import (
     day_sizes, median_band, observed_histogram, padded_entries, padded_histogram, padded_moments,
     stddev_from_moments, truncate,
 )
-from footfall.plans import approx, report
+from footfall.plans import approx, report, trends
 from footfall.sources.tables import (
     read_image_boxes, read_places, read_weekly_patterns, table_path,
 )
@@ -457,3 +457,32 @@ def report_silent_share(spark: SparkSession, folder: str) -> DataFrame:
                     D.aligned_date("visit_date").alias("date"),
                     F.col("group_size").alias("stores"), F.col("n").alias("observations"),
                     silent.alias("silent"), (silent / padded).alias("silent_share")))
+
+
+# Changes over time ------------------------------------------------------------------------
+
+def current_place_weeks(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the weekly rows into the table of current place weeks and read it back.
+
+    Merging the same rows into an existing ``table`` again changes nothing.
+    Without ``table`` it goes to a new path under the shared checkpoint folder.
+    """
+    from footfall.session import scratch_path
+    from footfall.streaming.place_weeks import merge_place_weeks, read_place_weeks
+
+    target = table or scratch_path(spark, "place-weeks")
+    merge_place_weeks(spark, _patterns(spark, folder), target)
+    return read_place_weeks(spark, target)
+
+
+def same_store_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per category and week against the same stores a year earlier."""
+    from footfall.streaming.place_weeks import newest, usable_weeks, with_counts
+
+    return trends.same_store_change(_places(spark, folder),
+                                    with_counts(newest(usable_weeks(_patterns(spark, folder)))))
+
+
+def hourly_visit_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """At which hours of the week each category is visited, year by year."""
+    return trends.hourly_visit_profile(_places(spark, folder), _patterns(spark, folder))
