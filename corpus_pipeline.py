@@ -29,8 +29,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of near duplicates."""
-    return near_dedup.without_near_copies(docs)
+    """Keep one of each group of near duplicates, from a similarity of 0.8 on."""
+    return near_dedup.without_near_copies(docs, 80)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +30,14 @@ from footfall.llm.store import documents, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-# A pair at the threshold misses all bands with a chance of 3 in 100,000.
-BANDS, BAND_ROWS = 22, 6
-SAMPLES = BANDS * BAND_ROWS
+BAND_ROWS = 6
+# The chance that a pair at the threshold shares no band.
+MISSED = 3e-5
 SKETCH_BITS = 512
 PARITY_BITS = 1024
 AT_ONCE = 1 << 13
 
 _U = np.uint64
-_random = np.random.default_rng(20)
-_MULTIPLIERS = _random.integers(0, 2**63, (SAMPLES, 1), dtype=_U) * _U(2) + _U(1)
-_SALTS = _random.integers(0, 2**63, SAMPLES, dtype=_U) * _U(2) + _U(1)
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -88,11 +86,24 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(out)
 
 
-def samples(found: np.ndarray) -> np.ndarray:
+def sample_count(percent: int = PERCENT) -> int:
+    """How many samples put a pair at the threshold into a common band, but for MISSED."""
+    alike = min((percent / 100) ** BAND_ROWS, 0.99)
+    return BAND_ROWS * math.ceil(math.log(MISSED) / math.log1p(-alike))
+
+
+@cache
+def _orders(count: int) -> np.ndarray:
+    """A multiplier and a salt for each of ``count`` samples."""
+    return np.random.default_rng(20).integers(0, 2**63, (2, count), dtype=_U) * _U(2) + _U(1)
+
+
+def samples(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """The MinHash samples of a set: the least shingle under each of many orders."""
-    least = np.full(SAMPLES, 2**64 - 1, _U)
+    multipliers = _orders(sample_count(percent))[0][:, None]
+    least = np.full(len(multipliers), 2**64 - 1, _U)
     for at in range(0, len(found), AT_ONCE):
-        np.minimum(least, (found[None, at:at + AT_ONCE] * _MULTIPLIERS).min(axis=1), out=least)
+        np.minimum(least, (found[None, at:at + AT_ONCE] * multipliers).min(axis=1), out=least)
     return least
 
 
@@ -107,7 +118,7 @@ def odd_sketch(members: np.ndarray, bits: int) -> np.ndarray:
 
 def band_keys(least: np.ndarray) -> np.ndarray:
     """One bucket key for each band of samples."""
-    return mix((mix(least) * _SALTS).reshape(BANDS, BAND_ROWS).sum(axis=1)).view(np.int64)
+    return mix((mix(least) * _orders(len(least))[1]).reshape(-1, BAND_ROWS).sum(axis=1)).view(np.int64)
 
 
 def most_differing_bits(percent: int = PERCENT) -> int:
@@ -116,11 +127,11 @@ def most_differing_bits(percent: int = PERCENT) -> int:
     Each differing sample flips at most two bits; the number of differing
     samples is taken six deviations above its mean at the threshold.
     """
-    same = percent / 100
-    return math.ceil(2 * (SAMPLES * (1 - same) + 6 * math.sqrt(SAMPLES * same * (1 - same))))
+    same, count = percent / 100, sample_count(percent)
+    return math.ceil(2 * (count * (1 - same) + 6 * math.sqrt(count * same * (1 - same))))
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Set size, set digest, bucket keys and odd sketch of every document."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,9 +139,9 @@ def signatures(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = shingles(text.as_py())
                 if len(found):
-                    least = samples(found)
+                    least = samples(found, percent)
                     rows.append((doc_id, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                                 band_keys(least), odd_sketch(least + _SALTS, SKETCH_BITS)))
+                                 band_keys(least), odd_sketch(least + _orders(len(least))[1], SKETCH_BITS)))
                 else:
                     rows.append((doc_id, 0, None, None, None))
             kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
@@ -146,27 +157,27 @@ def differing(x: str, y: str) -> Column:
     return F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
 
 
-def _differing_bits(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _differing_bits(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sketches allow a link, with the bits that differ."""
     side = nodes.select("node", "sketch")
     both = (pairs.join(side.toDF("a", "sketch_a"), "a").join(side.toDF("b", "sketch_b"), "b"))
-    return both.select("a", "b", differing("sketch_a", "sketch_b").alias("bits")).where(F.col("bits") <= most_differing_bits())
+    return both.select("a", "b", differing("sketch_a", "sketch_b").alias("bits")).where(F.col("bits") <= most_differing_bits(percent))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for a, b in zip(batch.column(2), batch.column(3)):
                 x, y = a.values.to_numpy(), b.values.to_numpy()
-                if 100 * min(len(x), len(y)) < PERCENT * max(len(x), len(y)):
+                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
                     kept.append(False)
                     continue
                 union = np.concatenate([x, y])
                 union.sort(kind="stable")
                 common = np.count_nonzero(union[1:] == union[:-1])
-                kept.append(100 * common >= PERCENT * (len(union) - common))
+                kept.append(100 * common >= percent * (len(union) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     side = sets.select("node", "shingles")
@@ -190,8 +201,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]).mapInArrow(collect, "node long, shingles array<long>, parity array<long>")
 
 
-def near_groups(docs: DataFrame) -> DataFrame:
-    """Connect documents whose shingle sets reach a Jaccard similarity of 0.85.
+def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Connect documents whose shingle sets reach a Jaccard similarity of ``percent`` in 100.
 
     Columns: doc_id, n_shingles, component_id (the smallest doc_id reachable
     through links), kept (doc_id = component_id).  Documents without words are
@@ -199,7 +210,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     the same component.  A row without doc_id is kept and has no component.
     An empty table gives no rows; other columns of ``docs`` are ignored.
     """
-    signed = stored(signatures(docs), "signatures")
+    signed = stored(signatures(docs, percent), "signatures")
     # Equal sets first: a text that fills a third of the corpus is one node after this.
     groups = stored(signed.where("set_id is not null and doc_id is not null").groupBy("set_id")
                     .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
@@ -216,9 +227,9 @@ def near_groups(docs: DataFrame) -> DataFrame:
     sets = stored(_shingle_sets(docs, shared.select("node").distinct()), "shingle-sets")
 
     pairs = shared.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    nearest = (_differing_bits(pairs, nodes).groupBy("a").agg(F.min(F.struct("bits", "b")).alias("best"))
+    nearest = (_differing_bits(pairs, nodes, percent).groupBy("a").agg(F.min(F.struct("bits", "b")).alias("best"))
                .select("a", "best.b"))
-    links = stored(_linked(nearest, sets), "links")
+    links = stored(_linked(nearest, sets, percent), "links")
     found = components(links)
 
     # Buckets that hold several components: compare all but the largest with the rest.
@@ -238,13 +249,13 @@ def near_groups(docs: DataFrame) -> DataFrame:
     other = apart.select(F.col("bucket").alias("same"), "largest", *[F.col(c).alias(f"{c}_b") for c in side])
     # Linked sets differ in at most this share of their joint size, and their
     # sketches in no more: the test is part of the join and loses no link.
-    near = differing("parity_a", "parity_b") * (100 + PERCENT) <= (F.col("size_a") + F.col("size_b")) * (100 - PERCENT)
+    near = differing("parity_a", "parity_b") * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
     apart_yet = F.expr("component_a <> component_b and (component_b = largest or node_a < node_b)")
     # A pair that meets in several buckets is taken in the first of them only.
     once = F.array_min(F.array_intersect("buckets_a", "buckets_b")) == F.col("bucket")
     across = (small.join(other, (F.col("bucket") == F.col("same")) & apart_yet & near & once)
               .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
-    more = stored(_linked(across, sets), "links-across")
+    more = stored(_linked(across, sets, percent), "links-across")
     if not more.isEmpty():
         found = components(links.union(more))
 
@@ -254,12 +265,12 @@ def near_groups(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == label, F.lit(True)).alias("kept")))
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs``, all columns, with one document of each component."""
-    kept = near_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
+    kept = near_groups(docs, percent).where("kept").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate component of every document of the corpus."""
-    return near_groups(documents(spark, sf_dir))
+    return near_groups(documents(spark, sf_dir), 85)

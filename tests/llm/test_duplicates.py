@@ -50,7 +50,7 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
-def brute_components(rows):
+def brute_components(rows, percent=85):
     sets = {doc_id: shingle_set(text) for doc_id, text in rows}
     root = {doc_id: doc_id for doc_id in sets}
 
@@ -62,7 +62,7 @@ def brute_components(rows):
     ids = sorted(sets)
     for i, a in enumerate(ids):
         for b in ids[:i]:
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
     return {(doc_id, len(sets[doc_id]), find(doc_id), find(doc_id) == doc_id) for doc_id in ids}
@@ -78,8 +78,16 @@ def test_near_groups_equal_brute_force(spark, tables):
             rows.append((1000 + 100 * chain + random.randrange(4) + 4 * step, " ".join(words)))
             words[random.randrange(len(words))] = f"new{step}"
     rows = list({doc_id: (doc_id, text) for doc_id, text in rows}.values())
-    got = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_dedup.near_groups(docs).collect()
     assert {tuple(r) for r in got} == brute_components(rows) and len(got) == len(rows)
+    assert {tuple(r) for r in near_dedup.near_groups(docs, 80).collect()} == brute_components(rows, 80)
+
+
+def test_bands_miss_few_pairs_at_any_threshold():
+    for percent in (70, 80, 85, 90):
+        bands = near_dedup.sample_count(percent) // near_dedup.BAND_ROWS
+        assert (1 - (percent / 100) ** near_dedup.BAND_ROWS) ** bands <= near_dedup.MISSED
 
 
 def test_near_groups_of_odd_rows(spark):

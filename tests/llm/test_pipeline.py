@@ -18,3 +18,13 @@ def test_every_stage_keeps_a_part_of_the_rows(spark, tables):
     assert docs.groupBy("text").count().where("count > 1").isEmpty()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_near_copies_from_four_fifths_on_are_dropped(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = words[:30] + ["new"] + words[31:60] + ["new"] + words[61:]  # 86 of 106 shingles in common
+    more = changed[:15] + ["more"] + changed[16:]  # 81 of 111 with the first text
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    apart = spark.createDataFrame([(1, " ".join(words)), (3, " ".join(more))], "doc_id long, text string")
+    assert corpus_pipeline.drop_near_copies(spark, apart, "").count() == 2
