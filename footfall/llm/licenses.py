@@ -4,13 +4,20 @@ Words that occur once in both the text and the template are sure anchors.  The
 longest sequence of anchors in the same order in both splits the two into gaps,
 which are aligned the same way.  The share of template words aligned is the
 coverage; a notice with changed names or added words still reaches most of it.
+
+Licences often differ in a single word, so a template marks its telling words in
+braces: the name, the version, terms such as NC or SA.  Each marked run must stand
+unbroken in the text.  Where several templates match one place, the one with the
+most aligned words is kept.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +29,92 @@ from footfall.llm.toxicity import WORD, split_words
 
 LEAST_COVERAGE = 0.8
 
-# Standard notices by licence identifier.
+# Standard notices by licence identifier.  One without a version is for notices
+# that state none, or one that is not listed.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "MIT": ["Released under the MIT License",
+    "MIT": ["Released under the {MIT License}",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
             " associated documentation files, to deal in the Software without restriction"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the"
-                " GNU General Public License as published by the Free Software Foundation"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"
             " provided that the following conditions are met"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License}, {v. 2.0}"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+}
+# Names after "licensed under the".
+NAMES = {
+    "MIT": ["{MIT License}"],
+    "ISC": ["{ISC License}"],
+    "Zlib": ["{zlib License}"],
+    "BSD": ["{BSD License}"],
+    "BSD-2-Clause": ["{BSD 2-Clause} License", "{2-Clause BSD} License"],
+    "BSD-3-Clause": ["{BSD 3-Clause} License", "{3-Clause BSD} License"],
+    "BSL-1.0": ["{Boost Software License}, {Version 1.0}"],
+    "Artistic-1.0": ["{Artistic License 1.0}"],
+    "Artistic-2.0": ["{Artistic License 2.0}"],
+}
+# Names of licences with versions.
+VERSIONED = {
+    "Apache": ("Apache License", ["1.1", "2.0"]),
+    "MPL": ("Mozilla Public License", ["1.1", "2.0"]),
+    "EPL": ("Eclipse Public License", ["1.0", "2.0"]),
+    "GPL": ("GNU General Public License", ["1.0", "2.0", "3.0"]),
+    "LGPL": ("GNU Lesser General Public License", ["2.1", "3.0"]),
+    "AGPL": ("GNU Affero General Public License", ["3.0"]),
+    "GFDL": ("GNU Free Documentation License", ["1.2", "1.3"]),
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+LEADS = ("Licensed under", "Released under", "This work is licensed under")
 FOUND_DDL = "doc_id long, notices array<struct<license: string, coverage: double, begin: int, end: int>>"
 
 
+def standard_templates() -> list[tuple[str, str]]:
+    """Licence identifier and text of every template: notices in all wordings, and full texts."""
+    out = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
+    named = [(name, f"the {text}") for name, texts in NAMES.items() for text in texts]
+    ids = [name for name in NAMES if name != "BSD"]
+    for short, (name, versions) in VERSIONED.items():
+        named.append((short, f"the {{{name}}}"))
+        grant = ("This program is free software: you can redistribute it and/or modify it under the terms of the"
+                 f" {{{name}}} as published by the Free Software Foundation")
+        if name.startswith("GNU"):
+            out.append((short, grant))
+            named.append((short, f"the {{{short}}}"))
+        for version in versions:
+            full = f"{short}-{version}"
+            ids.append(full)
+            for number in {version, version.removesuffix(".0")}:
+                named += [(full, f"the {{{name}}}, {{version {number}}}"), (full, f"the {{{name} {number}}}"),
+                          (full, f"the {{{name} v{number}}}"), (full, f"{{version {number}}} of the {{{name}}}"),
+                          (full, f"the {{{short}v{number}}}"), (full, f"the {{{short} {number}}}")]
+                out.append((full, f"{grant}, either {{version {number}}} of the License"))
+    named.append(("LGPL-2.0", "the {GNU Library General Public License}, {version 2}"))
+    for terms, name in CREATIVE_COMMONS.items():
+        for version in ("", "1.0", "2.0", "2.5", "3.0", "4.0"):
+            full = f"CC-{terms}-{version}".rstrip("-")
+            named += [(full, f"{{CC {terms} {version}}}"), (full, f"a {{Creative Commons {name} {version}}}")]
+            ids.append(full)
+    named += [("CC0-1.0", "{CC0}"), ("CC0-1.0", "{CC0 1.0}")]
+    out += [(name, f"{lead} {text}") for name, text in named for lead in LEADS]
+    out += [(name, f"{lead} {{{name}}}") for name in [*ids, "CC0-1.0"] for lead in ("SPDX-License-Identifier:", *LEADS)]
+    texts = (files(__package__) / "license_texts").iterdir()
+    return out + [(text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in sorted(texts, key=lambda t: t.name)]
+
+
+def telling_runs(template: str) -> list[tuple[int, int]]:
+    """First and last word of every run in braces."""
+    runs, at = [], 0
+    for i, part in enumerate(re.split("[{}]", template)):
+        size = len(split_words(part))
+        if i % 2:
+            runs.append((at, at + size - 1))
+        at += size
+    return runs
+
+
 def longest_rising(values: Sequence[int]) -> list[int]:
     """Positions of a longest rising subsequence, by patience sorting."""
     tops, ends, before = [], [], []
@@ -79,9 +156,12 @@ def align(text: Sequence[bytes], template: Sequence[bytes]) -> list[tuple[int, i
     return sorted(pairs)
 
 
-def notices(words: Sequence[bytes], template: Sequence[bytes], least: float = LEAST_COVERAGE) -> list[tuple[float, int, int]]:
+def notices(words: Sequence[bytes], template: Sequence[bytes], runs: Sequence[tuple[int, int]] = (),
+            least: float = LEAST_COVERAGE) -> list[tuple[float, int, int]]:
     """Coverage, first and last word of every place where ``template`` stands in ``words``.
 
+    Each of the ``runs`` (first and last word in the template) must stand there unbroken.
+
     Only stretches with enough of the template's words can reach the coverage;
     the densest is aligned first, and what it took is not looked at again.
     """
@@ -99,42 +179,58 @@ def notices(words: Sequence[bytes], template: Sequence[bytes], least: float = LE
         if dense[start] < need:
             break
         pairs = align(words[start:start + width], template)
-        if len(pairs) >= need:
+        place = {b: a for a, b in pairs}
+        unbroken = all(place.get(b) == place.get(begin, -1) + b - begin
+                       for begin, end in runs for b in range(begin, end + 1))
+        if len(pairs) >= need and unbroken:
             first, last = start + pairs[0][0], start + pairs[-1][0]
             out.append((len(pairs) / size, first, last))
             words[first:last + 1] = [b""] * (last + 1 - first)
             dense = None
         else:
-            tried[start], dense[start] = True, 0
+            # A start nearby aligns hardly more words.
+            near = max(0, int(need - len(pairs)) // 2)
+            tried[max(0, start - near):start + near + 1] = True
+            dense[tried] = 0
     return sorted(out, key=lambda notice: notice[1])
 
 
 def find_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None) -> DataFrame:
     """Licence notices of every document: one row each, with a list of finds.
 
-    A find has the licence, its coverage and the character range.  Null and
-    empty texts have none.  Repeated rows are searched alike; other columns of
-    ``docs`` are ignored.
+    A find has the licence, its coverage and the character range; finds do not
+    overlap.  Null and empty texts have none.  Repeated rows are searched alike;
+    other columns of ``docs`` are ignored.
     """
-    cut = [(name, split_words(text)) for name, texts in (templates or TEMPLATES).items() for text in texts]
+    chosen = standard_templates() if templates is None else [(name, text) for name, texts in templates.items() for text in texts]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [(name, template, Counter(template)) for name, template in cut]
+        known = []
+        for name, text in chosen:
+            template, runs = split_words(text), telling_runs(text)
+            telling = frozenset(word for begin, end in runs for word in template[begin:end + 1])
+            known.append((name, template, runs, telling, Counter(template)))
         for batch in batches:
             found = []
             for text in batch.column(1):
                 text = text.as_py() or ""
-                words, here, places = split_words(text), [], None
+                words, matches = split_words(text), []
                 present = set(words)
-                for name, template, counts in known:
+                for name, template, runs, telling, counts in known:
+                    need = LEAST_COVERAGE * len(template)
                     # No alignment covers more than the template words that occur at all.
-                    if sum(n for word, n in counts.items() if word in present) < LEAST_COVERAGE * len(template):
+                    if (not telling <= present or len(words) < need
+                            or sum(n for word, n in counts.items() if word in present) < need):
                         continue
-                    for coverage, first, last in notices(words, template):
-                        places = places or [m.span() for m in WORD.finditer(text)]
-                        here.append({"license": name, "coverage": coverage,
-                                     "begin": places[first][0], "end": places[last][1]})
-                found.append(here)
+                    matches += [(coverage * len(template), coverage, name, first, last)
+                                for coverage, first, last in notices(words, template, runs)]
+                best = []
+                for match in sorted(matches, key=lambda m: (-round(m[0]), -m[1], m[2])):
+                    if all(match[4] < other[3] or other[4] < match[3] for other in best):
+                        best.append(match)
+                places = [m.span() for m in WORD.finditer(text)] if best else []
+                found.append([{"license": name, "coverage": coverage, "begin": places[first][0], "end": places[last][1]}
+                              for _, coverage, name, first, last in sorted(best, key=lambda m: m[3])])
             kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()),
                                        ("begin", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], names=["doc_id", "notices"])

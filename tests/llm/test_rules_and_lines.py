@@ -127,3 +127,26 @@ def test_notices_are_found_with_changes_and_repeats(spark, tables):
                      for name, mark in marks.items() if mark in r.text}
     assert licenses.find_notices(odd_documents(spark)).count() == odd_documents(spark).count()
     assert licenses.find_notices(no_documents(spark)).count() == 0
+
+
+def test_licences_are_told_apart_by_name_version_and_terms(spark):
+    full = {name: text for name, text in licenses.standard_templates()}  # the last of a name is its full text
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General"
+           " Public License as published by the Free Software Foundation; either version {} of the License")
+    cases = {
+        "Released under the BSD License": "BSD", "Licensed under the Mozilla Public License, Version 2.0": "MPL-2.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Released under the ISC License": "ISC", "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "CC-BY-SA-3.0",
+        "Licensed under CC0 1.0": "CC0-1.0", "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        gnu.format("", 2): "GPL-2.0", gnu.format("", 3): "GPL-3.0", gnu.format("Lesser ", 2.1): "LGPL-2.1",
+        gnu.format("Affero ", 3): "AGPL-3.0",
+        **{full[name]: name for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0",
+                                         "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0")},
+    }
+    # Made-up documents around the notices.
+    docs = spark.createDataFrame([(i, f"A fox jumps. {text}. The end.") for i, text in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: [n.license for n in r.notices] for r in licenses.find_notices(docs).collect()}
+    assert got == {i: [name] for i, name in enumerate(cases.values())}
