@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from footfall.llm.store import documents, stored
 
 SITES = 8
-LEAST_CHARS = 20
 # log2 of the sketch's registers: an estimate is off by 1.6 % in the mean.
 REGISTERS = 12
 NEAR = 0.08
 
 
 def line_key(line: Column) -> Column:
-    """The hash of a line without the blanks around it; null for one that is short."""
-    bare = F.trim(line)
-    return F.when(F.length(bare) >= LEAST_CHARS, F.xxhash64(bare))
+    """The hash of a line without the blanks around it; null for one without a letter or digit."""
+    return F.when(line.rlike(r"[\p{L}\p{N}]"), F.xxhash64(F.trim(line)))
 
 
 def boilerplate_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:
@@ -52,7 +50,8 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
     """Every document without its boilerplate lines.
 
     Columns: doc_id, text, removed_lines.  Lines are compared without the
-    blanks around them and need 20 characters.  A null text stays null.
+    blanks around them; one without a letter or digit, such as a rule or an
+    empty line, always stays.  A null text stays null.
     Repeated rows are cleaned alike; other columns of ``docs`` are ignored.
     """
     boilerplate = boilerplate_lines(docs, sites)

@@ -1,6 +1,7 @@
 """Quality cascade, boilerplate lines and licence notices against plain versions."""
 
 import re
+import unicodedata
 from collections import Counter, defaultdict
 
 from hypothesis import given, settings
@@ -68,7 +69,7 @@ def test_lines_of_many_sites_are_cut(spark):
     rows = []
     for site in range(9):  # made-up pages
         for page in range(3):
-            lines = [f"own text of page {page} on site {site}", f"  {footer} ", "short"]
+            lines = [f"own text of page {page} on site {site}", f"  {footer} ", "Menu", "", "* * *"]
             lines += [near] * (site < 7) + [local] * (site == 0)
             rows.append((10 * site + page, "\n".join(lines), f"site{site}"))
     rows += [(100, None, "site1"), (101, "", None), (102, footer, None), (5000, footer, "x")] + [rows[0]]
@@ -76,7 +77,7 @@ def test_lines_of_many_sites_are_cut(spark):
     got = Counter(tuple(r) for r in line_dedup.remove_boilerplate(docs).collect())
     expected = Counter()
     for doc_id, text, _ in rows:
-        kept = text and [line for line in text.split("\n") if line.strip() != footer]
+        kept = text and [line for line in text.split("\n") if line.strip() not in (footer, "Menu")]
         expected[doc_id, text if text is None else "\n".join(kept or []), len((text or "").split("\n")) - len(kept or [""]) if text != footer else 1] += 1
     assert got == expected
 
@@ -87,7 +88,7 @@ def test_lines_equal_exact_counts(spark, tables):
         spread = defaultdict(set)
         for r in docs.where("text is not null and source is not null").collect():
             for line in r.text.split("\n"):
-                if len(line.strip(" ")) >= line_dedup.LEAST_CHARS:
+                if any(unicodedata.category(c)[0] in "LN" for c in line):
                     spread[line.strip(" ")].add(r.source)
         assert line_dedup.boilerplate_lines(docs, sites).count() == sum(len(s) >= sites for s in spread.values())
     assert line_dedup.remove_boilerplate(odd_documents(spark)).count() == odd_documents(spark).count()
