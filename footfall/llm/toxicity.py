@@ -24,7 +24,7 @@ from footfall.llm.near_dedup import band_keys, samples, shingles
 from footfall.llm.store import documents
 
 # The fit reads at most this many documents of each class.
-TRAIN_DOCUMENTS = 800
+TRAIN_DOCUMENTS = 1000
 STEPS = 40
 KNOWN_WORDS = 250_000
 WORDS_AT_ONCE = 1 << 17
@@ -97,6 +97,20 @@ def marginals(weights: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tupl
     return both[:, 1] / both.sum(axis=1), pair.sum(axis=0)
 
 
+def marginals_in_parts(weights: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``marginals``, for a bounded number of tokens at a time.
+
+    The parts begin where documents do, so nothing passes between them.
+    """
+    begins = np.flatnonzero(first)
+    cuts = begins[np.unique(begins // WORDS_AT_ONCE, return_index=True)[1]].tolist()
+    chance, seen = np.empty(len(weights)), np.zeros((2, 2))
+    for begin, end in zip(cuts, [*cuts[1:], len(weights)]):
+        chance[begin:end], pairs = marginals(weights[begin:end], first[begin:end], moves)
+        seen += pairs
+    return chance, seen
+
+
 def telling_parts(texts: list[list[bytes]], toxic: list[int]) -> set[str]:
     """Word parts found in toxic documents more often than chance allows.
 
@@ -128,7 +142,8 @@ def telling_parts(texts: list[list[bytes]], toxic: list[int]) -> set[str]:
 
 def fit(texts: list[str], toxic: list[int]) -> dict:
     """Learn the field from whole documents and their labels."""
-    cut = [split_words(text) for text in texts]
+    same: dict[bytes, bytes] = {}  # one object for all equal words
+    cut = [[same.setdefault(word, word) for word in split_words(text)] for text in texts]
     telling = telling_parts(cut, toxic)
     words = sorted(set().union(*cut))
     number = {word: i for i, word in enumerate(words)}
@@ -152,7 +167,7 @@ def fit(texts: list[str], toxic: list[int]) -> dict:
     speed, push = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, STEPS + 1):
         score = np.bincount(word_of, state[part_of], len(words)) + state[-5]
-        chance, moves = marginals(score[tokens], first, state[-4:].reshape(2, 2))
+        chance, moves = marginals_in_parts(score[tokens], first, state[-4:].reshape(2, 2))
         missing = np.bincount(tokens, tags - chance, len(words))
         slope = np.concatenate([np.bincount(part_of, missing[word_of], len(names)), [missing.sum()],
                                 (seen_moves - moves).ravel()]) - 0.01 * state

@@ -66,3 +66,20 @@ def test_odd_rows_and_missing_labels(spark):
     got = toxicity.score_documents(docs, model).collect()
     assert len(got) == docs.count() and all(r.score < 0.5 and r.spans == [] for r in got)
     assert toxicity.score_documents(no_documents(spark), model).count() == 0
+
+
+def test_parts_give_the_same_marginals(monkeypatch):
+    random = np.random.default_rng(1)
+    weights, first, moves = random.normal(size=500), random.random(500) < 0.1, random.normal(size=(2, 2))
+    first[0] = True
+    monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", 60)
+    for got, expected in zip(toxicity.marginals_in_parts(weights, first, moves), toxicity.marginals(weights, first, moves)):
+        assert np.allclose(got, expected)
+
+
+def test_a_thousand_documents_of_each_class_are_read(spark, monkeypatch):
+    # Made-up texts without a common word.
+    docs = spark.range(2800).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 8), i -> concat('w', id, 'x', i))) as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (len(texts), sum(toxic)))
+    assert toxicity.train(docs, labels) == (2000, 1000)
