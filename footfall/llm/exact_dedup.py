@@ -2,7 +2,7 @@
 
 A text is cut where its own bytes say so, which makes equal texts (and equal
 passages) fall into equal chunks.  A chunk's identifier is 128 bits of its
-SHA-256: 64 to find it and 64 to verify that two finds are the same chunk.  The ordered list of
+SHA-256; chunks with equal identifiers are taken as equal.  The ordered list of
 identifiers, the recipe, stands for the text from then on.  Only recipes are
 shuffled, 16 bytes for some thousand bytes of text, so long documents are read
 once and never moved.
