@@ -1,14 +1,14 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-First all words are counted, then neighbouring pairs of frequent words.  A phrase is
-no more frequent than any pair in it, so texts are cut wherever a pair is rare.  What
-remains goes into one index per share of the texts (:mod:`footfall.llm.word_index`),
-which lists every phrase with its count and its neighbours; counts are then added up
-over all shares.
-
-Frequent words and pairs are told by bitmaps of a fixed size.  Where two hashes fall
-on one bit, a rare pair passes for a frequent one, which costs time and changes no
-result.
+First all words are counted, then the pairs and triples of frequent words.  A phrase
+is no more frequent than any pair or triple in it, so texts are cut wherever a pair is
+rare.  What remains goes into one index per share of the texts
+(:mod:`footfall.llm.word_index`), which lists the phrases without rare triples, with
+their counts and neighbours; counts are then added up over all shares.
+
+Frequent words, pairs and triples are told by bitmaps of a fixed size.  Where two
+hashes fall on one bit, a rare one passes for a frequent one, which costs time and
+changes no result.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +42,9 @@ RANK_PARTS = 64
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 _U = np.uint64
 
-WORDS_DDL = "lang string, phrase string, key long, n long"
-PAIRS_DDL = "key long, n long"
+WORDS_DDL = "lang string, phrase string, n long"
+GROUPS_DDL = "key long, n long"
+HASH_SEED = 42  # of Spark's xxhash64
 PHRASES_DDL = "lang string, phrase string, words int, n long, before long, after long"
 
 
@@ -75,30 +76,26 @@ def word_codes(text: bytes) -> tuple[np.ndarray, pa.Array]:
 
 
 def word_keys(words: pa.Array, lang: str) -> np.ndarray:
-    """A 64-bit hash of each word in its language."""
-    if not len(words):
-        return np.empty(0, _U)
-    hashed = pd.util.hash_array(np.array([lang, *words.to_pylist()], object), categorize=False)
-    return mix(hashed[1:] + mix(hashed[:1]))
+    """Spark's xxhash64(lang, word) of each word."""
+    seed = xxhash.xxh64_intdigest(lang, HASH_SEED)
+    return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words.to_pylist()), _U, len(words))
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each pair of word hashes."""
+    """A 64-bit hash of each pair of hashes."""
     return mix(left * _U(3) + right)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``lang, phrase, key, n``: every word with its hash and count."""
+    """``lang, phrase, n``: every word with its count."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in texts_by_language(batches):
             codes, words = word_codes(text)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(words), pa.string()), words.cast(pa.string()),
-                 pa.array(word_keys(words, lang).view(np.int64)),
-                 pa.array(np.bincount(codes, minlength=len(words) + 1)[1:])], names=["lang", "phrase", "key", "n"])
+                 pa.array(np.bincount(codes, minlength=len(words) + 1)[1:])], names=["lang", "phrase", "n"])
 
-    found = texts.mapInArrow(count, WORDS_DDL)
-    return found.groupBy("lang", "phrase").agg(F.first("key").alias("key"), F.sum("n").alias("n"))
+    return texts.mapInArrow(count, WORDS_DDL).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
@@ -118,23 +115,25 @@ def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> _U(3)] >> (bit & _U(7)).astype(np.uint8)) & 1 == 1
 
 
-def pair_counts(texts: DataFrame, frequent_words: np.ndarray) -> DataFrame:
-    """``key, n``: every pair of neighbouring frequent words, by hash, with its count."""
+def pair_and_triple_counts(texts: DataFrame, frequent_words: np.ndarray) -> DataFrame:
+    """``key, n``: every two and three frequent words in a row, by hash, with their count."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent_words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in texts_by_language(batches):
             codes, words = word_codes(text)
             keys = np.concatenate([np.zeros(1, _U), word_keys(words, lang)])
-            codes[~passes(shared.value, keys)[codes]] = 0
-            left, right = codes[:-1], codes[1:]
-            both = (left > 0) & (right > 0)
-            pairs, n = np.unique(left[both] * len(keys) + right[both], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pair_keys(keys[pairs // len(keys)], keys[pairs % len(keys)]).view(np.int64)), pa.array(n)],
-                names=["key", "n"])
+            frequent = passes(shared.value, keys)
+            frequent[0] = False
+            here = frequent[codes]
+            two = here[:-1] & here[1:]
+            pairs = pair_keys(keys[codes[:-1]], keys[codes[1:]])
+            three = two[:-1] & here[2:]
+            triples = pair_keys(pairs[:-1][three], keys[codes[2:][three]])
+            found, n = np.unique(np.concatenate([pairs[two], triples]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    return texts.mapInArrow(count, PAIRS_DDL).groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, GROUPS_DDL).groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def without_rare_pairs(codes: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -164,11 +163,19 @@ class Shard:
         self._keys.append(keys[used[ids[used] > known]])
         self._parts.append(ids[codes])
 
-    def rows(self, lang: str) -> Iterator[pa.RecordBatch]:
-        """Every phrase of two words or more."""
-        names, keys = pa.array(["", *self._ids], pa.string()), np.concatenate(self._keys).view(np.int64)
-        near = lambda ids: pa.array(keys[ids], mask=ids == 0)
-        for found in WordIndex(np.concatenate([np.append(part, 0) for part in self._parts])).phrases(LONGEST):
+    def rows(self, lang: str, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Every phrase of two words or more whose triples are ``frequent``."""
+        names, keys = pa.array(["", *self._ids], pa.string()), np.concatenate(self._keys)
+        near = lambda ids: pa.array(keys[ids].view(np.int64), mask=ids == 0)
+
+        def wanted(phrases: np.ndarray) -> np.ndarray:
+            if phrases.shape[1] < 3:
+                return np.full(len(phrases), True)
+            first, second, third = keys[phrases[:, :3]].T
+            return passes(frequent, pair_keys(pair_keys(first, second), third))
+
+        index = WordIndex(np.concatenate([np.append(part, 0) for part in self._parts]))
+        for found in index.phrases(LONGEST, wanted):
             length = found.words.shape[1]
             if length > 1:
                 phrase = pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in found.words.T), " ")
@@ -178,16 +185,16 @@ class Shard:
                     names=["lang", "phrase", "words", "n", "before", "after"])
 
 
-def phrase_counts(texts: DataFrame, frequent_words: np.ndarray, frequent_pairs: np.ndarray) -> DataFrame:
+def phrase_counts(texts: DataFrame, frequent_words: np.ndarray, frequent_groups: np.ndarray) -> DataFrame:
     """The phrases of two to LONGEST words in each share of the texts.
 
     Columns: lang, phrase, words, n, and the hash of the word that always stands
     ``before`` or ``after`` the phrase, null if there is no such word.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((frequent_words, frequent_pairs))
+    shared = texts.sparkSession.sparkContext.broadcast((frequent_words, frequent_groups))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent_words, frequent_pairs = shared.value
+        frequent_words, frequent_groups = shared.value
         shards: defaultdict[str, Shard] = defaultdict(Shard)
         size = 0
         for lang, text in texts_by_language(batches):
@@ -196,18 +203,18 @@ def phrase_counts(texts: DataFrame, frequent_words: np.ndarray, frequent_pairs:
             codes[~passes(frequent_words, keys)[codes]] = 0
             left, right = codes[:-1], codes[1:]
             linked = (left > 0) & (right > 0)
-            linked[linked] = passes(frequent_pairs, pair_keys(keys[left[linked]], keys[right[linked]]))
+            linked[linked] = passes(frequent_groups, pair_keys(keys[left[linked]], keys[right[linked]]))
             codes = without_rare_pairs(codes, linked)
             if len(codes):
                 shards[lang].add(codes, words, keys)
                 size += len(codes)
             if size >= SHARD_WORDS:
                 for of, shard in shards.items():
-                    yield from shard.rows(of)
+                    yield from shard.rows(of, frequent_groups)
                 shards.clear()
                 size = 0
         for of, shard in shards.items():
-            yield from shard.rows(of)
+            yield from shard.rows(of, frequent_groups)
 
     return texts.mapInArrow(index, PHRASES_DDL)
 
@@ -227,14 +234,14 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
     words = stored(word_counts(texts), "words")
     frequent = F.col("n") >= least
-    word_filter = key_filter(words.where(frequent))
-    pair_filter = key_filter(pair_counts(texts, word_filter).where(frequent))
+    word_filter = key_filter(words.where(frequent).select(F.xxhash64("lang", "phrase").alias("key")))
+    group_filter = key_filter(pair_and_triple_counts(texts, word_filter).where(frequent))
 
     def always(near: str):
         """Whether one and the same word stands there in all shares."""
         return (F.count(near) == F.count("*")) & (F.min(near) == F.max(near))
 
-    phrases = stored(phrase_counts(texts, word_filter, pair_filter).groupBy("lang", "phrase", "words")
+    phrases = stored(phrase_counts(texts, word_filter, group_filter).groupBy("lang", "phrase", "words")
                      .agg(F.sum("n").alias("n"), (always("before") | always("after")).alias("always_inside"))
                      .where(frequent), "phrases")
     counts = words.where(frequent).select("lang", "phrase", "n").union(phrases.select("lang", "phrase", "n"))

@@ -9,7 +9,7 @@ off.  Putting a word in front of a phrase narrows one interval and moves the oth
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,8 +64,12 @@ class WordIndex:
         self._front_turns = np.cumsum(np.diff(self._front, prepend=-1) != 0)
         self._back_turns = np.cumsum(np.diff(self._back, prepend=-1) != 0)
 
-    def phrases(self, longest: int) -> Iterator[Phrases]:
-        """The phrases of 1 to ``longest`` words, one length after the other."""
+    def phrases(self, longest: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[Phrases]:
+        """The phrases of 1 to ``longest`` words, one length after the other.
+
+        ``wanted`` tells which of the phrases in its rows to list; one that
+        ends in an unwanted phrase is not listed either.
+        """
         sizes = np.bincount(self._front)
         ends = np.cumsum(sizes)
         ids = np.flatnonzero(sizes[1:]) + 1
@@ -78,6 +82,9 @@ class WordIndex:
                           self._same(self._back, self._back_turns, back, counts))
             if length < longest:
                 words, counts, front, back = self._extend(words, counts, front, back)
+                if wanted:
+                    chosen = wanted(words)
+                    words, counts, front, back = words[chosen], counts[chosen], front[chosen], back[chosen]
 
     @staticmethod
     def _same(column: np.ndarray, turns: np.ndarray, begin: np.ndarray, counts: np.ndarray) -> np.ndarray:
