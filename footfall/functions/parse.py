@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 # A JSON array of integers: brackets around digits, signs, commas and white space,
 # and nowhere a leading zero, a stray sign, two numbers without a comma or an
 # empty element.  No group repeats, so lists of any length are matched in place.
+# \z is the very end of the text; $ would also match before a last line separator.
 _WS = r"[ \t\n\r]*"
-VISIT_ARRAY_PATTERN = rf"^{_WS}\[[-0-9, \t\n\r]*\]{_WS}$"
+VISIT_ARRAY_PATTERN = rf"^{_WS}\[[-0-9, \t\n\r]*\]{_WS}\z"
 VISIT_ARRAY_FAULT = (rf"(?<![0-9])0[0-9]|-(?![0-9])|[0-9]-|[0-9][ \t\n\r]+[-0-9]"
                      rf"|,{_WS}[,\]]|\[{_WS},")
 
 # yyyy-MM-ddTHH:mm:ss followed by an offset ±HH:MM or Z.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2}:[0-9]{2}|Z)$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2}:[0-9]{2}|Z)\z"
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
-LOCAL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+LOCAL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

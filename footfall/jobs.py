@@ -25,7 +25,7 @@ from footfall.operators.padded import (
     day_sizes, median_band, observed_histogram, padded_entries, padded_histogram, padded_moments,
     stddev_from_moments, truncate,
 )
-from footfall.plans import approx, report, trends
+from footfall.plans import approx, report, surroundings, trends
 from footfall.sources.tables import (
     read_image_boxes, read_places, read_weekly_patterns, table_path,
 )
@@ -475,14 +475,30 @@ def current_place_weeks(spark: SparkSession, folder: str, table: str | None = No
     return read_place_weeks(spark, target)
 
 
-def same_store_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits per category and week against the same stores a year earlier."""
+def _current_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest counts of every place, panel and week, without keeping a table."""
     from footfall.streaming.place_weeks import newest, usable_weeks, with_counts
 
-    return trends.same_store_change(_places(spark, folder),
-                                    with_counts(newest(usable_weeks(_patterns(spark, folder)))))
+    return with_counts(newest(usable_weeks(_patterns(spark, folder))))
+
+
+def same_store_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per category and week against the same stores a year earlier."""
+    return trends.same_store_change(_places(spark, folder), _current_weeks(spark, folder))
 
 
 def hourly_visit_profile(spark: SparkSession, folder: str) -> DataFrame:
     """At which hours of the week each category is visited, year by year."""
     return trends.hourly_visit_profile(_places(spark, folder), _patterns(spark, folder))
+
+
+# Places among places ------------------------------------------------------------------------
+
+def enclosing_place_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of every mall, hall or other outermost place, with all that lies in it."""
+    return surroundings.enclosing_place_visits(_places(spark, folder), _current_weeks(spark, folder))
+
+
+def nearby_competitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Competitors of every store within walking distance, and the distance to the nearest."""
+    return surroundings.nearby_competitors(_places(spark, folder))

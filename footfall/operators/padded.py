@@ -92,12 +92,17 @@ def stddev_from_moments(n: Column, s1: Column, s2: Column, sample: bool = False)
     """Population (÷N) or sample (÷(N−1), NULL when N = 1) deviation.
 
     ``N·Σx² − (Σx)²`` is formed exactly in DECIMAL for each pair of parts (see
-    :func:`weighted_sums`); values under a billion have only the last one.
+    :func:`weighted_sums`) and, up to 38 digits, for their sum.
     """
     nd = n.cast(DEC)
-    part = lambda both, a, b: (nd * s2[both] - s1[a] * s1[b]).cast("double")
-    numerator = (part("high_high", "high", "high") * F.lit(float(SPLIT) ** 2)
-                 + part("high_low", "high", "low") * F.lit(2.0 * SPLIT) + part("low_low", "low", "low"))
+    high_high, high_low, low_low = (nd * s2[both] - s1[a] * s1[b] for both, a, b in (
+        ("high_high", "high", "high"), ("high_low", "high", "low"), ("low_low", "low", "low")))
+    # The parts may nearly cancel, so they are added as whole numbers wherever those have room.
+    exact = F.try_add(F.try_add(F.try_multiply(high_high, F.lit(SPLIT**2).cast(DEC)),
+                                F.try_multiply(high_low, F.lit(2 * SPLIT).cast(DEC))), low_low)
+    rounded = (high_high.cast("double") * F.lit(float(SPLIT) ** 2) + high_low.cast("double") * F.lit(2.0 * SPLIT)
+               + low_low.cast("double"))
+    numerator = F.coalesce(exact.cast("double"), rounded)
     denominator = (nd * (nd - 1) if sample else nd * nd).cast("double")
     return F.sqrt(F.try_divide(F.greatest(numerator, F.lit(0.0)), denominator))
 

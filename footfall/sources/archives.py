@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ from footfall.sources.tables import PATTERN_COLUMNS
 OK, EMPTY, UNREADABLE, DAMAGED = "ok", "empty", "unreadable", "damaged"
 
 # What opening an archive or reading one of its members can raise.
-ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError, ValueError, LookupError)
+ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError, ValueError, LookupError)
 
 MEMBER_SCHEMA = ("archive string, member string, is_dir boolean, size bigint, "
                  "md5 string, status string")

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import statistics
 import tempfile
 import time
 import zipfile
@@ -85,7 +86,7 @@ def test_hot_place_is_split_when_the_lookup_is_too_big_to_broadcast(spark):
 def test_long_visit_lists_and_faulty_ones(spark):
     good = {"[" + ", ".join(["12"] * 20_000) + "]": 20_000, "[]": 0, " [ ] ": 0, "[-0,0,-7]": 3, "[ 1 ,\n2 ]": 2}
     faulty = ["[1,2,]", "[,1]", "[,]", "[1 2]", "[01]", "[-01]", "[--1]", "[1-2]", "[- 1]", "[-]", "[1.0]", "[1][2]",
-              "[[1]]", "(1)", "", "[1", "1]", "[1,,2]", "[1, ,2]", "[9223372036854775808]"]
+              "[[1]]", "(1)", "", "[1", "1]", "[1,,2]", "[1, ,2]", "[9223372036854775808]", "[1]\u0085", "[1]\u2028"]
     rows = spark.createDataFrame([(text,) for text in [*good, *faulty]], "text string")
     got = {r.text: r.n for r in rows.select("text", F.size(parse_visit_array("text")).alias("n")).collect()}
     assert got == {**good, **dict.fromkeys(faulty)} or got == {**good, **dict.fromkeys(faulty, -1)}
@@ -103,6 +104,15 @@ def test_deviation_of_any_count(spark):
     assert got[1] == 3.0 and got[2] == 0.0
 
 
+def test_deviation_of_close_large_counts(spark):
+    cases = [[999_999_999, 1_000_000_001], [10**9 - 1, 10**9, 10**9 + 1] * 50, [5 * 10**12 - 3, 5 * 10**12 + 3]]
+    daily = spark.createDataFrame([(i, "2019-03-04", v) for i, values in enumerate(cases) for v in values],
+                                  "group_id int, visit_date string, visits long")
+    sizes = spark.createDataFrame([(i, 1) for i in range(len(cases))], "group_id int, group_size long")
+    got = {r.group_id: r.sd for r in padded_statistics(daily, sizes).collect()}
+    assert got == {i: pytest.approx(statistics.pstdev(values), rel=1e-12) for i, values in enumerate(cases)}
+
+
 def test_good_members_of_a_damaged_archive_are_used(spark):
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
@@ -128,6 +138,19 @@ def test_good_members_of_a_damaged_archive_are_used(spark):
     assert counts == {"ok": 1, "damaged": 2, "unreadable": 1}
 
 
+def test_a_damaged_lzma_member_is_counted(spark):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_LZMA) as z:
+        z.writestr("bad.csv", "header\n" * 50)
+        z.writestr("good.csv", "header\n" * 50)
+    data = bytearray(buffer.getvalue())
+    begin = 30 + len("bad.csv") + 9  # past the header and the decoder's settings
+    data[begin:begin + 12] = b"\xff" * 12
+    archives = spark.createDataFrame([("x", bytes(data))], "path string, content binary")
+    assert [r.member for r in member_scan(archives).collect()] == ["good.csv"]
+    assert [(r.status, r.archives) for r in archive_status_counts(archives).collect()] == [("damaged", 1)]
+
+
 def test_unpaired_escapes_do_not_stop_the_catalogs(spark):
     files = spark.createDataFrame([("c", r'{"half \ud83d title": "x\ude00", "whole 😀": "y"}')], "path string, text string")
     assert [(r.title, r.locator) for r in load_catalogs(files).orderBy("position").collect()] == [
