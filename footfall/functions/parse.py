@@ -101,3 +101,9 @@ def parse_csv_fields(line: Column | str, schema: str, options: dict | None = Non
             "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
     opts.update(options or {})
     return F.from_csv(_col(line), schema, opts)
+
+
+def csv_field_count(line: Column | str) -> Column:
+    """How many fields a CSV line has; commas within quotes, also unclosed ones, separate nothing."""
+    bare = F.regexp_replace(_col(line), '"[^"]*("|\\z)', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1

@@ -9,7 +9,9 @@ from it, data-quality audits and samples.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import dates as D
@@ -30,6 +32,8 @@ from footfall.sources.tables import (
     read_image_boxes, read_places, read_weekly_patterns, table_path,
 )
 
+LOG = logging.getLogger(__name__)
+
 # Labels of the image subset chosen for a labelled download, and the cap.
 IMAGE_LABELS = ["Storefront", "Bench", "Bicycle", "Mailbox", "Food truck"]
 IMAGE_LABEL_CAP = 30
@@ -425,6 +429,24 @@ def link_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_catalogs(read_link_catalogs(spark, table_path(folder, "link_catalogs")))
 
 
+def delivery_intake_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every archive, CSV delivery and link catalog.
+
+    The number of deliveries per source and outcome is logged.
+    """
+    from footfall.session import written_once
+    from footfall.sources.intake import audit_deliveries
+    from footfall.sources.tables import read_csv_deliveries, read_link_catalogs
+
+    counts = Observation("deliveries by outcome")
+    audit = written_once(audit_deliveries(
+        _archives(spark, folder), read_csv_deliveries(spark, table_path(folder, "csv_deliveries")),
+        read_link_catalogs(spark, table_path(folder, "link_catalogs")), counts), "intake-audit")
+    for name, number in counts.get.items():
+        LOG.info("%s: %s", name, number)
+    return audit
+
+
 def places_current_merge(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Upsert the registry lines into the current registry table and read it back.
 

@@ -45,7 +45,7 @@ def read_binary_files(spark: SparkSession, glob: str) -> DataFrame:
     return spark.read.format("binaryFile").load(glob)
 
 
-def _open(content) -> zipfile.ZipFile | None:
+def open_archive(content) -> zipfile.ZipFile | None:
     if content is None or len(content) == 0:
         return None
     try:
@@ -54,7 +54,7 @@ def _open(content) -> zipfile.ZipFile | None:
         return None
 
 
-def _read(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bytes | None:
+def read_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bytes | None:
     """The bytes of a member, or None if just this member is damaged."""
     try:
         return archive.read(info)
@@ -69,13 +69,13 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if content is None or len(content) == 0:
                 out.append((path, None, None, None, None, EMPTY))
                 continue
-            archive = _open(content)
+            archive = open_archive(content)
             if archive is None:
                 out.append((path, None, None, None, None, UNREADABLE))
                 continue
             with archive:
                 for info in archive.infolist():
-                    data = b"" if info.is_dir() else _read(archive, info)
+                    data = b"" if info.is_dir() else read_member(archive, info)
                     if data is None:
                         out.append((path, info.filename, False, None, None, DAMAGED))
                     else:
@@ -113,14 +113,14 @@ def _csv_lines(suffix: str):
         for batch in batches:
             out = []
             for path, content in zip(batch["path"], batch["content"]):
-                archive = _open(content)
+                archive = open_archive(content)
                 if archive is None:
                     continue
                 with archive:
                     for info in archive.infolist():
                         if info.is_dir() or not info.filename.endswith(suffix):
                             continue
-                        text = (_read(archive, info) or b"").decode("utf-8", errors="replace")
+                        text = (read_member(archive, info) or b"").decode("utf-8", errors="replace")
                         for i, line in enumerate(text.split("\n")):
                             line = line[:-1] if line.endswith("\r") else line
                             if line:

@@ -9,11 +9,11 @@ split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.functions.parse import parse_csv_fields, split_line_field
+from footfall.functions.parse import csv_field_count, parse_csv_fields, split_line_field
 from footfall.sources.tables import PATTERN_COLUMNS, PLACE_COLUMNS
 
 CSV_OPTIONS = {
@@ -121,3 +121,27 @@ def parse_pattern_line(lines: DataFrame, line_col: str = "line") -> DataFrame:
     schema = ", ".join(f"`{c}` string" for c in PATTERN_COLUMNS)
     parsed = lines.withColumn("_f", parse_csv_fields(line_col, schema))
     return parsed.select(*[F.col("_f")[c].alias(c) for c in PATTERN_FIELDS])
+
+
+def delivered_lines(content: str = "content") -> Column:
+    """The data lines of a whole CSV delivery given as bytes, header and blank lines left out.
+
+    Lines end in LF or CRLF, the last one perhaps in neither.  Bytes that are no
+    UTF-8, as where a delivery was cut within a letter, become U+FFFD.
+    """
+    text = F.make_valid_utf8(F.col(content).cast("string"))
+    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, r"\r\z", ""))
+    after_header = F.slice(lines, F.lit(2), F.greatest(F.size(lines) - 1, F.lit(0)))
+    return F.filter(after_header, lambda line: F.trim(line) != "")
+
+
+def parse_delivered_lines(deliveries: DataFrame) -> DataFrame:
+    """Every data line of whole CSV deliveries (``path, content``) as a weekly row.
+
+    The 23 fields are typed as in :func:`typed_patterns`; ``path``, ``line`` and
+    ``n_fields`` tell where a row comes from and whether it is complete.
+    """
+    schema = ", ".join(f"`{c}` string" for c in PATTERN_COLUMNS)
+    lines = deliveries.select("path", F.explode(delivered_lines()).alias("line"))
+    parsed = lines.select("*", csv_field_count("line").alias("n_fields"), parse_csv_fields("line", schema).alias("_f"))
+    return typed_patterns(parsed.select("path", "line", "n_fields", "_f.*"))

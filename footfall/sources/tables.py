@@ -38,7 +38,8 @@ WEEKLY_PATTERNS_SCHEMA = T.StructType([
     T.StructField("delivered_at", TS),
 ])
 
-PATTERN_ARCHIVES_SCHEMA = T.StructType([
+# Deliveries listed as binary files: zip archives and CSV texts alike.
+DELIVERIES_SCHEMA = T.StructType([
     T.StructField("path", S), T.StructField("modification_time", TS),
     T.StructField("length", L), T.StructField("content", T.BinaryType()),
 ])
@@ -74,7 +75,11 @@ def read_weekly_patterns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_pattern_archives(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, PATTERN_ARCHIVES_SCHEMA)
+    return read_parquet(spark, path, DELIVERIES_SCHEMA)
+
+
+def read_csv_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    return read_parquet(spark, path, DELIVERIES_SCHEMA)
 
 
 def read_link_catalogs(spark: SparkSession, path: str) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.parse import add_visit_array, local_start_date, parse_instant
 from footfall.operators.audit import with_rejection
 from footfall.operators.expand import DAYS_PER_WEEK
-from footfall.sources.csv_files import PATTERNS_TEXT_SCHEMA, CSV_OPTIONS, typed_patterns
-from footfall.sources.tables import WEEKLY_PATTERNS_SCHEMA
+from footfall.sources.csv_files import PATTERNS_TEXT_SCHEMA, CSV_OPTIONS, parse_delivered_lines, typed_patterns
+from footfall.sources.tables import DELIVERIES_SCHEMA, PATTERN_COLUMNS, WEEKLY_PATTERNS_SCHEMA
 
 BATCH_COL = "batch_id"
 NO_FILE_TOO_OLD = "36500d"
@@ -100,22 +100,56 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return writer.start()
 
 
-def ingest_patterns(spark: SparkSession, landing: str, typed_table: str, quarantine_table: str,
-                    checkpoint: str, fmt: str = "parquet", max_files_per_batch: int | None = 1000,
-                    available_now: bool = True) -> StreamingQuery:
-    """Land weekly pattern files as a typed table, quarantining invalid rows."""
+def split_valid_lines(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same for whole CSV deliveries; a line without all fields is quarantined as a text.
 
+    So is one whose delivery time does not parse: it was cut off in its last field.
+    """
+    rows = parse_delivered_lines(deliveries)
+    whole = F.col("n_fields") == len(PATTERN_COLUMNS)
+    complete = whole & F.col("delivered_at").isNotNull()
+    typed, bad = split_valid(rows.where(complete))
+    broken = rows.where(~complete).select(
+        "place_id", F.col("path").alias("feed_file"), "delivered_at",
+        F.when(whole, F.lit("delivered_at")).otherwise(F.lit("fields")).alias("reason"), F.col("line").alias("raw_value"))
+    return typed, bad.unionByName(broken)
+
+
+def _ingest(stream: DataFrame, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]], typed_table: str,
+            quarantine_table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        typed, bad = split_valid(batch)
+        typed, bad = split(batch)
         write_batch_partition(typed, typed_table, batch_id)
         write_batch_partition(bad, quarantine_table, batch_id)
         batch.unpersist()
 
-    stream = read_pattern_stream(spark, landing, fmt, max_files_per_batch)
     return run_stream(stream, handle, checkpoint, available_now=available_now)
 
 
+def ingest_patterns(spark: SparkSession, landing: str, typed_table: str, quarantine_table: str,
+                    checkpoint: str, fmt: str = "parquet", max_files_per_batch: int | None = 1000,
+                    available_now: bool = True) -> StreamingQuery:
+    """Land weekly pattern files as a typed table, quarantining invalid rows."""
+    stream = read_pattern_stream(spark, landing, fmt, max_files_per_batch)
+    return _ingest(stream, split_valid, typed_table, quarantine_table, checkpoint, available_now)
+
+
+def ingest_csv_deliveries(spark: SparkSession, landing: str, typed_table: str, quarantine_table: str,
+                          checkpoint: str, max_files_per_batch: int | None = 100,
+                          available_now: bool = True) -> StreamingQuery:
+    """Land whole CSV deliveries as the same typed table, quarantining invalid lines.
+
+    ``landing`` receives Parquet files that list deliveries as binary files do:
+    path, modification_time, length, content.  Each content has its own header.
+    """
+    reader = (spark.readStream.schema(DELIVERIES_SCHEMA).option("latestFirst", "false")
+              .option("maxFileAge", NO_FILE_TOO_OLD))
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    return _ingest(reader.parquet(landing), split_valid_lines, typed_table, quarantine_table, checkpoint, available_now)
+
+
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """A batch-partitioned table without its bookkeeping column.
 
