@@ -220,10 +220,15 @@ def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     "nodes")
     nodes = placed.where("doc_id = node and n_shingles > 0")
 
-    buckets = stored(nodes.select("node", F.explode("bands").alias("bucket")).groupBy("bucket")
-                     .agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-                     .drop("last"), "buckets")
-    shared = stored(nodes.select("node", F.explode("bands").alias("bucket")).join(buckets, "bucket"), "shared-buckets")
+    keys = nodes.select("node", F.explode("bands").alias("bucket"))
+    buckets = stored(keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
+    meeting = stored(keys.join(buckets, "bucket"), "meeting")
+    # The text that a group's copies were made from meets more of them than any copy does.
+    known = stored(meeting.groupBy("node").agg(F.sum("members").alias("known")), "known")
+    leaders = stored(meeting.join(known, "node").groupBy("bucket")
+                     .agg(F.max(F.struct("known", (-F.col("node")).alias("low"), "node")).alias("best"))
+                     .select("bucket", F.col("best.node").alias("leader")), "leaders")
+    shared = stored(meeting.select("node", "bucket").join(leaders, "bucket"), "shared-buckets")
     sets = stored(_shingle_sets(docs, shared.select("node").distinct()), "shingle-sets")
 
     pairs = shared.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
