@@ -23,28 +23,31 @@ from pyspark.sql import functions as F
 
 from footfall.llm.store import documents, stored
 from footfall.llm.token_files import END_ID, TEXTS_AT_ONCE
-from footfall.llm.words import ID_BYTES, new_encoder, share_tokenizer
+from footfall.llm.words import ID_BYTES, library_encoder, new_encoder, share_tokenizer
 
 CAPACITY = 2048
 GROUP_PIECES = 4000
 ROUNDS = 3
 GROWTH = 4
-# Packing follows other work in the same workers: it remembers fewer words, and only within a task.
-KEPT_WORDS = 400_000
+# Words that a worker remembers within a task where it may not keep them for the next.
+WORDS_A_TASK = 400_000
 
 PIECES_DDL = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED_DDL = PIECES_DDL + ", bin long, offset long, filled boolean, bins long, bound long"
 
 
-def piece_table(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def piece_table(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,
+                remember: bool = True) -> DataFrame:
     """One row per piece of every document: its place in the document, length and crc32.
 
-    A null text counts as empty and holds the end id alone.
+    A null text counts as empty and holds the end id alone.  With ``remember``
+    the workers keep the words they have encoded for later tasks; without it
+    they encode more and leave the memory to other work.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = new_encoder(definition.value, KEPT_WORDS)
+        encoder = library_encoder(definition.value) if remember else new_encoder(definition.value, WORDS_A_TASK)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part, rows = batch.slice(at, TEXTS_AT_ONCE), []
@@ -149,14 +152,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     return out
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,
+                   remember: bool = True) -> DataFrame:
     """Tokenize and pack ``docs``; one row per piece.
 
     Columns: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
     Repeated rows are packed as often as they occur; an empty table gives no
-    rows; other columns of ``docs`` are ignored.
+    rows; other columns of ``docs`` are ignored.  For ``remember`` see
+    :func:`piece_table`.
     """
-    return pack_pieces(stored(piece_table(docs, tokenizer, capacity), "pieces"), capacity)
+    return pack_pieces(stored(piece_table(docs, tokenizer, capacity, remember), "pieces"), capacity)
 
 
 def packed_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
