@@ -35,7 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the remaining documents in sequences of 2048 tokens."""
-    return packing.pack_documents(docs)
+    # The same workers run the other stages, which need the memory.
+    return packing.pack_documents(docs, remember=False)
 
 
 STAGES = [
