@@ -1,11 +1,10 @@
 """Exact duplicates found by comparing recipes of content-defined chunks.
 
 A text is cut where its own bytes say so, which makes equal texts (and equal
-passages) fall into equal chunks.  A chunk's identifier is 128 bits of its
-SHA-256; chunks with equal identifiers are taken as equal.  The ordered list of
-identifiers, the recipe, stands for the text from then on.  Only recipes are
-shuffled, 16 bytes for some thousand bytes of text, so long documents are read
-once and never moved.
+passages) fall into equal chunks.  Chunks of all texts are brought together by a
+short hash; those that also agree in length and full digest are one chunk and get one
+identifier.  The ordered list of identifiers, the recipe, stands for the text from
+then on.  Only hashes are shuffled, so long documents are read once and never moved.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ MOST_CHUNK = 1 << 16
 CUT_BITS = 12
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
-RECIPES_DDL = "doc_id long, text_sha256 string, recipe binary"
+CHUNKED_DDL = "doc_id long, text_sha256 string, chunks array<struct<hash: long, length: int, digest: binary>>"
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -53,29 +52,43 @@ def chunk_ends(data: bytes) -> list[int]:
     return [*ends, size] if last < size else ends
 
 
-def recipe(data: bytes) -> bytes:
-    """The identifiers of the chunks of ``data``, in order."""
-    start, parts = 0, []
+def chunks(data: bytes) -> list[dict]:
+    """The chunks of ``data`` in order: a short hash, the length, and the rest of the digest."""
+    start, out = 0, []
     for end in chunk_ends(data):
-        parts.append(hashlib.sha256(data[start:end]).digest()[:16])
+        digest = hashlib.sha256(data[start:end]).digest()
+        out.append({"hash": int.from_bytes(digest[:8], "little", signed=True), "length": end - start, "digest": digest[8:]})
         start = end
-    return b"".join(parts)
+    return out
 
 
-def recipes(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, digest of its normalised text, recipe."""
+def chunked(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, digest of its normalised text, chunks."""
+    kind = pa.list_(pa.struct([("hash", pa.int64()), ("length", pa.int32()), ("digest", pa.binary())]))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, lists = [], []
             for text in batch.column(1):
                 data = (text.as_py() or "").encode().lower()  # bytes: lowers A-Z only
                 digests.append(hashlib.sha256(data).hexdigest())
-                lists.append(recipe(data))
+                lists.append(chunks(data))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.string()), pa.array(lists, pa.binary())],
-                names=["doc_id", "text_sha256", "recipe"])
+                [batch.column(0), pa.array(digests, pa.string()), pa.array(lists, kind)],
+                names=["doc_id", "text_sha256", "chunks"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, CHUNKED_DDL)
+
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, RECIPES_DDL)
+def recipes(signed: DataFrame) -> DataFrame:
+    """``row, recipe``: the chunk identifiers of every row of ``signed``, in order."""
+    used = signed.select("row", F.posexplode("chunks").alias("at", "chunk")).select("row", "at", "chunk.*")
+    same = ["hash", "length", "digest"]
+    # A chunk that fills a third of the corpus is combined before the shuffle.
+    known = stored(used.select(*same).distinct().withColumn("chunk_id", F.monotonically_increasing_id()), "chunks")
+    ordered = F.sort_array(F.collect_list(F.struct("at", "chunk_id")))
+    return (used.join(known.hint("merge"), same).groupBy("row")
+            .agg(F.transform(ordered, lambda c: c["chunk_id"]).alias("recipe")))
 
 
 def exact_groups(docs: DataFrame) -> DataFrame:
@@ -86,7 +99,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     group is kept, also where a doc_id is repeated or missing.  An empty table
     gives no rows; other columns of ``docs`` are ignored.
     """
-    signed = stored(recipes(docs).withColumn("row", F.monotonically_increasing_id()), "recipes")
+    signed = stored(chunked(docs).withColumn("row", F.monotonically_increasing_id()), "chunked")
+    signed = stored(signed.drop("chunks").join(recipes(signed), "row"), "recipes")
     # Counts are combined before the shuffle, so a text that fills a third of
     # the corpus is a few rows.  Written first, so that the join can be split.
     groups = stored(
@@ -106,9 +120,10 @@ def without_copies(docs: DataFrame) -> DataFrame:
     keys = ["text_sha256", "id_key"]
     id_key = F.coalesce("doc_id", F.lit(-2**63)).alias("id_key")
     kept = exact_groups(docs).where("kept").select("text_sha256", id_key)
-    rows = docs.select("*", F.sha2(lowered, 256).alias("text_sha256"), id_key)
+    # The row stays in a column of its own, so that none of its names can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(lowered, 256).alias("text_sha256"), id_key)
     # The second step only matters where a row is repeated with its id.
-    return rows.join(kept.hint("merge"), keys, "left_semi").dropDuplicates(keys).select(docs.columns)
+    return rows.join(kept.hint("merge"), keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -33,6 +33,24 @@ def test_exact_groups_equal_brute_force(spark, tables):
     assert exact_dedup.exact_groups(no_documents(spark)).count() == 0
 
 
+def test_copies_go_whatever_the_other_columns_are(spark):
+    docs = odd_documents(spark).withColumnsRenamed({"row": "text_sha256", "key": "id_key"})
+    kept = exact_dedup.without_copies(docs)
+    texts = [(r.text or "").translate(LOWER) for r in kept.collect()]
+    assert kept.columns == docs.columns and len(texts) == len(set(texts))
+    assert set(texts) == {(r.text or "").translate(LOWER) for r in docs.select("text").collect()}
+
+
+def test_equal_chunks_get_one_identifier(spark):
+    # Made-up digests: two chunks share the short hash only.
+    chunk = lambda digest, length=3: (1, length, digest)
+    signed = spark.createDataFrame([(0, [chunk(b"a"), chunk(b"b")]), (1, [chunk(b"a"), chunk(b"b")]), (2, [chunk(b"b"), chunk(b"a")]),
+                                    (3, [chunk(b"a", 4), chunk(b"b")])],
+                                   "row long, chunks array<struct<hash: long, length: int, digest: binary>>")
+    got = {r.row: tuple(r.recipe) for r in exact_dedup.recipes(signed).collect()}
+    assert got[0] == got[1] == got[2][::-1] and len({*got.values()}) == 3 and got[3][1] == got[0][1]
+
+
 def test_chunks_follow_the_content():
     data = random.Random(1).randbytes(300_000)
     ends = exact_dedup.chunk_ends(data)
