@@ -27,7 +27,7 @@ from footfall.operators.padded import (
     day_sizes, median_band, observed_histogram, padded_entries, padded_histogram, padded_moments,
     stddev_from_moments, truncate,
 )
-from footfall.plans import approx, report, surroundings, trends
+from footfall.plans import approx, report, stores, surroundings, trends
 from footfall.sources.tables import (
     read_image_boxes, read_places, read_weekly_patterns, table_path,
 )
@@ -524,3 +524,15 @@ def enclosing_place_visits(spark: SparkSession, folder: str) -> DataFrame:
 def nearby_competitors(spark: SparkSession, folder: str) -> DataFrame:
     """Competitors of every store within walking distance, and the distance to the nearest."""
     return surroundings.nearby_competitors(_places(spark, folder))
+
+
+# Stores over time and by area -----------------------------------------------------------------
+
+def store_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a store stopped reporting and came back."""
+    return stores.store_reporting_gaps(_current_weeks(spark, folder))
+
+
+def visits_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and reporting stores by region, city, category and year, with all subtotals."""
+    return stores.visits_by_area(_places(spark, folder), _daily(spark, folder))
