@@ -1,10 +1,10 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-First all words are counted, then the pairs and triples of frequent words.  A phrase
-is no more frequent than any pair or triple in it, so texts are cut wherever a pair is
-rare.  What remains goes into one index per share of the texts
-(:mod:`footfall.llm.word_index`), which lists the phrases without rare triples, with
-their counts and neighbours; counts are then added up over all shares.
+First all words are counted, then the pairs of frequent words, then the triples of
+frequent pairs.  A phrase is no more frequent than any pair or triple in it, so texts
+are cut wherever a pair is rare.  What remains goes into one index per share of the
+texts (:mod:`footfall.llm.word_index`), which lists the phrases without rare triples,
+with their counts and neighbours; counts are then added up over all shares.
 
 Frequent words, pairs and triples are told by bitmaps of a fixed size.  Where two
 hashes fall on one bit, a rare one passes for a frequent one, which costs time and
@@ -115,22 +115,40 @@ def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> _U(3)] >> (bit & _U(7)).astype(np.uint8)) & 1 == 1
 
 
-def pair_and_triple_counts(texts: DataFrame, frequent_words: np.ndarray) -> DataFrame:
-    """``key, n``: every two and three frequent words in a row, by hash, with their count."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_words)
+def coded_texts(batches: Iterator[pa.RecordBatch], frequent_words: np.ndarray,
+                frequent_pairs: np.ndarray | None = None) -> Iterator[tuple]:
+    """The texts of a task with rare words turned into boundaries.
+
+    Gives language, codes, words, the hash of each code, and which codes are
+    linked with the next one: by two frequent words or, with ``frequent_pairs``,
+    by a frequent pair.
+    """
+    for lang, text in texts_by_language(batches):
+        codes, words = word_codes(text)
+        keys = np.concatenate([np.zeros(1, _U), word_keys(words, lang)])
+        codes[~passes(frequent_words, keys)[codes]] = 0
+        linked = (codes[:-1] > 0) & (codes[1:] > 0)
+        if frequent_pairs is not None:
+            linked[linked] = passes(frequent_pairs, pair_keys(keys[codes[:-1][linked]], keys[codes[1:][linked]]))
+        yield lang, codes, words, keys, linked
+
+
+def group_counts(texts: DataFrame, frequent_words: np.ndarray, frequent_pairs: np.ndarray | None = None) -> DataFrame:
+    """``key, n``: every pair of frequent words, by hash, with its count.
+
+    With ``frequent_pairs``, every triple made of two of those instead.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((frequent_words, frequent_pairs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, text in texts_by_language(batches):
-            codes, words = word_codes(text)
-            keys = np.concatenate([np.zeros(1, _U), word_keys(words, lang)])
-            frequent = passes(shared.value, keys)
-            frequent[0] = False
-            here = frequent[codes]
-            two = here[:-1] & here[1:]
-            pairs = pair_keys(keys[codes[:-1]], keys[codes[1:]])
-            three = two[:-1] & here[2:]
-            triples = pair_keys(pairs[:-1][three], keys[codes[2:][three]])
-            found, n = np.unique(np.concatenate([pairs[two], triples]), return_counts=True)
+        for _, codes, _, keys, linked in coded_texts(batches, *shared.value):
+            if shared.value[1] is not None:
+                linked = linked[:-1] & linked[1:]
+            at = np.flatnonzero(linked)
+            found = pair_keys(keys[codes[at]], keys[codes[at + 1]])
+            if shared.value[1] is not None:
+                found = pair_keys(found, keys[codes[at + 2]])
+            found, n = np.unique(found, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     return texts.mapInArrow(count, GROUPS_DDL).groupBy("key").agg(F.sum("n").alias("n"))
@@ -197,13 +215,7 @@ def phrase_counts(texts: DataFrame, frequent_words: np.ndarray, frequent_groups:
         frequent_words, frequent_groups = shared.value
         shards: defaultdict[str, Shard] = defaultdict(Shard)
         size = 0
-        for lang, text in texts_by_language(batches):
-            codes, words = word_codes(text)
-            keys = np.concatenate([np.zeros(1, _U), word_keys(words, lang)])
-            codes[~passes(frequent_words, keys)[codes]] = 0
-            left, right = codes[:-1], codes[1:]
-            linked = (left > 0) & (right > 0)
-            linked[linked] = passes(frequent_groups, pair_keys(keys[left[linked]], keys[right[linked]]))
+        for lang, codes, words, keys, linked in coded_texts(batches, frequent_words, frequent_groups):
             codes = without_rare_pairs(codes, linked)
             if len(codes):
                 shards[lang].add(codes, words, keys)
@@ -235,7 +247,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     words = stored(word_counts(texts), "words")
     frequent = F.col("n") >= least
     word_filter = key_filter(words.where(frequent).select(F.xxhash64("lang", "phrase").alias("key")))
-    group_filter = key_filter(pair_and_triple_counts(texts, word_filter).where(frequent))
+    pair_filter = key_filter(group_counts(texts, word_filter).where(frequent))
+    group_filter = pair_filter | key_filter(group_counts(texts, word_filter, pair_filter).where(frequent))
 
     def always(near: str):
         """Whether one and the same word stands there in all shares."""
