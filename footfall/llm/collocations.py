@@ -33,7 +33,7 @@ TOP = 2000
 SCALE = 1000
 FILTER_BITS = 27
 BUCKET_BITS = 15  # of Spark's bitmap functions
-TEXT_AT_ONCE = 1 << 24
+TEXT_AT_ONCE = 1 << 23
 SHARD_WORDS = 1 << 20
 # The first rows of a language are chosen in so many parts before they are ranked.
 RANK_PARTS = 64
@@ -70,7 +70,7 @@ def word_codes(text: bytes) -> tuple[np.ndarray, pa.Array]:
     kinds = coded.dictionary
     edge, blank = (pc.equal(kinds, pa.scalar(x, kinds.type)).to_numpy(zero_copy_only=False) for x in (b"\n", b""))
     words = ~(edge | blank)
-    code = np.where(edge, 0, np.where(blank, -1, np.cumsum(words)))
+    code = np.where(edge, 0, np.where(blank, -1, np.cumsum(words))).astype(np.int32)
     codes = code[coded.indices.to_numpy()]
     return codes[codes >= 0], kinds.filter(pa.array(words)).cast(pa.large_string())
 
