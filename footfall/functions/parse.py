@@ -83,6 +83,19 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.unix_timestamp(_col(ts))
 
 
+def parse_json_object(text: Column | str, values: str) -> Column:
+    """``map<string, values>`` of a JSON object, else NULL; a repeated name keeps all its entries.
+
+    The text is read as the only element of an array, so anything that follows
+    the object makes it invalid.  So does any value of another type.
+    """
+    t = _col(text)
+    alone = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<map<string, {values}>>", {"allowSingleQuotes": "false"})
+    whole = t.rlike(rf"^{_WS}\{{") & t.rlike(rf"\}}{_WS}\z") & (F.size(alone) == 1)
+    found = F.get(alone, 0)
+    return F.when(whole & ~F.exists(F.map_values(found), lambda v: v.isNull()), found)
+
+
 def split_line_field(line: Column | str, position: int) -> Column:
     """Field ``position`` (from 0) of a line split on every comma, quotes ignored.
 

@@ -27,7 +27,7 @@ from footfall.operators.padded import (
     day_sizes, median_band, observed_histogram, padded_entries, padded_histogram, padded_moments,
     stddev_from_moments, truncate,
 )
-from footfall.plans import approx, report, stores, surroundings, trends
+from footfall.plans import approx, history, opening_hours, report, stores, surroundings, trends
 from footfall.sources.tables import (
     read_image_boxes, read_places, read_weekly_patterns, table_path,
 )
@@ -536,3 +536,23 @@ def store_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def visits_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Visits and reporting stores by region, city, category and year, with all subtotals."""
     return stores.visits_by_area(_places(spark, folder), _daily(spark, folder))
+
+
+def unusual_store_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a store had far more or far fewer visits than on earlier ones of the weekday."""
+    return stores.unusual_store_days(_current_weeks(spark, folder))
+
+
+def store_trade_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """From how many home blocks each store draws its visitors."""
+    return stores.store_trade_areas(_places(spark, folder), _patterns(spark, folder))
+
+
+def visits_outside_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of every store that fall outside its listed opening hours."""
+    return opening_hours.visits_outside_hours(_places(spark, folder), _patterns(spark, folder))
+
+
+def monthly_visits_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly visits per category as they were known at each month end."""
+    return history.monthly_visits_as_known(_places(spark, folder), _patterns(spark, folder))

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import EPOCH, inclusive_day_count
 from footfall.functions.parse import add_visit_array, local_start_date, parse_instant
-from footfall.operators.categories import POPULATION_INT, SAMPLE_FLOAT, place_group_lookup, classify_places
+from footfall.operators.categories import (
+    POPULATION_INT, SAMPLE_FLOAT, classify_places, place_group_lookup, registry_summary,
+)
 
 DAYS_PER_WEEK = 7
 
@@ -60,6 +62,15 @@ def attach_group(patterns: DataFrame, lookup: DataFrame,
     return patterns.join(side, "place_id", "inner")
 
 
+def in_groups(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows of grouped places with ``group_id``; the size of the lookup is measured first."""
+    from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET
+
+    classified = classify_places(places)
+    _, lookup_bytes = registry_summary(classified)
+    return attach_group(rows, place_group_lookup(classified), DEFAULT_BROADCAST_BUDGET, known_bytes=lookup_bytes)
+
+
 def grouped_patterns(places: DataFrame, patterns: DataFrame) -> DataFrame:
     """Weekly rows of grouped places with ``group_id`` attached."""
     return attach_group(patterns, place_group_lookup(classify_places(places)))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.parse import parse_json_object
 from footfall.operators.categories import group_names
-from footfall.operators.expand import DAYS_PER_WEEK
+from footfall.operators.expand import DAYS_PER_WEEK, in_groups
 
 WHOLE = "decimal(38,0)"
 # log2 of the sketch's registers: a store count is off by 0.8 % in the mean.
@@ -34,6 +35,56 @@ def store_reporting_gaps(place_weeks: DataFrame) -> DataFrame:
                     (F.date_diff(gap_end, gap_start) + 1).alias("days"), F.col("visits").alias("visits_before"), "visits_after"))
 
 
+def store_day_counts(place_weeks: DataFrame) -> DataFrame:
+    """A place's count on each day: the mean over all its panels and weeks that cover the day."""
+    days = place_weeks.select("place_id", "week_start", F.posexplode(F.slice("visits", 1, DAYS_PER_WEEK)).alias("at", "n"))
+    return (days.groupBy("place_id", F.date_add("week_start", F.col("at")).alias("visit_date"))
+            .agg((F.sum(F.col("n").cast(WHOLE)).cast("double") / F.count("n")).alias("visits")))
+
+
+def unusual_store_days(place_weeks: DataFrame, weeks: int = 8, least_counts: int = 4, factor: float = 2.0) -> DataFrame:
+    """Days with far more or far fewer visits than the same weekday had in the ``weeks`` before.
+
+    A day is unusual when its count is above ``factor`` times the highest of the
+    earlier counts, or below the lowest divided by ``factor``.  With fewer than
+    ``least_counts`` earlier counts a day isn't judged.
+    """
+    day = F.unix_date("visit_date")
+    # A place's days of one weekday: 52 rows a year.
+    before = (Window.partitionBy("place_id", F.weekday("visit_date")).orderBy(day)
+              .rangeBetween(-weeks * DAYS_PER_WEEK, -DAYS_PER_WEEK))
+    judged = store_day_counts(place_weeks).select(
+        "place_id", "visit_date", "visits", F.min("visits").over(before).alias("lowest"),
+        F.max("visits").over(before).alias("highest"), F.count("visits").over(before).alias("earlier"))
+    unusual = (F.col("visits") > factor * F.col("highest")) | (factor * F.col("visits") < F.col("lowest"))
+    return judged.where((F.col("earlier") >= least_counts) & unusual).drop("earlier")
+
+
+def store_trade_areas(places: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Home blocks of each store's visitors, and how few of them send half of the visitors.
+
+    Rows whose ``visitor_home_blocks`` is not a JSON object of whole numbers
+    from 0 on give nothing.  The visitors of a block are summed over all weeks.
+    """
+    counts = parse_json_object("visitor_home_blocks", "bigint")
+    rows = in_groups(patterns.select("place_id", "visitor_home_blocks"), places).select("place_id", counts.alias("counts"))
+    valid = F.forall(F.map_values("counts"), lambda n: n >= 0)
+    blocks = (rows.select("place_id", F.explode(F.when(valid, F.col("counts"))).alias("block", "n"))
+              .groupBy("place_id", "block").agg(F.sum(F.col("n").cast(WHOLE)).cast(WHOLE).alias("n")).where("n > 0"))
+    # Equally large blocks are one row from here on, so a place with very many blocks stays small.
+    sizes = blocks.groupBy("place_id", "n").agg(F.count(F.lit(1)).alias("blocks"))
+    place = Window.partitionBy("place_id")
+    sent = (F.col("n") * F.col("blocks")).cast(WHOLE)
+    ranked = sizes.select("place_id", "n", "blocks", sent.alias("sent"), F.sum(sent).over(place).cast(WHOLE).alias("visitors"),
+                          F.sum(sent).over(place.orderBy(F.desc("n"))).cast(WHOLE).alias("reached"))
+    # What the larger blocks leave of the first half, in blocks of this size, rounded up.
+    needed = F.expr("(visitors - 2 * (reached - sent) + 2 * n - 1) div (2 * n)")
+    needed = F.least(F.col("blocks"), F.greatest(F.lit(0), needed))
+    return (ranked.groupBy("place_id")
+            .agg(F.sum("blocks").alias("blocks"), F.first("visitors").try_cast("bigint").alias("visitors"),
+                 F.sum(needed).alias("core_blocks")))
+
+
 def visits_by_area(places: DataFrame, daily: DataFrame) -> DataFrame:
     """Visits and reporting stores by area, category and year, with all subtotals.
 

@@ -9,21 +9,14 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import EPOCH
 from footfall.functions.parse import local_start_date, parse_visit_array
-from footfall.operators.categories import classify_places, group_names, place_group_lookup, registry_summary
-from footfall.operators.expand import DAYS_PER_WEEK, attach_group
-from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET
+from footfall.operators.categories import group_names
+from footfall.operators.expand import DAYS_PER_WEEK, in_groups
 
 # 52 whole weeks, so both weeks begin on the same weekday.
 YEAR_OF_WEEKS = 364
 HOURS_PER_DAY = 24
 
 
-def _in_groups(rows: DataFrame, places: DataFrame) -> DataFrame:
-    classified = classify_places(places)
-    _, lookup_bytes = registry_summary(classified)
-    return attach_group(rows, place_group_lookup(classified), DEFAULT_BROADCAST_BUDGET, known_bytes=lookup_bytes)
-
-
 def same_store_change(places: DataFrame, place_weeks: DataFrame) -> DataFrame:
     """Visits per category and week against the same stores' week a year earlier.
 
@@ -34,7 +27,7 @@ def same_store_change(places: DataFrame, place_weeks: DataFrame) -> DataFrame:
     """
     full = place_weeks.where(F.size("visits") >= DAYS_PER_WEEK)
     week_sum = F.aggregate(F.slice("visits", 1, DAYS_PER_WEEK), F.lit(0.0), lambda total, n: total + n)
-    counts = (_in_groups(full.select("place_id", "week_start", week_sum.alias("visits")), places)
+    counts = (in_groups(full.select("place_id", "week_start", week_sum.alias("visits")), places)
               .groupBy("group_id", "place_id", "week_start").agg(F.avg("visits").alias("visits")))
     # Each count serves its own week and, as the earlier one, the week a year later.
     nothing = F.lit(None).cast("double")
@@ -53,6 +46,17 @@ def same_store_change(places: DataFrame, place_weeks: DataFrame) -> DataFrame:
             .select("category", F.col("week").alias("week_start"), "stores", "median_ratio", "total_ratio"))
 
 
+def hourly_values(rows: DataFrame, key: str, epoch: dt.date = EPOCH) -> DataFrame:
+    """``key``, day, local hour and visits of every value in a full week of hourly counts."""
+    hourly = parse_visit_array("visits_by_each_hour")
+    rows = rows.select(key, local_start_date("range_start").alias("start"), hourly.alias("hourly"))
+    usable = F.col("start").isNotNull() & (F.size("hourly") == DAYS_PER_WEEK * HOURS_PER_DAY)
+    values = rows.select(key, "start", F.posexplode(F.when(usable, F.col("hourly"))).alias("at", "visits"))
+    day = F.date_add("start", F.floor(F.col("at") / HOURS_PER_DAY).cast("int"))
+    return (values.select(key, day.alias("day"), (F.col("at") % HOURS_PER_DAY).alias("hour"), "visits")
+            .where(F.col("day") >= F.lit(epoch)))
+
+
 def hourly_visit_profile(places: DataFrame, patterns: DataFrame, epoch: dt.date = EPOCH) -> DataFrame:
     """Visits by category, year, weekday (1 is Monday) and local hour, with their share of the year.
 
@@ -60,14 +64,8 @@ def hourly_visit_profile(places: DataFrame, patterns: DataFrame, epoch: dt.date
     is invalid, give nothing.  Clock changes are ignored.  A sum beyond the
     BIGINT range is NULL.
     """
-    hourly = parse_visit_array("visits_by_each_hour")
-    rows = (_in_groups(patterns.select("place_id", "range_start", "visits_by_each_hour"), places)
-            .select("group_id", local_start_date("range_start").alias("start"), hourly.alias("hourly")))
-    usable = F.col("start").isNotNull() & (F.size("hourly") == DAYS_PER_WEEK * HOURS_PER_DAY)
-    values = rows.select("group_id", "start", F.posexplode(F.when(usable, F.col("hourly"))).alias("at", "visits"))
-    day = F.date_add("start", F.floor(F.col("at") / HOURS_PER_DAY).cast("int"))
-    sums = (values.select("group_id", day.alias("day"), (F.col("at") % HOURS_PER_DAY).alias("hour"), "visits")
-            .where(F.col("day") >= F.lit(epoch))
+    rows = in_groups(patterns.select("place_id", "range_start", "visits_by_each_hour"), places)
+    sums = (hourly_values(rows, "group_id", epoch)
             .groupBy("group_id", F.year("day").alias("year"), (F.weekday("day") + 1).alias("weekday"), "hour")
             .agg(F.try_sum("visits").alias("visits")))
     # At most one row per hour of the week in each window.

@@ -31,10 +31,10 @@ def usable_weeks(patterns: DataFrame) -> DataFrame:
             .select("place_id", "panel", local_start_date("range_start").alias("week_start"), *PRECEDENCE))
 
 
-def newest(rows: DataFrame, *tie_breaks: str) -> DataFrame:
+def newest(rows: DataFrame, *tie_breaks: str, by: tuple[str, ...] = KEY) -> DataFrame:
     """One row per place, panel and week; a NULL panel is a value of its own."""
-    return (rows.groupBy(*KEY).agg(F.max(F.struct(*PRECEDENCE, *tie_breaks)).alias("_newest"))
-            .select(*KEY, "_newest.*"))
+    return (rows.groupBy(*by).agg(F.max(F.struct(*PRECEDENCE, *tie_breaks)).alias("_newest"))
+            .select(*by, "_newest.*"))
 
 
 def with_counts(rows: DataFrame) -> DataFrame:
