@@ -9,15 +9,19 @@ Licences often differ in a single word, so a template marks its telling words in
 braces: the name, the version, terms such as NC or SA.  Each marked run must stand
 unbroken in the text.  Where several templates match one place, the one with the
 most aligned words is kept.
+
+A licence named right after a notice, as in "MIT License or Apache License 2.0", is a
+notice too; names elsewhere in a text are not.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from importlib.resources import files
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -67,13 +71,18 @@ CREATIVE_COMMONS = {
     "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-LEADS = ("Licensed under", "Released under", "This work is licensed under")
+LEADS = ("Licensed {under}", "Released {under}", "Distributed {under}", "Available {under}", "Licensed {under} either of",
+         "{under} the terms of", "This work is licensed {under}")
+# Leads that a name follows at once and without an article.
+LABELS = ("License:", "Licence:", "Licensed:", "SPDX-License-Identifier:")
+# What may stand between a notice and the name of another licence that it offers; one of the first two must.
+JOINING = (b"or", b"and", b"the", b"a")
 FOUND_DDL = "doc_id long, notices array<struct<license: string, coverage: double, begin: int, end: int>>"
 
 
-def standard_templates() -> list[tuple[str, str]]:
-    """Licence identifier and text of every template: notices in all wordings, and full texts."""
-    out = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
+def _names_and_grants() -> tuple[list[tuple[str, str]], list[tuple[str, str]], list[str]]:
+    """Every name of a licence as it follows "under", longer grants, and all identifiers."""
+    out = []
     named = [(name, f"the {text}") for name, texts in NAMES.items() for text in texts]
     ids = [name for name in NAMES if name != "BSD"]
     for short, (name, versions) in VERSIONED.items():
@@ -89,7 +98,8 @@ def standard_templates() -> list[tuple[str, str]]:
             for number in {version, version.removesuffix(".0")}:
                 named += [(full, f"the {{{name}}}, {{version {number}}}"), (full, f"the {{{name} {number}}}"),
                           (full, f"the {{{name} v{number}}}"), (full, f"{{version {number}}} of the {{{name}}}"),
-                          (full, f"the {{{short}v{number}}}"), (full, f"the {{{short} {number}}}")]
+                          (full, f"the {{{short}v{number}}}"), (full, f"the {{{short} {number}}}"),
+                          (full, f"the {{{short} version {number}}}")]
                 out.append((full, f"{grant}, either {{version {number}}} of the License"))
     named.append(("LGPL-2.0", "the {GNU Library General Public License}, {version 2}"))
     for terms, name in CREATIVE_COMMONS.items():
@@ -98,12 +108,31 @@ def standard_templates() -> list[tuple[str, str]]:
             named += [(full, f"{{CC {terms} {version}}}"), (full, f"a {{Creative Commons {name} {version}}}")]
             ids.append(full)
     named += [("CC0-1.0", "{CC0}"), ("CC0-1.0", "{CC0 1.0}")]
+    return named, out, [*ids, "CC0-1.0"]
+
+
+def _bare(text: str) -> str:
+    """A name without its article and marks."""
+    return re.sub("[{}]", "", text.removeprefix("the ").removeprefix("a "))
+
+
+def standard_templates() -> list[tuple[str, str]]:
+    """Licence identifier and text of every template: notices in all wordings, and full texts."""
+    named, grants, ids = _names_and_grants()
+    out = [(name, text) for name, texts in TEMPLATES.items() for text in texts] + grants
     out += [(name, f"{lead} {text}") for name, text in named for lead in LEADS]
-    out += [(name, f"{lead} {{{name}}}") for name in [*ids, "CC0-1.0"] for lead in ("SPDX-License-Identifier:", *LEADS)]
+    out += [(name, f"{lead} {{{name}}}") for name in ids for lead in LEADS]
+    out += [(name, f"{{{label} {_bare(text)}}}") for name, text in [*named, *((name, name) for name in ids)] for label in LABELS]
     texts = (files(__package__) / "license_texts").iterdir()
     return out + [(text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in sorted(texts, key=lambda t: t.name)]
 
 
+def names_after_notices() -> dict[tuple[bytes, ...], str]:
+    """Words of every licence name that a notice may be followed by, with the identifier."""
+    named, _, ids = _names_and_grants()
+    return {tuple(split_words(_bare(text))): name for name, text in [*named, *((name, name) for name in ids)]}
+
+
 def telling_runs(template: str) -> list[tuple[int, int]]:
     """First and last word of every run in braces."""
     runs, at = [], 0
@@ -167,34 +196,54 @@ def notices(words: Sequence[bytes], template: Sequence[bytes], runs: Sequence[tu
     """
     size, need = len(template), least * len(template)
     width, known, words = size + size // 4, set(template), list(words)
-    starts = np.arange(len(words))
-    ends = np.minimum(starts + width, len(words))
+    has = np.fromiter((word in known for word in words), bool, len(words))
     tried = np.zeros(len(words), bool)
-    out, dense = [], None
-    while len(words):
-        if dense is None:
-            total = np.concatenate([[0], np.cumsum([word in known for word in words])])
-            dense = np.where(tried, 0, total[ends] - total[starts])
-        start = int(dense.argmax())
-        if dense[start] < need:
-            break
-        pairs = align(words[start:start + width], template)
-        place = {b: a for a, b in pairs}
-        unbroken = all(place.get(b) == place.get(begin, -1) + b - begin
-                       for begin, end in runs for b in range(begin, end + 1))
-        if len(pairs) >= need and unbroken:
-            first, last = start + pairs[0][0], start + pairs[-1][0]
-            out.append((len(pairs) / size, first, last))
-            words[first:last + 1] = [b""] * (last + 1 - first)
-            dense = None
-        else:
-            # A start nearby aligns hardly more words.
-            near = max(0, int(need - len(pairs)) // 2)
-            tried[max(0, start - near):start + near + 1] = True
-            dense[tried] = 0
+
+    def density(begin: int, end: int) -> np.ndarray:
+        """How many of the template's words the stretches that start from begin to end hold."""
+        total = np.concatenate([[0], np.cumsum(has[begin:end + width])])
+        starts = np.arange(end - begin)
+        return np.where(tried[begin:end], 0, total[np.minimum(starts + width, len(total) - 1)] - total[starts])
+
+    dense, out = density(0, len(words)), []
+    # Stretches only lose words, so one pass over those of each density, from the top down, sees all.
+    while len(words) and (top := dense.max()) >= need:
+        for start in np.flatnonzero(dense == top).tolist():
+            if dense[start] != top:
+                continue
+            pairs = align(words[start:start + width], template)
+            place = {b: a for a, b in pairs}
+            unbroken = all(place.get(b) == place.get(begin, -1) + b - begin
+                           for begin, end in runs for b in range(begin, end + 1))
+            if len(pairs) >= need and unbroken:
+                first, last = start + pairs[0][0], start + pairs[-1][0]
+                out.append((len(pairs) / size, first, last))
+                words[first:last + 1] = [b""] * (last + 1 - first)
+                has[first:last + 1] = False
+                begin = max(0, first - width)
+                dense[begin:last + 1] = density(begin, last + 1)
+            else:
+                # A start nearby aligns hardly more words.
+                near = max(0, int(need - len(pairs)) // 2)
+                around = slice(max(0, start - near), start + near + 1)
+                tried[around], dense[around] = True, 0
     return sorted(out, key=lambda notice: notice[1])
 
 
+def named_next(words: Sequence[bytes], last: int, names: dict[tuple[bytes, ...], str], longest: int) -> tuple[str, int, int] | None:
+    """The licence named right after a notice that ends at word ``last``: identifier, first and last word."""
+    first = last + 1
+    while first < len(words) and words[first] in JOINING and first - last <= len(JOINING):
+        first += 1
+    if not set(JOINING[:2]) & set(words[last + 1:first]):
+        return None
+    for size in range(min(longest, len(words) - first), 0, -1):
+        name = names.get(tuple(words[first:first + size]))
+        if name:
+            return name, first, first + size - 1
+    return None
+
+
 def find_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None) -> DataFrame:
     """Licence notices of every document: one row each, with a list of finds.
 
@@ -204,19 +253,23 @@ def find_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None)
     """
     chosen = standard_templates() if templates is None else [(name, text) for name, texts in templates.items() for text in texts]
 
+    names = names_after_notices() if templates is None else {}
+    longest = max(map(len, names), default=0)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = []
+        # Templates by their longest telling word: a text is compared with those whose word it has.
+        known = defaultdict(list)
         for name, text in chosen:
             template, runs = split_words(text), telling_runs(text)
             telling = frozenset(word for begin, end in runs for word in template[begin:end + 1])
-            known.append((name, template, runs, telling, Counter(template)))
+            known[max(telling, key=len, default=b"")].append((name, template, runs, telling, Counter(template)))
         for batch in batches:
             found = []
             for text in batch.column(1):
                 text = text.as_py() or ""
                 words, matches = split_words(text), []
                 present = set(words)
-                for name, template, runs, telling, counts in known:
+                for name, template, runs, telling, counts in chain.from_iterable(known[w] for w in known.keys() & (present | {b""})):
                     need = LEAST_COVERAGE * len(template)
                     # No alignment covers more than the template words that occur at all.
                     if (not telling <= present or len(words) < need
@@ -224,13 +277,24 @@ def find_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None)
                         continue
                     matches += [(coverage * len(template), coverage, name, first, last)
                                 for coverage, first, last in notices(words, template, runs)]
-                best = []
-                for match in sorted(matches, key=lambda m: (-round(m[0]), -m[1], m[2])):
-                    if all(match[4] < other[3] or other[4] < match[3] for other in best):
-                        best.append(match)
+                best, taken = [], bytearray(len(words))
+
+                def keep(coverage: float, name: str, first: int, last: int) -> bool:
+                    free = taken.find(1, first, last + 1) < 0
+                    if free:
+                        taken[first:last + 1] = b"\1" * (last + 1 - first)
+                        best.append((coverage, name, first, last))
+                    return free
+
+                for _, coverage, name, first, last in sorted(matches, key=lambda m: (-round(m[0]), -m[1], m[2], m[3])):
+                    keep(coverage, name, first, last)
+                # The list grows while it is read: a name found next may be followed by another.
+                for *_, last in best:
+                    if following := named_next(words, last, names, longest):
+                        keep(1.0, *following)
                 places = [m.span() for m in WORD.finditer(text)] if best else []
                 found.append([{"license": name, "coverage": coverage, "begin": places[first][0], "end": places[last][1]}
-                              for _, coverage, name, first, last in sorted(best, key=lambda m: m[3])])
+                              for coverage, name, first, last in sorted(best, key=lambda m: m[2])])
             kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()),
                                        ("begin", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], names=["doc_id", "notices"])

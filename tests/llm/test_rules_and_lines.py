@@ -1,6 +1,7 @@
 """Quality cascade, boilerplate lines and licence notices against plain versions."""
 
 import re
+import time
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -151,3 +152,50 @@ def test_licences_are_told_apart_by_name_version_and_terms(spark):
     docs = spark.createDataFrame([(i, f"A fox jumps. {text}. The end.") for i, text in enumerate(cases)], "doc_id long, text string")
     got = {r.doc_id: [n.license for n in r.notices] for r in licenses.find_notices(docs).collect()}
     assert got == {i: [name] for i, name in enumerate(cases.values())}
+
+
+def test_notices_in_other_wordings_and_several_licences(spark):
+    cases = {
+        "dual licensed: MIT License or Apache License 2.0": ["MIT", "Apache-2.0"],
+        "Distributed under the terms of the GPL version 2 or later": ["GPL-2.0"],
+        "Licence: MIT": ["MIT"], "License: BSD-3-Clause": ["BSD-3-Clause"],
+        "Licensed under either of Apache License, Version 2.0 or the MIT License": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0 OR ISC": ["MIT", "Apache-2.0", "ISC"],
+        "Released under the MIT License. Mit Gruß": ["MIT"], "The MIT License or a fox": [], "or Apache License 2.0": [],
+    }
+    # Made-up documents around the notices.
+    docs = spark.createDataFrame([(i, f"A fox jumps. {text}. The end.") for i, text in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: [n.license for n in r.notices] for r in licenses.find_notices(docs).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
+def plain_notices(words, template, least):
+    """The densest stretch first, all of them counted again after each find."""
+    words, width, need, out, tried = list(words), len(template) + len(template) // 4, least * len(template), [], set()
+    while True:
+        dense = {i: sum(w in template for w in words[i:i + width]) for i in range(len(words)) if i not in tried}
+        start = max(dense, key=lambda i: (dense[i], -i), default=None)
+        if start is None or dense[start] < need:
+            return sorted(out, key=lambda n: n[1])
+        pairs = licenses.align(words[start:start + width], template)
+        if len(pairs) >= need:
+            first, last = start + pairs[0][0], start + pairs[-1][0]
+            out.append((len(pairs) / len(template), first, last))
+            words[first:last + 1] = [b""] * (last + 1 - first)
+        else:
+            near = max(0, int(need - len(pairs)) // 2)
+            tried |= set(range(start - near, start + near + 1))
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from([b"a", b"b", b"c", b"d", b"e", b"x"]), max_size=60),
+       st.lists(st.sampled_from([b"a", b"b", b"c", b"d", b"e"]), min_size=1, max_size=9))
+def test_notices_equal_a_plain_search(words, template):
+    assert licenses.notices(words, template) == plain_notices(words, template, licenses.LEAST_COVERAGE)
+
+
+def test_time_follows_the_number_of_notices(spark):
+    text = "Released under the MIT License. Some other words follow here. " * 20_000  # made-up document
+    begun = time.monotonic()
+    found = licenses.find_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).selectExpr("size(notices) AS n").first().n
+    assert found == 20_000 and time.monotonic() - begun < 60
