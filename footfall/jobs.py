@@ -9,6 +9,7 @@ from it, data-quality audits and samples.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,6 +41,7 @@ IMAGE_LABEL_CAP = 30
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
+FORECAST_FROM = dt.date(2020, 12, 7)
 ONE_CATEGORY = "full_service_restaurants"
 
 
@@ -543,6 +545,11 @@ def unusual_store_days(spark: SparkSession, folder: str) -> DataFrame:
     return stores.unusual_store_days(_current_weeks(spark, folder))
 
 
+def store_visit_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected daily visits of every store in the four weeks from ``FORECAST_FROM`` on."""
+    return stores.store_visit_forecast(_places(spark, folder), _current_weeks(spark, folder), FORECAST_FROM)
+
+
 def store_trade_areas(spark: SparkSession, folder: str) -> DataFrame:
     """From how many home blocks each store draws its visitors."""
     return stores.store_trade_areas(_places(spark, folder), _patterns(spark, folder))

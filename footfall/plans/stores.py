@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,29 @@ def unusual_store_days(place_weeks: DataFrame, weeks: int = 8, least_counts: int
     return judged.where((F.col("earlier") >= least_counts) & unusual).drop("earlier")
 
 
+def store_visit_forecast(places: DataFrame, place_weeks: DataFrame, first_day: dt.date, days: int = 28,
+                         history_days: int = 56) -> DataFrame:
+    """Expected visits of every store on each of the ``days`` from ``first_day`` on.
+
+    The forecast of a day is the median of the store's counts on that weekday in
+    the ``history_days`` before ``first_day``, or of all its counts then if that
+    weekday has none.  It is never below zero.  A store without a count in that
+    time has no forecast; counts from ``first_day`` on are not looked at.
+    """
+    begin = first_day - dt.timedelta(days=history_days)
+    weeks = place_weeks.where(F.col("week_start").between(F.lit(begin - dt.timedelta(days=DAYS_PER_WEEK)), F.lit(first_day)))
+    counts = store_day_counts(weeks).where((F.col("visit_date") >= F.lit(begin)) & (F.col("visit_date") < F.lit(first_day)))
+    on = F.weekday("visit_date")
+    # One aggregation gives a store's median of each weekday and, as a last one, of all days.
+    medians = (in_groups(counts, places).groupBy("place_id")
+               .agg(F.array(*[F.median(F.when(on == i, F.col("visits"))) for i in range(DAYS_PER_WEEK)]).alias("usual"),
+                    F.median("visits").alias("any_day")))
+    ahead = F.sequence(F.lit(first_day), F.lit(first_day + dt.timedelta(days=days - 1)))
+    expected = F.coalesce(F.get("usual", F.weekday("visit_date")), F.col("any_day"))
+    return (medians.withColumn("visit_date", F.explode(ahead))
+            .select("place_id", "visit_date", F.greatest(expected, F.lit(0.0)).alias("forecast")))
+
+
 def store_trade_areas(places: DataFrame, patterns: DataFrame) -> DataFrame:
     """Home blocks of each store's visitors, and how few of them send half of the visitors.
 
