@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -36,11 +37,13 @@ MISSED = 3e-5
 SKETCH_BITS = 512
 PARITY_BITS = 1024
 AT_ONCE = 1 << 13
+BYTES_AT_ONCE = 1 << 18
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_BLANK = re.compile(rb"[\x09-\x0D\x20]")
 
 SIGNED_DDL = "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch array<long>"
 
@@ -59,7 +62,42 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = powers(_BASE, 1 << 18), powers(pow(_BASE, -1, 2**64), 1 << 18)
+_UP, _DOWN = powers(_BASE, BYTES_AT_ONCE + 2), powers(pow(_BASE, -1, 2**64), BYTES_AT_ONCE + 2)
+
+
+def _long_word_hash(word: bytes) -> int:
+    """The polynomial of one word in _BASE, modulo 2 ** 64, a piece at a time."""
+    total = 0
+    for at in range(0, len(word), BYTES_AT_ONCE):
+        piece = np.frombuffer(word, np.uint8, min(BYTES_AT_ONCE, len(word) - at), at)
+        total += int(((piece + _U(1)) * _UP[:len(piece)]).sum()) * pow(_BASE, at, 2**64)
+    return total % 2**64
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """The hash of each word in order; a long text is worked through in pieces."""
+    found, start = [np.empty(0, _U)], 0
+    while start < len(text):
+        stop = min(start + BYTES_AT_ONCE, len(text))
+        if stop < len(text):
+            # Back to the last white space, so that no word is cut.
+            blanks = np.flatnonzero(_SPACE[np.frombuffer(text, np.uint8, stop - start, start)])
+            if len(blanks):
+                stop = start + int(blanks[-1]) + 1
+            else:
+                end = _BLANK.search(text, stop)
+                stop = end.start() if end else len(text)
+                found.append(mix(np.array([_long_word_hash(text[start:stop])], _U)))
+                start = stop
+                continue
+        data = np.frombuffer(b" " + text[start:stop] + b" ", np.uint8)
+        edge = np.flatnonzero(np.diff(_SPACE[data].view(np.int8)))
+        begins, ends = edge[::2] + 1, edge[1::2] + 1
+        # A word's hash is its polynomial in _BASE, cut out of the running sum of the piece.
+        total = np.cumsum((data + _U(1)) * _UP[:len(data)])
+        found.append(mix((total[ends - 1] - total[begins - 1]) * _DOWN[begins]))
+        start = stop
+    return np.concatenate(found)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -68,22 +106,17 @@ def shingles(text: str | None) -> np.ndarray:
     A-Z are lowered and words end at ASCII white space.  A text with fewer
     than five words is one shingle; one without words has none.
     """
-    global _UP, _DOWN
-    data = np.frombuffer(b" " + (text or "").encode().lower() + b" ", np.uint8)
-    if len(data) > len(_UP):
-        _UP, _DOWN = powers(_BASE, 2 * len(data)), powers(pow(_BASE, -1, 2**64), 2 * len(data))
-    edge = np.flatnonzero(np.diff(_SPACE[data].view(np.int8)))
-    begins, ends = edge[::2] + 1, edge[1::2] + 1
-    if not len(begins):
-        return np.empty(0, _U)
-    # A word's hash is its polynomial in _BASE, cut out of the running sum of the text.
-    total = np.cumsum((data + _U(1)) * _UP[:len(data)])
-    words = mix((total[ends - 1] - total[begins - 1]) * _DOWN[begins])
+    words = word_hashes((text or "").encode().lower())
+    if not len(words):
+        return words
     width = min(SHINGLE_WORDS, len(words))
     out = np.full(len(words) - width + 1, width, _U)
-    for i in range(width):
-        out = mix(out + words[i:len(words) - width + 1 + i])
-    return np.unique(out)
+    for at in range(0, len(out), BYTES_AT_ONCE):
+        part = out[at:at + BYTES_AT_ONCE]
+        for i in range(width):
+            part[:] = mix(part + words[at + i:at + i + len(part)])
+    out.sort()
+    return out[np.insert(out[1:] != out[:-1], 0, True)]
 
 
 def sample_count(percent: int = PERCENT) -> int:
@@ -206,8 +239,8 @@ def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Columns: doc_id, n_shingles, component_id (the smallest doc_id reachable
     through links), kept (doc_id = component_id).  Documents without words are
-    linked with nothing.  Rows that share a doc_id are one document: they get
-    the same component.  A row without doc_id is kept and has no component.
+    linked with nothing.  Different texts under one doc_id may get
+    different components.  A row without doc_id is kept and has no component.
     An empty table gives no rows; other columns of ``docs`` are ignored.
     """
     signed = stored(signatures(docs, percent), "signatures")

@@ -124,6 +124,18 @@ def test_shingles_count_as_stated(text):
     assert len(near_dedup.shingles(text)) == len(shingle_set(text))
 
 
+def test_long_texts_count_alike_in_any_pieces(monkeypatch):
+    random.seed(8)
+    words = ["x" * random.choice([1, 2, 3, 17, 40, 90]) + str(random.randrange(9)) for _ in range(300)]
+    for text in ("".join(w + random.choice([" ", "\n", " \t "]) for w in words), "y" * 100, " " + "y" * 100 + " z ", " " * 70):
+        monkeypatch.undo()
+        whole = near_dedup.shingles(text)
+        assert len(whole) == len(shingle_set(text))
+        for size in (16, 17, 33, 64):
+            monkeypatch.setattr(near_dedup, "BYTES_AT_ONCE", size)
+            assert np.array_equal(near_dedup.shingles(text), whole)
+
+
 def test_components_of_chains_and_stars(spark):
     random.seed(5)
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 130)] + [(205, 201), (203, 205), (7, 7)]
