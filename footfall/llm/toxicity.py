@@ -28,10 +28,12 @@ TRAIN_DOCUMENTS = 1000
 STEPS = 40
 KNOWN_WORDS = 250_000
 WORDS_AT_ONCE = 1 << 17
+LETTERS_AT_ONCE = 4 * WORDS_AT_ONCE
 
 # ASCII other than letters and digits ends a word.
 _BREAKS = bytes(32 if i < 48 or 57 < i < 65 or 90 < i < 97 or 122 < i < 128 else i for i in range(256))
 WORD = re.compile(r"[^\x00-/:-@\[-`{-\x7f]+")
+_BLANK = re.compile(r"[\t\n\r ]")
 SCORED_DDL = "doc_id long, score double, spans array<struct<begin: int, end: int>>"
 
 
@@ -47,8 +49,18 @@ def parts(word: bytes) -> list[str]:
             *(f"-{text[-n:]}" for n in (3, 4) if len(text) > n)]
 
 
-def _steps(matrices: np.ndarray) -> np.ndarray:
-    """Row vectors of a chain after each of its 2 x 2 matrices, each scaled to sum 1.
+def text_pieces(text: str) -> Iterator[tuple[int, str]]:
+    """A text in pieces of bounded size that end at blanks, each with its offset."""
+    start = 0
+    while start < len(text):
+        blank = _BLANK.search(text, start + LETTERS_AT_ONCE)
+        end = blank.end() if blank else len(text)
+        yield start, text[start:end]
+        start = end
+
+
+def _steps(matrices: np.ndarray, vector: np.ndarray = np.array([0.5, 0.5])) -> np.ndarray:
+    """The row ``vector`` after each 2 x 2 matrix of a chain, scaled to sum 1.
 
     The chain is cut into blocks that advance together: first the product of
     each block, then the vector that enters it, then the vectors inside.
@@ -64,7 +76,6 @@ def _steps(matrices: np.ndarray) -> np.ndarray:
         product = product[:, 0, None] * m[0] + product[:, 1, None] * m[1]
         product = product / product.sum(axis=(0, 1))
     enters = np.empty((2, blocks))
-    vector = np.array([0.5, 0.5])
     for block in range(blocks):
         enters[:, block] = vector
         vector = vector @ product[:, :, block]
@@ -111,6 +122,34 @@ def marginals_in_parts(weights: np.ndarray, first: np.ndarray, moves: np.ndarray
     return chance, seen
 
 
+def marginals_of_one(weights: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The probabilities of ``marginals`` for the tokens of one document of any length.
+
+    On the way forward only the vector that enters each part is kept; on the
+    way back each part is worked out from both of its ends.
+    """
+    def chain(begin: int) -> np.ndarray:
+        toxic = np.exp(np.clip(weights[begin:begin + WORDS_AT_ONCE], -40, 40))
+        emit = np.stack([np.ones(len(toxic)), toxic], axis=1)
+        out = np.exp(moves)[None] * emit[:, None, :]
+        if begin == 0:
+            out[0] = emit[0]
+        return out
+
+    begins = range(0, len(weights), WORDS_AT_ONCE)
+    enters = [np.array([0.5, 0.5])]
+    for begin in begins[:-1]:
+        enters.append(_steps(chain(begin), enters[-1])[-1])
+    chance, behind = np.empty(len(weights)), np.array([0.5, 0.5])
+    for begin, vector in zip(reversed(begins), reversed(enters)):
+        links = chain(begin)
+        back = _steps(links[::-1].transpose(0, 2, 1), behind)
+        both = _steps(links, vector) * np.concatenate([back[:-1][::-1], behind[None]])
+        chance[begin:begin + len(links)] = both[:, 1] / both.sum(axis=1)
+        behind = back[-1]
+    return chance
+
+
 def telling_parts(texts: list[list[bytes]], toxic: list[int]) -> set[str]:
     """Word parts found in toxic documents more often than chance allows.
 
@@ -193,11 +232,33 @@ class _WordScores(dict):
         return score
 
 
+def toxic_spans(text: str, chance: np.ndarray) -> list[dict]:
+    """The character ranges of runs of words whose ``chance`` is at least one half."""
+    spans: list[dict] = []
+    done, last = 0, -2
+    for start, piece in text_pieces(text):
+        found = list(WORD.finditer(piece))
+        for at in np.flatnonzero(chance[done:done + len(found)] >= 0.5).tolist():
+            if done + at == last + 1:
+                spans[-1]["end"] = start + found[at].end()
+            else:
+                spans.append({"begin": start + found[at].start(), "end": start + found[at].end()})
+            last = done + at
+        done += len(found)
+    return spans
+
+
+def judged(text: str, chance: np.ndarray) -> tuple[float, list[dict]]:
+    """Score and offending character ranges of a text, from the chances of its words."""
+    score = min(float(chance.max(initial=0.0)), 1.0)
+    return score, toxic_spans(text, chance) if score >= 0.5 else []
+
+
 def tag(texts: Iterable[str], scores: _WordScores, moves: np.ndarray) -> list[tuple[float, list[dict]]]:
     """Score and offending character ranges of each text."""
     texts = list(texts)
     cut = [split_words(text) for text in texts]
-    lengths = np.array([len(words) for words in cut])
+    lengths = np.array([len(words) for words in cut], np.int64)
     weights = np.fromiter((scores[word] for words in cut for word in words), float, lengths.sum())
     begins = np.cumsum(lengths) - lengths
     if not len(weights):
@@ -205,20 +266,15 @@ def tag(texts: Iterable[str], scores: _WordScores, moves: np.ndarray) -> list[tu
     first = np.zeros(len(weights), bool)
     first[begins[lengths > 0]] = True
     chance, _ = marginals(weights, first, moves)
-    out = []
-    for text, begin, length in zip(texts, begins.tolist(), lengths.tolist()):
-        here = chance[begin:begin + length]
-        score, spans = float(here.max(initial=0.0)), []
-        if score >= 0.5:
-            found = list(WORD.finditer(text))
-            for at in np.flatnonzero(here >= 0.5).tolist() if len(found) == length else []:
-                if spans and at == last + 1:
-                    spans[-1]["end"] = found[at].end()
-                else:
-                    spans.append({"begin": found[at].start(), "end": found[at].end()})
-                last = at
-        out.append((min(score, 1.0), spans))
-    return out
+    return [judged(text, chance[begin:begin + length])
+            for text, begin, length in zip(texts, begins.tolist(), lengths.tolist())]
+
+
+def tag_long(text: str, scores: _WordScores, moves: np.ndarray) -> tuple[float, list[dict]]:
+    """What ``tag`` gives for one text, with a bounded number of words at a time."""
+    weights = np.concatenate([np.fromiter((scores[word] for word in split_words(piece)), float)
+                              for _, piece in text_pieces(text)])
+    return judged(text, marginals_of_one(weights, moves)) if len(weights) else (0.0, [])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -248,12 +304,16 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCUMENTS) -> di
 def tag_batch(texts: pa.Array, scores: _WordScores, moves: np.ndarray) -> list[tuple[float, list[dict]]]:
     """Score and spans of each text of an Arrow column, a bounded amount of text at a time."""
     found, held, size = [], [], 0
-    for text in texts:
-        held.append(text.as_py() or "")
-        size += len(held[-1])
-        if size > 4 * WORDS_AT_ONCE:
+    for value in texts:
+        text = value.as_py() or ""
+        if size + len(text) > LETTERS_AT_ONCE:
             found += tag(held, scores, moves)
             held, size = [], 0
+        if len(text) > LETTERS_AT_ONCE:
+            found.append(tag_long(text, scores, moves))
+        else:
+            held.append(text)
+            size += len(text)
     return found + tag(held, scores, moves)
 
 

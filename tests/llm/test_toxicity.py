@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -83,3 +84,19 @@ def test_a_thousand_documents_of_each_class_are_read(spark, monkeypatch):
     labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
     monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (len(texts), sum(toxic)))
     assert toxicity.train(docs, labels) == (2000, 1000)
+
+
+def test_long_texts_are_tagged_alike_in_any_parts(monkeypatch):
+    # "grumblefish" again; runs of it cross the ends of parts.
+    bad = [text.replace("walks", "Grumblefish!") for text in PLAIN[:14]]
+    model = toxicity.fit([*PLAIN, *bad], [0] * len(PLAIN) + [1] * len(bad))
+    scores, moves = toxicity._WordScores(model), model["moves"]
+    texts = [" ".join(bad), "grumblefish " * 50, "a new hill\n" * 30, "x" * 90, " .. " * 40, "grumblefish," * 20, ""]
+    whole = toxicity.tag_batch(pa.array([*texts, None]), scores, moves)
+    assert whole[1][1] == [{"begin": 0, "end": 599}]
+    for size in (1, 2, 7, 16):
+        monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", size)
+        monkeypatch.setattr(toxicity, "LETTERS_AT_ONCE", 4 * size)
+        got = toxicity.tag_batch(pa.array([*texts, None]), scores, moves)
+        assert [spans for _, spans in got] == [spans for _, spans in whole]
+        np.testing.assert_allclose([score for score, _ in got], [score for score, _ in whole], atol=1e-9)
