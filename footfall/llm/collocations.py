@@ -2,9 +2,9 @@
 
 First all words are counted, then the pairs of frequent words, then the triples of
 frequent pairs.  A phrase is no more frequent than any pair or triple in it, so texts
-are cut wherever a pair is rare.  What remains goes into one index per share of the
-texts (:mod:`footfall.llm.word_index`), which lists the phrases without rare triples,
-with their counts and neighbours; counts are then added up over all shares.
+are cut wherever a pair or triple is rare.  Of what remains, the last words up to each
+place are counted as windows.  All windows that end in the same pair go into one index
+(:mod:`footfall.llm.word_index`), which lists the phrases at their ends with their counts.
 
 Frequent words, pairs and triples are told by bitmaps of a fixed size.  Where two
 hashes fall on one bit, a rare one passes for a frequent one, which costs time and
@@ -34,7 +34,8 @@ SCALE = 1000
 FILTER_BITS = 27
 BUCKET_BITS = 15  # of Spark's bitmap functions
 TEXT_AT_ONCE = 1 << 23
-SHARD_WORDS = 1 << 20
+# The windows of a language are indexed in so many parts.
+INDEX_PARTS = 256
 # The first rows of a language are chosen in so many parts before they are ranked.
 RANK_PARTS = 64
 
@@ -45,7 +46,8 @@ _U = np.uint64
 WORDS_DDL = "lang string, phrase string, n long"
 GROUPS_DDL = "key long, n long"
 HASH_SEED = 42  # of Spark's xxhash64
-PHRASES_DDL = "lang string, phrase string, words int, n long, before long, after long"
+WINDOWS_DDL = "lang string, phrase string"
+PHRASES_DDL = "lang string, phrase string, words int, n long"
 
 
 def texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -154,81 +156,65 @@ def group_counts(texts: DataFrame, frequent_words: np.ndarray, frequent_pairs: n
     return texts.mapInArrow(count, GROUPS_DDL).groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def without_rare_pairs(codes: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """``codes`` cut between neighbours that are not ``linked``, without words left alone."""
-    alone = ~(np.append(linked, False) | np.insert(linked, 0, False))
-    out = np.zeros((len(codes), 2), codes.dtype)
-    out[:, 0] = np.where(alone, 0, codes)
-    out[:-1, 1][linked] = -1
-    out = out.ravel()[out.ravel() >= 0]
-    return out[(out > 0) | (np.insert(out[:-1], 0, 0) > 0)]
-
-
-class Shard:
-    """Word sequences of one language, waiting to be indexed."""
-
-    def __init__(self) -> None:
-        self._ids: dict[str, int] = {}
-        self._keys: list[np.ndarray] = [np.zeros(1, _U)]
-        self._parts: list[np.ndarray] = []
-
-    def add(self, codes: np.ndarray, words: pa.Array, keys: np.ndarray) -> None:
-        used = np.unique(codes)
-        used = used[used > 0]
-        known = len(self._ids)
-        ids = np.zeros(len(words) + 1, np.int64)
-        ids[used] = [self._ids.setdefault(word, len(self._ids) + 1) for word in words.take(pa.array(used - 1)).to_pylist()]
-        self._keys.append(keys[used[ids[used] > known]])
-        self._parts.append(ids[codes])
-
-    def rows(self, lang: str, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Every phrase of two words or more whose triples are ``frequent``."""
-        names, keys = pa.array(["", *self._ids], pa.string()), np.concatenate(self._keys)
-        near = lambda ids: pa.array(keys[ids].view(np.int64), mask=ids == 0)
-
-        def wanted(phrases: np.ndarray) -> np.ndarray:
-            if phrases.shape[1] < 3:
-                return np.full(len(phrases), True)
-            first, second, third = keys[phrases[:, :3]].T
-            return passes(frequent, pair_keys(pair_keys(first, second), third))
-
-        index = WordIndex(np.concatenate([np.append(part, 0) for part in self._parts]))
-        for found in index.phrases(LONGEST, wanted):
-            length = found.words.shape[1]
-            if length > 1:
-                phrase = pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in found.words.T), " ")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(phrase), pa.string()), phrase, pa.array(np.full(len(phrase), length, np.int32)),
-                     pa.array(found.counts), near(found.before), near(found.after)],
-                    names=["lang", "phrase", "words", "n", "before", "after"])
-
-
-def phrase_counts(texts: DataFrame, frequent_words: np.ndarray, frequent_groups: np.ndarray) -> DataFrame:
-    """The phrases of two to LONGEST words in each share of the texts.
-
-    Columns: lang, phrase, words, n, and the hash of the word that always stands
-    ``before`` or ``after`` the phrase, null if there is no such word.
+def window_counts(texts: DataFrame, frequent_words: np.ndarray, frequent_groups: np.ndarray) -> DataFrame:
+    """``lang, phrase, n``: the longest phrase that ends at each word, with its count.
+
+    It has two to LONGEST words and no rare pair or triple.  The texts give one row
+    for each such place, and Spark adds them up.
     """
     shared = texts.sparkSession.sparkContext.broadcast((frequent_words, frequent_groups))
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent_words, frequent_groups = shared.value
-        shards: defaultdict[str, Shard] = defaultdict(Shard)
-        size = 0
-        for lang, codes, words, keys, linked in coded_texts(batches, frequent_words, frequent_groups):
-            codes = without_rare_pairs(codes, linked)
-            if len(codes):
-                shards[lang].add(codes, words, keys)
-                size += len(codes)
-            if size >= SHARD_WORDS:
-                for of, shard in shards.items():
-                    yield from shard.rows(of, frequent_groups)
-                shards.clear()
-                size = 0
-        for of, shard in shards.items():
-            yield from shard.rows(of, frequent_groups)
-
-    return texts.mapInArrow(index, PHRASES_DDL)
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, codes, words, keys, linked in coded_texts(batches, *shared.value):
+            at = np.flatnonzero(linked[:-1] & linked[1:])
+            first, second, third = (keys[codes[at + i]] for i in range(3))
+            triple = np.zeros(len(codes), bool)
+            triple[at[passes(shared.value[1], pair_keys(pair_keys(first, second), third))] + 2] = True
+            length = np.zeros(len(codes), np.int8)
+            length[1:][linked] = 2
+            longer = triple
+            for size in range(3, LONGEST + 1):
+                length[longer] = size
+                longer = triple & np.roll(longer, 1)
+            names = words.cast(pa.string())
+            for size in range(2, LONGEST + 1):
+                ends = np.flatnonzero(length == size)
+                phrase = pc.binary_join_element_wise(
+                    *(names.take(pa.array(codes[ends - back] - 1)) for back in reversed(range(size))), " ")
+                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(phrase)), phrase],
+                                                 names=["lang", "phrase"])
+
+    return texts.mapInArrow(windows, WINDOWS_DDL).groupBy("lang", "phrase").agg(F.count("*").alias("n"))
+
+
+def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
+    """``lang, phrase, words, n``: the phrases that end ``windows`` at least ``least`` times.
+
+    Windows with the same last two words are indexed together, so each phrase is
+    listed once, with its whole count.
+    """
+    def index(table: pa.Table) -> pa.Table:
+        windows = pc.split_pattern(table["phrase"].combine_chunks(), " ")
+        coded, lengths = windows.flatten().dictionary_encode(), pc.list_value_length(windows).to_numpy()
+        # Odd ids within a window, even ones at its end, a boundary after it.
+        ids = np.zeros(len(coded) + len(lengths), np.int64)
+        at = np.arange(len(coded)) + np.repeat(np.arange(len(lengths)), lengths)
+        ids[at] = 2 * coded.indices.to_numpy().astype(np.int64) + 1
+        ids[np.cumsum(lengths + 1) - 2] += 1
+        at_end = lambda phrases: phrases[:, -1] % 2 == 0
+        found = []
+        for phrases in WordIndex(ids, np.repeat(table["n"].to_numpy(), lengths + 1)).phrases(LONGEST, at_end):
+            often, size = phrases.counts >= least, phrases.words.shape[1]
+            if size > 1:
+                phrase = pc.binary_join_element_wise(
+                    *(coded.dictionary.take(pa.array((column - 1) // 2)) for column in phrases.words[often].T), " ")
+                found.append(pa.table({"lang": pa.repeat(table["lang"][0], len(phrase)), "phrase": phrase,
+                                       "words": pa.array(np.full(len(phrase), size, np.int32)),
+                                       "n": pa.array(phrases.counts[often])}))
+        return pa.concat_tables(found)
+
+    part = F.pmod(F.xxhash64(F.substring_index("phrase", " ", -2)), F.lit(INDEX_PARTS))
+    return windows.groupBy("lang", part).applyInArrow(index, PHRASES_DDL)
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> DataFrame:
@@ -250,17 +236,15 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     pair_filter = key_filter(group_counts(texts, word_filter).where(frequent))
     group_filter = pair_filter | key_filter(group_counts(texts, word_filter, pair_filter).where(frequent))
 
-    def always(near: str):
-        """Whether one and the same word stands there in all shares."""
-        return (F.count(near) == F.count("*")) & (F.min(near) == F.max(near))
-
-    phrases = stored(phrase_counts(texts, word_filter, group_filter).groupBy("lang", "phrase", "words")
-                     .agg(F.sum("n").alias("n"), (always("before") | always("after")).alias("always_inside"))
-                     .where(frequent), "phrases")
+    phrases = stored(phrase_counts(window_counts(texts, word_filter, group_filter), least), "phrases")
     counts = words.where(frequent).select("lang", "phrase", "n").union(phrases.select("lang", "phrase", "n"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
 
-    cuts = (phrases.where((F.col("words") == LONGEST) | ~F.col("always_inside"))
+    # A phrase that only occurs within a longer one is as frequent as itself with one more word.
+    longer = phrases.where("words > 2")
+    inside = (longer.select("lang", F.expr("substring_index(phrase, ' ', words - 1)").alias("phrase"), "n")
+              .union(longer.select("lang", F.expr("substring_index(phrase, ' ', 1 - words)"), "n")))
+    cuts = (phrases.join(inside, ["lang", "phrase", "n"], "left_anti")
             .select("lang", "phrase", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
             .withColumn("first", F.expr("substring_index(phrase, ' ', k)"))
             .withColumn("rest", F.expr("substring(phrase, length(first) + 2)")))

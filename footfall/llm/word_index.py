@@ -3,8 +3,9 @@
 The index holds the word before each suffix of a word sequence, in the order of the
 suffixes (its Burrows-Wheeler transform), and the same for the sequence read
 backwards.  The places of a phrase are one interval in either order, so a phrase's
-count is the length of its interval, and what stands before and after it can be read
-off.  Putting a word in front of a phrase narrows one interval and moves the other.
+count is the length of its interval, or what its places add up to, and what stands
+before and after it can be read off.  Putting a word in front of a phrase narrows one
+interval and moves the other.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 
 
-def transform(words: np.ndarray) -> np.ndarray:
-    """The word before each suffix of ``words``, suffixes in ascending order.
+def suffix_order(words: np.ndarray) -> np.ndarray:
+    """Where the suffixes of ``words`` begin, in ascending order.
 
     0 is a boundary; it ends a comparison, so no phrase runs over it.  The
     sequence must end in one.
@@ -33,7 +34,7 @@ def transform(words: np.ndarray) -> np.ndarray:
         new = np.diff(key[order], prepend=-1) != 0
         rank[order] = np.cumsum(new) - 1
         if new.all():
-            return words[order - 1]
+            return order
         width *= 2
 
 
@@ -52,12 +53,18 @@ class Phrases:
 
 
 class WordIndex:
-    """The index of a sequence of word ids from 1 on; 0 is a boundary."""
+    """The index of a sequence of word ids from 1 on; 0 is a boundary.
 
-    def __init__(self, words: np.ndarray):
-        edge = np.zeros(1, words.dtype)
-        self._front = transform(np.concatenate([edge, words, edge]))
-        self._back = transform(np.concatenate([edge, words[::-1], edge]))
+    With ``times``, a phrase that begins at a word counts as often as given there.
+    """
+
+    def __init__(self, words: np.ndarray, times: np.ndarray | None = None):
+        words = np.pad(words, 1)
+        order = suffix_order(words)
+        self._front = words[order - 1]
+        self._back = words[::-1][suffix_order(words[::-1]) - 1]
+        times = np.ones(len(words), np.int64) if times is None else np.pad(times, 1)
+        self._times = np.insert(np.cumsum(times[order]), 0, 0)
         # Where each row's suffix lands once the word before it is put in front.
         self._lands = np.empty(len(self._front), np.int64)
         self._lands[np.argsort(self._front, kind="stable")] = np.arange(len(self._front))
@@ -70,21 +77,22 @@ class WordIndex:
         ``wanted`` tells which of the phrases in its rows to list; one that
         ends in an unwanted phrase is not listed either.
         """
-        sizes = np.bincount(self._front)
-        ends = np.cumsum(sizes)
-        ids = np.flatnonzero(sizes[1:]) + 1
-        words, counts = ids[:, None], sizes[ids]
-        front = back = ends[ids] - counts
+        places = np.bincount(self._front)
+        ends = np.cumsum(places)
+        ids = np.flatnonzero(places[1:]) + 1
+        words, sizes = ids[:, None], places[ids]
+        front = back = ends[ids] - sizes
         for length in range(1, longest + 1):
             if not len(words):
                 return
-            yield Phrases(words, counts, self._same(self._front, self._front_turns, front, counts),
-                          self._same(self._back, self._back_turns, back, counts))
+            yield Phrases(words, self._times[front + sizes] - self._times[front],
+                          self._same(self._front, self._front_turns, front, sizes),
+                          self._same(self._back, self._back_turns, back, sizes))
             if length < longest:
-                words, counts, front, back = self._extend(words, counts, front, back)
+                words, sizes, front, back = self._extend(words, sizes, front, back)
                 if wanted:
                     chosen = wanted(words)
-                    words, counts, front, back = words[chosen], counts[chosen], front[chosen], back[chosen]
+                    words, sizes, front, back = words[chosen], sizes[chosen], front[chosen], back[chosen]
 
     @staticmethod
     def _same(column: np.ndarray, turns: np.ndarray, begin: np.ndarray, counts: np.ndarray) -> np.ndarray:

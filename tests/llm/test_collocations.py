@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm.collocations import collocations
+from footfall.llm.collocations import FILTER_BITS, collocations, phrase_counts, window_counts
 from footfall.llm.store import documents
 from footfall.llm.word_index import WordIndex
 from tests.llm.samples import no_documents, odd_documents
@@ -35,6 +35,20 @@ def test_index_lists_every_phrase(words):
     assert got == expected
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 9)), max_size=40))
+def test_index_adds_up_how_often_each_place_counts(places):
+    words, times = np.array(places, np.int64).reshape(-1, 2).T
+    expected = Counter()
+    for length in range(1, 6):
+        for i in range(len(words) - length + 1):
+            if words[i:i + length].all():
+                expected[tuple(words[i:i + length].tolist())] += int(times[i])
+    got = {tuple(phrase): n for found in WordIndex(words, times).phrases(5)
+           for phrase, n in zip(found.words.tolist(), found.counts.tolist())}
+    assert got == dict(expected)
+
+
 def plain_collocations(rows, least, top):
     counts, total = defaultdict(Counter), Counter()
     for lang, text in rows:
@@ -71,3 +85,13 @@ def test_collocations_equal_counting_by_hand(spark, tables):
 def test_collocations_of_odd_rows(spark):
     check(odd_documents(spark), 2, 2000)
     assert collocations(no_documents(spark)).count() == 0
+
+
+def test_each_phrase_is_listed_once_however_the_texts_are_dealt(spark):
+    texts = spark.createDataFrame([("en", "the cat sat on the mat by the door"), ("en", "rare words"), ("de", "the cat")] * 40,
+                                  "lang string, text string").repartition(8)
+    everything = np.full(1 << (FILTER_BITS - 3), 255, np.uint8)
+    got = [(r.lang, r.phrase, r.words, r.n) for r in phrase_counts(window_counts(texts, everything, everything), 40).collect()]
+    words = "the cat sat on the mat by the door".split()
+    expected = [("en", " ".join(words[i:i + size]), size, 40) for size in range(2, 6) for i in range(len(words) - size + 1)]
+    assert sorted(got) == sorted([*expected, ("en", "rare words", 2, 40), ("de", "the cat", 2, 40)])
