@@ -60,11 +60,18 @@ HIST_SCHEMA = T.StructType([
 ])
 
 
+# What daily observations are made of.  The optimizer does not see through a
+# micro-batch to its files, so a stream must name the columns it reads.
+OBSERVED_COLUMNS = ("place_id", "range_start", "visits_by_day")
+
+
 def _registry(places: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The place lookup (measured once, broadcast to every batch if it fits) and group sizes."""
+    """The place lookup (measured once, broadcast to every batch if it fits) and group sizes.
+
+    The lookup is measured as cached, so measuring it is also what reads the registry.
+    """
     classified = classify_places(places)
-    lookup = sized_broadcast(place_group_lookup(classified).persist(), "place_id",
-                             DEFAULT_BROADCAST_BUDGET, bound=classified)
+    lookup = sized_broadcast(place_group_lookup(classified).persist(), "place_id", DEFAULT_BROADCAST_BUDGET)
     return lookup, group_sizes(classified).persist()
 
 
@@ -78,7 +85,7 @@ def daily_store(spark: SparkSession, places: DataFrame, landing: str, store: str
         daily = daily_observations(attach_group(batch, lookup), POPULATION_INT, EPOCH)
         write_batch_partition(daily, store, batch_id, partition_by=("visit_date",), spread_by="place_id")
 
-    stream = read_pattern_stream(spark, landing, fmt, max_files_per_batch)
+    stream = read_pattern_stream(spark, landing, fmt, max_files_per_batch).select(*OBSERVED_COLUMNS)
     return run_stream(stream, handle, checkpoint, available_now=available_now)
 
 

@@ -2,9 +2,12 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
+from footfall.operators.expand import daily_observations, grouped_patterns
 from footfall.plans.report import visit_report
+from footfall.sources.csv_files import PATTERN_HEADER
 from footfall.streaming import incremental, ingest
 from tests.test_golden import make_patterns, make_places, week
 
@@ -100,8 +103,6 @@ def test_replayed_batches_count_once(spark):
 
 
 def test_csv_deliveries_stream(spark):
-    from footfall.sources.csv_files import PATTERN_HEADER
-
     landing = tempfile.mkdtemp(prefix="csv-landing-")
     typed, bad = tempfile.mkdtemp(prefix="typed-"), tempfile.mkdtemp(prefix="bad-")
     ckpt = tempfile.mkdtemp(prefix="progress-")
@@ -120,3 +121,48 @@ def test_csv_deliveries_stream(spark):
     assert all(r.visits == [1, 2, 3] and r.week_start == dt.date(2019, 3, 4) for r in rows)
     assert rows[0].delivered_at is not None
     assert [r.reason for r in ingest.read_batches(spark, bad, ingest.QUARANTINE_SCHEMA).collect()] == ["visits", "visits"]
+
+
+# Made-up rows with missing fields, an empty list, a repeated row and a week before the first day kept.
+ODD_ROWS = [("a", *week("2019-03-04"), "[1,2,3]"), ("a", *week("2019-03-04"), "[1,2,3]"), ("b", *week("2019-03-04"), None),
+            ("b", None, None, "[4]"), (None, *week("2019-03-04"), "[5]"), ("c", *week("2019-03-11"), "[]"),
+            ("c", *week("2018-12-31"), "[6,7]"), ("c", *week("2018-01-01"), "[8]")]
+
+
+def columns_read(query, capsys):
+    """The columns that the last micro-batch of a stream took from its files."""
+    capsys.readouterr()
+    query.explain()
+    return re.findall(r"(\w+)#", re.search(r"FileScan \w+ ?\[(.*?)\]", capsys.readouterr().out)[1])
+
+
+def test_daily_store_reads_the_registry_once_and_few_columns(spark, capsys):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        lines_read.add(1)
+        return line
+
+    registry = make_places(spark, PLACES)
+    places = spark.createDataFrame(registry.rdd.map(counted), registry.schema)
+    landing, store, checkpoint = (tempfile.mkdtemp(prefix=p) for p in ("landing-", "store-", "progress-"))
+    for rows, name in ((ODD_ROWS, "w1"), (WAVE_2, "w2")):
+        land(spark, rows, landing, name)
+        query = incremental.daily_store(spark, places, landing, store, checkpoint)
+        assert columns_read(query, capsys) == ["place_id", "range_start", "visits_by_day"]
+    assert lines_read.value == len(PLACES)
+    want = daily_observations(grouped_patterns(registry, make_patterns(spark, ODD_ROWS + WAVE_2)))
+    got = incremental.read_daily_store(spark, store).select(want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_daily_store_of_csv_deliveries_with_short_lines(spark):
+    # Made-up lines: one whole with a quoted comma, one cut off after the visits, one before them.
+    fields = ["a", *[""] * 11, "2019-03-04T00:00:00-05:00", *[""] * 3, '"[1,2]"', *[""] * 6]
+    fields[2] = '"Bar, the ""old"" one"'
+    landing, store, checkpoint = (tempfile.mkdtemp(prefix=p) for p in ("landing-", "store-", "progress-"))
+    with open(os.path.join(landing, "delivery.csv"), "w") as fh:
+        fh.write("\n".join([PATTERN_HEADER, *(",".join(fields[:n]) for n in (23, 17, 13))]) + "\n")
+    incremental.daily_store(spark, make_places(spark, PLACES), landing, store, checkpoint, fmt="csv")
+    rows = incremental.read_daily_store(spark, store).collect()
+    assert sorted((r.visit_date.day, r.visits) for r in rows) == [(4, 1), (4, 1), (5, 2), (5, 2)]
