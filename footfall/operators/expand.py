@@ -77,7 +77,13 @@ def grouped_patterns(places: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def with_spans(rows: DataFrame, profile: str = POPULATION_INT) -> DataFrame:
-    """Add ``start_date``, ``visits`` (parsed array), ``n_days`` and ``valid``."""
+    """Add ``start_date``, ``visits`` (parsed array), ``n_days`` and ``valid``.
+
+    Rows that have all four are returned as they are, in the profile they were
+    made for, so a job that needs them more than once can add and cache them first.
+    """
+    if {"start_date", "visits", "n_days", "valid"} <= set(rows.columns):
+        return rows
     out = add_visit_array(rows.withColumn("start_date", local_start_date("range_start")))
     if profile == POPULATION_INT:
         n_days = F.least(F.size("visits"), F.lit(DAYS_PER_WEEK))

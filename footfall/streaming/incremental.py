@@ -32,7 +32,7 @@ from footfall.functions.dates import DISPLAY_YEAR, EPOCH
 from footfall.operators.categories import (
     POPULATION_INT, classify_places, group_names, group_sizes, place_group_lookup,
 )
-from footfall.operators.expand import attach_group, daily_observations, rejected_rows
+from footfall.operators.expand import attach_group, daily_observations, rejected_rows, with_spans
 from footfall.operators.joins import DEFAULT_BROADCAST_BUDGET, sized_broadcast
 from footfall.operators.padded import (
     median_band, observed_histogram, padded_entries, padded_moments, stddev_from_moments, truncate,
@@ -137,7 +137,8 @@ def incremental_report(spark: SparkSession, places: DataFrame, landing: str, sta
     report_table = f"{state.rstrip('/')}/report"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        grouped = attach_group(batch, lookup).persist()
+        # Parsed here, once for both the quarantine and the histogram.
+        grouped = with_spans(attach_group(batch, lookup), POPULATION_INT).persist()
         bad = rejected_rows(grouped, POPULATION_INT).select(*QUARANTINE_COLUMNS)
         write_batch_partition(bad, quarantine_table, batch_id)
         delta = (observed_histogram(daily_observations(grouped, POPULATION_INT, epoch))
@@ -174,6 +175,7 @@ def incremental_report(spark: SparkSession, places: DataFrame, landing: str, sta
         grouped.unpersist()
 
     stream = read_pattern_stream(spark, landing, fmt, max_files_per_batch)
+    stream = stream.select(*OBSERVED_COLUMNS, "feed_file", "delivered_at")
     return run_stream(stream, handle, checkpoint, available_now=available_now)
 
 

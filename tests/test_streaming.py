@@ -5,7 +5,7 @@ import os
 import re
 import tempfile
 
-from footfall.operators.expand import daily_observations, grouped_patterns
+from footfall.operators.expand import daily_observations, grouped_patterns, rejected_rows, with_spans
 from footfall.plans.report import visit_report
 from footfall.sources.csv_files import PATTERN_HEADER
 from footfall.streaming import incremental, ingest
@@ -166,3 +166,26 @@ def test_daily_store_of_csv_deliveries_with_short_lines(spark):
     incremental.daily_store(spark, make_places(spark, PLACES), landing, store, checkpoint, fmt="csv")
     rows = incremental.read_daily_store(spark, store).collect()
     assert sorted((r.visit_date.day, r.visits) for r in rows) == [(4, 1), (4, 1), (5, 2), (5, 2)]
+
+
+def test_incremental_report_of_odd_rows_reads_few_columns(spark, capsys):
+    places = make_places(spark, PLACES)
+    landing, state, checkpoint = (tempfile.mkdtemp(prefix=p) for p in ("landing-", "state-", "progress-"))
+    for rows, name in ((ODD_ROWS, "w1"), (WAVE_2, "w2")):
+        land(spark, rows, landing, name)
+        query = incremental.incremental_report(spark, places, landing, state, checkpoint)
+        assert columns_read(query, capsys) == ["place_id", "range_start", "visits_by_day", "feed_file", "delivered_at"]
+    patterns = make_patterns(spark, ODD_ROWS + WAVE_2)
+    got = incremental.read_incremental_report(spark, state).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, visit_report(places, patterns).collect()))
+    quarantined = sorted((r.place_id, r.reason, r.raw_value) for r in incremental.read_quarantine(spark, state).collect())
+    assert quarantined == [("b", "range_start", None), ("b", "visits", None), ("c", "range_start", "bad")]
+
+
+def test_parsed_rows_are_not_parsed_again(spark):
+    grouped = grouped_patterns(make_places(spark, PLACES), make_patterns(spark, ODD_ROWS + WAVE_2))
+    spans = with_spans(grouped)
+    assert with_spans(spans) is spans
+    for step in (daily_observations, rejected_rows):
+        first, again = (step(rows).drop("delivered_at").collect() for rows in (grouped, spans))
+        assert sorted(map(str, first)) == sorted(map(str, again)) != []
