@@ -84,15 +84,16 @@ def restatements(patterns: DataFrame) -> DataFrame:
         .where(F.col("deliveries") >= 2))
 
 
-def with_rejection(patterns: DataFrame) -> DataFrame:
+def with_rejection(patterns: DataFrame, parsed: str | None = None) -> DataFrame:
     """``patterns`` plus ``reason`` and ``raw_value`` of the first failing check.
 
     Checks in order: ``visits`` (a JSON integer list without nulls),
     ``range_start`` and ``range_end`` (ISO-8601 date-times with an offset or
     ``Z`` naming a real time).  Both columns are NULL for a valid row.
+    ``parsed`` names the column of the visit list where it is parsed already.
     """
-    df = add_visit_array(patterns, "visits_by_day", "_visits")
-    bad_visits = F.col("_visits").isNull()
+    df = patterns if parsed else add_visit_array(patterns, "visits_by_day", "_visits")
+    bad_visits = F.col(parsed or "_visits").isNull()
     bad_start = parse_instant("range_start").isNull()
     bad_end = parse_instant("range_end").isNull()
     reason = (F.when(bad_visits, F.lit("visits"))

@@ -26,6 +26,9 @@ from footfall.sources.tables import DELIVERIES_SCHEMA, PATTERN_COLUMNS, WEEKLY_P
 BATCH_COL = "batch_id"
 NO_FILE_TOO_OLD = "36500d"
 
+# What a row is checked and typed from.  The optimizer does not see through a
+# micro-batch to its files, so a stream must name the columns it reads.
+CHECKED_COLUMNS = ("place_id", "panel", "range_start", "range_end", "visits_by_day", "feed_file", "delivered_at")
 TYPED_COLUMNS = ("place_id", "panel", "week_start", "range_start", "range_end", "visits",
                  "feed_file", "delivered_at")
 QUARANTINE_COLUMNS = ("place_id", "feed_file", "delivered_at", "reason", "raw_value")
@@ -53,17 +56,22 @@ def read_pattern_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     raise ValueError(f"unsupported delivery format {fmt!r}")
 
 
-def split_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed valid rows and quarantined rows (with the first failing check)."""
-    checked = with_rejection(rows)
-    valid = add_visit_array(checked.where(F.col("reason").isNull()))
-    typed = valid.select(
+def check_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """The typed columns of every row, with ``reason`` and ``raw_value`` of its first failing check.
+
+    Columns named in ``keep`` are passed on.
+    """
+    return with_rejection(add_visit_array(rows), parsed="visits").select(
         "place_id", "panel", local_start_date("range_start").alias("week_start"),
         parse_instant("range_start").alias("range_start"),
         parse_instant("range_end").alias("range_end"),
-        "visits", "feed_file", "delivered_at")
-    bad = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return typed, bad
+        "visits", "feed_file", "delivered_at", "reason", "raw_value", *keep)
+
+
+def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed valid rows and quarantined rows (with the first failing check)."""
+    return (checked.where(F.col("reason").isNull()).select(*TYPED_COLUMNS),
+            checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS))
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int,
@@ -100,29 +108,29 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return writer.start()
 
 
-def split_valid_lines(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def check_lines(deliveries: DataFrame) -> DataFrame:
     """The same for whole CSV deliveries; a line without all fields is quarantined as a text.
 
     So is one whose delivery time does not parse: it was cut off in its last field.
     """
-    rows = parse_delivered_lines(deliveries)
-    whole = F.col("n_fields") == len(PATTERN_COLUMNS)
-    complete = whole & F.col("delivered_at").isNotNull()
-    typed, bad = split_valid(rows.where(complete))
-    broken = rows.where(~complete).select(
-        "place_id", F.col("path").alias("feed_file"), "delivered_at",
-        F.when(whole, F.lit("delivered_at")).otherwise(F.lit("fields")).alias("reason"), F.col("line").alias("raw_value"))
-    return typed, bad.unionByName(broken)
+    fault = (F.when(F.col("n_fields") != len(PATTERN_COLUMNS), F.lit("fields"))
+             .when(F.col("delivered_at").isNull(), F.lit("delivered_at")))
+    rows = parse_delivered_lines(deliveries).withColumn("fault", fault)
+    broken = F.col("fault").isNotNull()
+    return check_rows(rows, "path", "line", "fault").withColumns({
+        "feed_file": F.when(broken, F.col("path")).otherwise(F.col("feed_file")),
+        "reason": F.coalesce("fault", "reason"),
+        "raw_value": F.when(broken, F.col("line")).otherwise(F.col("raw_value"))}).drop("path", "line", "fault")
 
 
-def _ingest(stream: DataFrame, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]], typed_table: str,
+def _ingest(stream: DataFrame, check: Callable[[DataFrame], DataFrame], typed_table: str,
             quarantine_table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        typed, bad = split(batch)
+        checked = check(batch).persist()
+        typed, bad = split_valid(checked)
         write_batch_partition(typed, typed_table, batch_id)
         write_batch_partition(bad, quarantine_table, batch_id)
-        batch.unpersist()
+        checked.unpersist()
 
     return run_stream(stream, handle, checkpoint, available_now=available_now)
 
@@ -131,8 +139,8 @@ def ingest_patterns(spark: SparkSession, landing: str, typed_table: str, quarant
                     checkpoint: str, fmt: str = "parquet", max_files_per_batch: int | None = 1000,
                     available_now: bool = True) -> StreamingQuery:
     """Land weekly pattern files as a typed table, quarantining invalid rows."""
-    stream = read_pattern_stream(spark, landing, fmt, max_files_per_batch)
-    return _ingest(stream, split_valid, typed_table, quarantine_table, checkpoint, available_now)
+    stream = read_pattern_stream(spark, landing, fmt, max_files_per_batch).select(*CHECKED_COLUMNS)
+    return _ingest(stream, check_rows, typed_table, quarantine_table, checkpoint, available_now)
 
 
 def ingest_csv_deliveries(spark: SparkSession, landing: str, typed_table: str, quarantine_table: str,
@@ -147,7 +155,7 @@ def ingest_csv_deliveries(spark: SparkSession, landing: str, typed_table: str, q
               .option("maxFileAge", NO_FILE_TOO_OLD))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
-    return _ingest(reader.parquet(landing), split_valid_lines, typed_table, quarantine_table, checkpoint, available_now)
+    return _ingest(reader.parquet(landing), check_lines, typed_table, quarantine_table, checkpoint, available_now)
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:

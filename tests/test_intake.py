@@ -51,6 +51,9 @@ def test_every_line_lands_or_is_quarantined_once(spark):
     bad = ingest.read_batches(spark, quarantine, ingest.QUARANTINE_SCHEMA).collect()
     assert sorted((r.place_id, r.reason) for r in bad) == [
         ("b", "visits"), ("f", "fields"), ("h", "fields"), ("j", "delivered_at"), ("k", "range_start")]
+    assert {r.place_id: (r.feed_file, r.raw_value) for r in bad if r.place_id in "bfjk"} == {
+        "b": ("landing/x.csv", "[1,"), "f": ("cut", data_line("f")[:60]),
+        "j": ("cut at the end", data_line("j")[:-4]), "k": ("landing/x.csv", "soon")}
 
 
 def plain_audit(archives, deliveries, catalogs):

@@ -5,6 +5,7 @@ import os
 import re
 import tempfile
 
+from footfall.operators.audit import quarantine
 from footfall.operators.expand import daily_observations, grouped_patterns, rejected_rows, with_spans
 from footfall.plans.report import visit_report
 from footfall.sources.csv_files import PATTERN_HEADER
@@ -189,3 +190,20 @@ def test_parsed_rows_are_not_parsed_again(spark):
     for step in (daily_observations, rejected_rows):
         first, again = (step(rows).drop("delivered_at").collect() for rows in (grouped, spans))
         assert sorted(map(str, first)) == sorted(map(str, again)) != []
+
+
+def test_ingest_of_odd_rows_reads_few_columns(spark, capsys):
+    landing, typed, bad, checkpoint = (tempfile.mkdtemp(prefix=p) for p in ("landing-", "typed-", "bad-", "progress-"))
+    for rows, name in ((ODD_ROWS, "w1"), (WAVE_2, "w2")):
+        land(spark, rows, landing, name)
+        query = ingest.ingest_patterns(spark, landing, typed, bad, checkpoint)
+        assert columns_read(query, capsys) == [
+            "place_id", "panel", "range_start", "range_end", "visits_by_day", "feed_file", "delivered_at"]
+    good = ingest.read_batches(spark, typed, ingest.TYPED_SCHEMA).collect()
+    assert sorted((r.place_id or "", r.week_start.isoformat(), r.visits) for r in good) == [
+        ("", "2019-03-04", [5]), ("a", "2019-03-04", [1, 2, 3]), ("a", "2019-03-04", [1, 2, 3]), ("a", "2019-03-04", [10] * 7),
+        ("c", "2018-01-01", [8]), ("c", "2018-12-31", [6, 7]), ("c", "2019-03-11", []), ("d", "2019-03-11", [2] * 7)]
+    want = quarantine(make_patterns(spark, ODD_ROWS + WAVE_2)).collect()
+    got = ingest.read_batches(spark, bad, ingest.QUARANTINE_SCHEMA).collect()
+    assert sorted(map(str, got)) == sorted(map(str, want))
+    assert sorted((r.place_id, r.reason) for r in got) == [("b", "range_start"), ("b", "visits"), ("c", "range_start")]
